@@ -109,7 +109,7 @@ def _clip_counts(counts: Sequence[tuple[float, int]], sigmas: float) -> list[Sur
         n, total, squares = (prefix[stop] - prefix[start] for prefix in prefixes)
         scatter = n * squares - total * total
         sd = math.sqrt(scatter / (n * (n - 1))) if n > 1 else None
-        rounds.append(Survivors(n, counts[start][0], counts[stop - 1][0], float(total / n), sd))
+        rounds.append(Survivors(int(n), counts[start][0], counts[stop - 1][0], float(total / n), sd))
 
         def side(value: Fraction) -> int:
             """-1 or 1 for a value beyond the bounds, compared in squares so that no root is rounded."""

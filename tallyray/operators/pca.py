@@ -121,7 +121,7 @@ def fit_components(prepared: PreparedImages, share: float) -> Components:
 def estimate_components(prepared: PreparedImages, count: int, seed: int = 0) -> Components:
     """Estimate up to ``count`` leading components by subspace iteration (Halko, Martinsson and Tropp 2011).
 
-    The variances are the true ones along the directions found. Each pass costs about a twentieth of the exact fit.
+    The variances are the true ones along the directions found.
     """
     n, width, scaling = prepared.count(TRAIN), prepared.side**2, prepared.scaling
     if not scaling.is_defined:
@@ -131,8 +131,7 @@ def estimate_components(prepared: PreparedImages, count: int, seed: int = 0) ->
 
     def multiply(block: np.ndarray) -> np.ndarray:
         """The scatter matrix times ``block``. Each pass also moves ``centre`` onto the mean image."""
-        shift = centre.astype(np.float32)
-        shared = images.sparkSession.sparkContext.broadcast(block.astype(np.float32))
+        shift, shared = centre.copy(), images.sparkSession.sparkContext.broadcast(block)
 
         def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros((width, shared.value.shape[1] + 1))
