@@ -6,7 +6,7 @@ than once pack them first. Steps that take gray images accept both forms.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,13 +80,31 @@ def resize_images(images: DataFrame, height: int, width: int) -> DataFrame:
     """Resize float images of any ``height`` and ``width`` bilinearly, without rounding."""
 
     def compute(batch: pa.RecordBatch) -> list:
-        sources = zip(batch["pixels"].to_numpy(zero_copy_only=False), batch["height"].to_pylist())
-        resized = [imaging.resize(pixels.reshape(rows, -1), height, width) for pixels, rows in sources]
+        resized = [imaging.resize(image, height, width) for image in _shaped(batch)]
         return [[height] * len(batch), [width] * len(batch), to_lists(resized, np.float32)]
 
     return map_columns(images, compute, "height int, width int, pixels array<float>", rows=32)
 
 
+def resizing_errors(images: DataFrame, sides: Sequence[int]) -> DataFrame:
+    """One row per float image and ``side``, with the ``rmse`` of resizing it to that square and back."""
+
+    def rmse(image: np.ndarray, side: int) -> float:
+        return np.sqrt(np.square(imaging.resize(imaging.resize(image, side, side), *image.shape) - image).mean())
+
+    def compute(batch: pa.RecordBatch) -> list:
+        return [[[rmse(image, side) for side in sides] for image in _shaped(batch)]]
+
+    measured = map_columns(images, compute, "errors array<double>", drops=["pixels"], rows=32)
+    per_side = F.explode(F.map_from_arrays(F.lit(list(sides)), "errors")).alias("side", "rmse")
+    return measured.select("*", per_side).drop("errors")
+
+
+def _shaped(batch: pa.RecordBatch) -> list[np.ndarray]:
+    flat = batch["pixels"].to_numpy(zero_copy_only=False)
+    return [pixels.reshape(height, -1) for pixels, height in zip(flat, batch["height"].to_pylist())]
+
+
 def pixel_rows(pixels: str = "pixels", height: str = "height", width: str = "width") -> Column:
     """A flat float image as an array of its rows; ``flatten`` is the inverse."""
     row_numbers = F.sequence(F.lit(0), F.col(height) - 1)

@@ -6,7 +6,7 @@ a norm unit's are its gain, mean and variance.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,8 +22,13 @@ from tallyray.kernels.arrays import to_lists, to_matrix
 from tallyray.operators.images import PixelScaling
 from tallyray.operators.tasks import map_columns
 
+ImageModel = Callable[[np.ndarray], np.ndarray]
+
 _SCORED_AT_ONCE = 32
 
+# Single-precision logits are off by about 1e-5. A lead below this is worked out again in full precision.
+_CLOSE_CALL = 1e-2
+
 
 class Layer(NamedTuple):
     """A layer's name in a weight dict, its number of units, and the ``(rows, columns, channels)`` each one weighs."""
@@ -135,22 +140,54 @@ class Network:
         }
         return spark.createDataFrame(pa.table(columns))
 
-    def score(self, images: DataFrame) -> DataFrame:
-        """Replace gray ``pixels`` by the network's ``logits``, null for null, in batch or streaming.
+    def score(self, images: DataFrame, for_decisions: bool = False) -> DataFrame:
+        """Replace gray ``pixels`` by the network's ``logits``. Only the weights are broadcast; the layout bounds them.
 
-        Only the weights are broadcast, and the layout fixes their size.
+        ``for_decisions`` halves the time by working in single precision, except for images so close to a
+        decision boundary that it could matter. The predicted classes are the same either way.
         """
         shared, scaling, side = images.sparkSession.sparkContext.broadcast(self.weights), self.scaling, self.side
 
-        def compute(batch: pa.RecordBatch) -> list:
-            absent = np.asarray(batch["pixels"].is_null())
-            if absent.all():
-                return [[None] * len(batch)]
-            scaled = scaling.apply(to_matrix(batch["pixels"].drop_null()), shared.value["dense0"].dtype)
-            found = to_lists(convnet.logits(shared.value, scaled.reshape(len(scaled), side, side)))
-            return [found.take(pa.array(np.cumsum(~absent) - 1, mask=absent))]
+        def load() -> ImageModel:
+            precise = shared.value
+            quick = {name: values.astype(np.float32) for name, values in precise.items()} if for_decisions else precise
+
+            def run(weights: convnet.Weights, pixels: np.ndarray) -> np.ndarray:
+                return convnet.logits(weights, scaling.apply(pixels, weights["dense0"].dtype).reshape(-1, side, side))
+
+            def model(pixels: np.ndarray) -> np.ndarray:
+                logits = run(quick, pixels).astype(np.float64)
+                if for_decisions and (close := _lead(logits) < _CLOSE_CALL).any():
+                    logits[close] = run(precise, pixels[close])
+                return logits
+
+            return model
+
+        return score_images(images, load)
+
+
+def score_images(images: DataFrame, load_model: Callable[[], ImageModel]) -> DataFrame:
+    """Replace ``pixels`` by the ``logits`` of any model, null for null, in batch or streaming.
+
+    Each task calls ``load_model`` once. The model maps a matrix of gray values, an image per row, to logits.
+    """
+    loaded = []
+
+    def compute(batch: pa.RecordBatch) -> list:
+        absent = np.asarray(batch["pixels"].is_null())
+        if absent.all():
+            return [[None] * len(batch)]
+        if not loaded:
+            loaded.append(load_model())
+        logits = to_lists(loaded[0](to_matrix(batch["pixels"].drop_null())))
+        return [logits.take(pa.array(np.cumsum(~absent) - 1, mask=absent))]
+
+    return map_columns(images, compute, "logits array<double>", drops=["pixels"], rows=_SCORED_AT_ONCE)
+
 
-        return map_columns(images, compute, "logits array<double>", drops=["pixels"], rows=_SCORED_AT_ONCE)
+def _lead(logits: np.ndarray) -> np.ndarray:
+    """How far each row's winning class is ahead of the next."""
+    return np.abs(logits[:, 0]) if logits.shape[1] == 1 else np.diff(np.sort(logits, axis=1))[:, -1]
 
 
 def _norm_names(layer: Layer) -> tuple[str, str, str]:

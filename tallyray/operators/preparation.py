@@ -104,6 +104,10 @@ class PreparedImages:
         images = self.all.where(self.brightness.admits("pixel_sum"))
         return images.where(F.col("split") == split) if split else images
 
+    def resplit(self, seed: int) -> "PreparedImages":
+        """The same images under another seed's split, with every statistic fitted anew. No pixel is read."""
+        return _fit_on_train(self.all.withColumn("split", fit_split(self.all, ["image_id"], seed)))
+
     def statistics_table(self) -> DataFrame:
         """The one row that is needed to treat new images alike."""
         row = (self.brightness.mean, self.brightness.sd, *self.brightness.bounds(), self.scaling.mean, self.scaling.sd)
@@ -124,7 +128,10 @@ def prepare_images(
     stored, split = run_together(
         images.sparkSession, [lambda: scratch_table(measured), lambda: fit_split(images, keys, seed)]
     )
-    stored = stored.withColumn("split", split)
+    return _fit_on_train(stored.withColumn("split", split))
+
+
+def _fit_on_train(stored: DataFrame) -> PreparedImages:
     brightness = Spread.of(stored.where(is_train()), "pixel_sum")
     pooled = (exact_sum(f"if(kept, {name}, 0)") for name in ("pixel_count", "pixel_sum", "pixel_squares"))
     sides = stored.withColumn("kept", brightness.admits("pixel_sum")).groupBy("split")

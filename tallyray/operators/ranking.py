@@ -4,14 +4,17 @@ A window over a group sorts the whole group in one task. Here the rows are cut i
 sort order instead; each task counts within its range and adds the totals of the ranges before it.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyray.runtime import broadcast_if_small, materialize
+from tallyray.runtime import SMALL_TABLE_ROWS, broadcast_if_small, materialize
 
 QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
 
@@ -19,40 +22,44 @@ QUARTILES = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4
 SKETCH_ACCURACY = 10_000
 
 
-def with_rank(df: DataFrame, by: Sequence[str], order: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Add each row's ``rank`` from 1 in its group, and the ``group_size``. ``order`` must not tie in a group.
+def with_rank(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` from 1 in its group, and the ``group_size``. ``order`` must not tie in a group."""
+    ranges = _cut_into_ranges(df, [*by, *order]).withColumn("copies", F.lit(1))
+    return _rank_ranges(ranges, by, order).select(*df.columns, "rank", "group_size")
 
-    A row with a ``weight`` stands for that many rows and gets the rank of the last of them.
-    """
-    size = F.col(weight) if weight else F.lit(1)
-    # Range bounds are sampled. The checkpoint makes the two readers below see the same ranges.
-    ranges = materialize(df.repartitionByRange(*by, *order).withColumn("range_no", F.spark_partition_id()))
-    group = Window.partitionBy(*by or [F.lit(0)])
-    block = F.struct(*by, "range_no").alias("block")
-    offsets = (
+
+def _cut_into_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Range bounds are sampled, so only a checkpoint makes every reader, and every retry, see the same ranges."""
+    return materialize(df.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id()))
+
+
+def _rank_ranges(ranges: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A row stands for ``copies`` rows and gets the rank of the last of them."""
+    group, copies = Window.partitionBy(*by), F.sum("copies")
+    # One extra row opens each range and stands for all of the group's rows in earlier ranges.
+    openers = (
         ranges.groupBy(*by, "range_no")
-        .agg(F.sum(size).alias("size"))
-        .select(
-            block,
-            (F.sum("size").over(group.orderBy("range_no")) - F.col("size")).alias("earlier"),
-            F.sum("size").over(group).alias("group_size"),
+        .agg(copies.alias("copies"))
+        .withColumns(
+            {"copies": copies.over(group.orderBy("range_no")) - F.col("copies"), "group_size": copies.over(group)}
         )
     )
-    in_range = Window.partitionBy(*by, "range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*by, "range_no").orderBy("real", *order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranges.select("*", block, F.sum(size).over(in_range).alias("within"))
-        .join(broadcast_if_small(offsets), "block")
-        .select(*df.columns, (F.col("earlier") + F.col("within")).alias("rank"), "group_size")
+        ranges.unionByName(openers, allowMissingColumns=True)
+        .withColumn("real", F.isnull("group_size"))
+        .withColumns({"rank": copies.over(so_far), "group_size": F.max("group_size").over(so_far)})
+        .where("real")
     )
 
 
-def _ranked_values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+def _value_ranges(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Distinct values with their number of ``copies``, so that a value held by most rows is still one row."""
     counts = df.where(F.col(column).isNotNull()).groupBy(*by, column).agg(F.count("*").alias("copies"))
-    return with_rank(counts, by, [column], weight="copies")
+    return _cut_into_ranges(counts, [*by, column])
 
 
-def _interpolate(ranked: DataFrame, column: str, shares: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
+def _interpolate(ranges: DataFrame, column: str, shares: Mapping[str, Fraction], by: Sequence[str]) -> DataFrame:
     def quantile(share: Fraction) -> Column:
         position, parts = f"({share.numerator} * (group_size - 1))", share.denominator
         below = f"double(min(if(rank > {position} div {parts}, `{column}`, null)))"
@@ -60,12 +67,12 @@ def _interpolate(ranked: DataFrame, column: str, shares: Mapping[str, Fraction],
         return F.expr(f"{below} + ({above} - {below}) * max({position} % {parts}) / {parts}")
 
     quantiles = (quantile(share).alias(name) for name, share in shares.items())
-    return ranked.groupBy(*by).agg(F.max("group_size").alias("n"), *quantiles)
+    return _rank_ranges(ranges, by, [column]).groupBy(*by).agg(F.max("group_size").alias("n"), *quantiles)
 
 
 def exact_quantiles(df: DataFrame, column: str, shares: Mapping[str, Fraction], by: Sequence[str] = ()) -> DataFrame:
     """Per group, the number ``n`` of non-null values and each named quantile, interpolated linearly."""
-    return _interpolate(_ranked_values(df, column, by), column, shares, by)
+    return _interpolate(_value_ranges(df, column, by), column, shares, by)
 
 
 def sketched_quantiles(column: str, shares: Sequence[Fraction]) -> Column:
@@ -75,12 +82,12 @@ def sketched_quantiles(column: str, shares: Sequence[Fraction]) -> Column:
 
 def box_stats(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group, the exact quartiles, the whiskers within 1.5 interquartile ranges, and the values beyond them."""
-    ranked = _ranked_values(df, column, by)
-    quartiles = _interpolate(ranked, column, QUARTILES, by).select(F.struct(*by).alias("group"), "n", *QUARTILES)
+    ranges = _value_ranges(df, column, by)
+    quartiles = _interpolate(ranges, column, QUARTILES, by).select(F.struct(*by).alias("group"), "n", *QUARTILES)
     value, reach = F.col(column), 1.5 * (F.col("q3") - F.col("q1"))
     low_fence, high_fence = F.col("q1") - reach, F.col("q3") + reach
     return (
-        ranked.withColumn("group", F.struct(*by))
+        ranges.withColumn("group", F.struct(*by))
         .join(broadcast_if_small(quartiles), "group")
         .groupBy(*by, "n", *QUARTILES)
         .agg(
@@ -109,8 +116,24 @@ class QuantileBuckets:
         return F.get(F.lit(list(self.edges)).cast("array<double>"), index)
 
 
-def fit_quantile_buckets(df: DataFrame, column: str, buckets: int = 5) -> QuantileBuckets:
-    """Cut a column into equally full buckets at exact quantiles. Equal edges merge, leaving fewer buckets."""
+def fit_quantile_buckets(
+    df: DataFrame, column: str, buckets: int = 5, compact_values: int = SMALL_TABLE_ROWS
+) -> QuantileBuckets:
+    """Cut a column into equally full buckets at exact quantiles. Equal edges merge, leaving fewer buckets.
+
+    Counts and codes seldom have more than ``compact_values`` distinct values, and then need no ranking.
+    """
     shares = {f"edge_{index}": Fraction(index, buckets) for index in range(buckets + 1)}
-    edges = exact_quantiles(df, column, shares).select(*shares).first()
-    return QuantileBuckets(sorted(set(edges) - {None}))
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).count().take(compact_values + 1)
+    if len(counts) > compact_values:
+        edges = exact_quantiles(df, column, shares).select(*shares).first()
+    else:
+        edges = _quantiles_of_counts(sorted(counts), shares.values()) if counts else []
+    return QuantileBuckets(sorted(set(edges)))
+
+
+def _quantiles_of_counts(counts: Sequence[tuple[float, int]], shares: Iterable[Fraction]) -> Iterator[float]:
+    ranks = list(accumulate(copies for _, copies in counts))
+    for position in (share * (ranks[-1] - 1) for share in shares):
+        below, above = (counts[bisect_right(ranks, rounded(position))][0] for rounded in (math.floor, math.ceil))
+        yield float(below + (above - below) * (position % 1))

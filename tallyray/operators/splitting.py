@@ -2,14 +2,15 @@
 
 Rows are ordered by a digest of the seed and their key, and the first share of them is train. Only
 the digest at the boundary is needed for that. It is found by counting digests per prefix and
-zooming in on the prefix that holds it: two scans of the keys settle 250 million rows, three settle
-ten trillion. The split is then a comparison that any later scan can make by itself.
+zooming in on the prefix that holds it. Digests are uniform, so the first scan can already zoom in on
+the right spot: it settles fifty million rows, and a second scan ten trillion. The split is then a
+comparison that any later scan can make by itself.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
 
 _DIGEST_LENGTH = 32
-_FIRST_DIGITS = 3
+_ABOVE_ALL_DIGESTS = "g"
 
 
 def is_train() -> Column:
@@ -53,48 +54,62 @@ def _side(row_digest: Column, boundary: Column) -> Column:
     return F.when(row_digest < boundary, TRAIN).otherwise(TEST)
 
 
-@dataclass
-class _Search:
-    """The boundary is number ``rank``, from 0, of the ``size`` digests that start with ``prefix``."""
+class _Probe(NamedTuple):
+    """Count the digests that start with ``prefix``: by ``fine`` digits from ``first`` to ``last``, else by fewer."""
 
-    prefix: str = ""
-    size: float = math.inf
-    rank: int | None = None
-
-    def narrow(self, counts: Sequence[tuple[str, int]], train_share: Fraction) -> None:
-        if self.rank is None:
-            self.rank = math.floor(train_share * sum(n for _, n in counts))
-        for prefix, n in sorted(counts):
-            if self.rank < n:
-                self.prefix, self.size = prefix, n
-                return
-            self.rank -= n
-        self.prefix = "g" * _DIGEST_LENGTH  # Above every digest: there is no test row.
+    seed: int
+    prefix: str
+    first: str
+    last: str
+    fine: int
 
 
 def first_test_digests(
     df: DataFrame, keys: Sequence[str], seeds: Sequence[int], test_share: float = TEST_SHARE, digits: int = 4
 ) -> dict[int, str]:
-    """The least digest among each seed's test rows. A scan returns at most ``16 ** digits`` counts per seed."""
+    """The least digest among each seed's test rows. A scan returns a few times ``16 ** digits`` counts per seed."""
     if not 0 <= test_share <= 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    searches = {seed: _Search() for seed in seeds}
-
-    def next_length(search: _Search) -> int:
-        if search.size <= 16**digits:
-            return _DIGEST_LENGTH
-        return len(search.prefix) + digits if search.prefix else min(digits, _FIRST_DIGITS)
-
-    while pending := {seed: search for seed, search in searches.items() if len(search.prefix) < _DIGEST_LENGTH}:
-        probes = [F.struct(*map(F.lit, (seed, search.prefix, next_length(search)))) for seed, search in pending.items()]
-        counts = (
-            df.select(F.inline(F.array(*probes)).alias("seed", "prefix", "length"), *keys)
-            .withColumn("digest", digest(F.col("seed"), *keys))
-            .where((F.col("prefix") == "") | F.startswith("digest", "prefix"))
-            .groupBy("seed", F.left("digest", "length"))
-            .count()
-            .collect()
-        )
-        for seed, search in pending.items():
-            search.narrow([(prefix, n) for of, prefix, n in counts if of == seed], 1 - Fraction(str(test_share)))
-    return {seed: search.prefix for seed, search in searches.items()}
+    n = df.count()
+    n_train = math.floor(n * (1 - Fraction(str(test_share))))
+    if n_train == n:
+        return dict.fromkeys(seeds, _ABOVE_ALL_DIGESTS)
+    probes = [_opening_probe(seed, n, n_train / n, digits) for seed in seeds]
+    boundaries, to_pass = dict.fromkeys(seeds, ""), dict.fromkeys(seeds, n_train)
+    while probes:
+        counts, searched, probes = _count_digests(df, keys, probes), probes, []
+        for seed, *_ in searched:
+            for prefix, size in counts[seed]:
+                if to_pass[seed] < size:
+                    break
+                to_pass[seed] -= size
+            boundaries[seed] = prefix
+            if len(prefix) < _DIGEST_LENGTH:
+                fine = _DIGEST_LENGTH if size <= 16**digits else len(prefix) + digits
+                probes.append(_Probe(seed, prefix, prefix, prefix, fine))
+    return boundaries
+
+
+def _opening_probe(seed: int, n: int, share: float, digits: int) -> _Probe:
+    """Look closely within four standard errors of where the boundary should be. A miss costs one more scan."""
+    reach = 2 / math.sqrt(n)
+    length = min(digits, max(1, math.ceil(-math.log(reach, 16))))
+    first, last = (min(16**length - 1, max(0, int(end * 16**length))) for end in (share - reach, share + reach))
+    few = n * (last - first + 1) <= 16 ** (length + digits)
+    return _Probe(seed, "", f"{first:0{length}x}", f"{last:0{length}x}", _DIGEST_LENGTH if few else length + digits - 1)
+
+
+def _count_digests(df: DataFrame, keys: Sequence[str], probes: Sequence[_Probe]) -> dict[int, list[tuple[str, int]]]:
+    """Each seed's rising ``(prefix, count)`` pairs, from one scan."""
+    per_probe = F.inline(F.array(*(F.struct(*map(F.lit, probe)) for probe in probes))).alias(*_Probe._fields)
+    coarse = F.left("digest", F.length("first"))
+    counted = F.when(coarse.between(F.col("first"), F.col("last")), F.left("digest", "fine")).otherwise(coarse)
+    rows = (
+        df.select(per_probe, *keys)
+        .withColumn("digest", digest(F.col("seed"), *keys))
+        .where((F.col("prefix") == "") | F.startswith("digest", "prefix"))
+        .groupBy("seed", counted)
+        .count()
+        .collect()
+    )
+    return {probe.seed: sorted(row[1:] for row in rows if row[0] == probe.seed) for probe in probes}

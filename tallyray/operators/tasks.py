@@ -1,5 +1,6 @@
 """The two ways NumPy runs inside Spark tasks here: computing columns, and computing partial sums."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -17,7 +18,7 @@ from tallyray.kernels.arrays import in_batches_of
 BATCH_ROWS = 256
 
 # Partial sums are added up by a shuffle before they are collected if together they exceed this.
-COLLECTED_BYTES = 256 << 20
+COLLECTED_BYTES = 64 << 20
 
 _SLICE_VALUES = 1 << 16
 _MAX_COLLECTED_PARTIALS = 512
@@ -56,11 +57,13 @@ def sum_over_tasks(
     Vectors travel in slices. When there are many, executors first add them up slice by slice, so what
     is collected is bounded by ``collected_bytes``, or one vector, however large the cluster.
     """
-    copies = max(1, min(_MAX_COLLECTED_PARTIALS, collected_bytes // (size * np.dtype(dtype).itemsize)))
+    room = max(1, min(_MAX_COLLECTED_PARTIALS, collected_bytes // (size * np.dtype(dtype).itemsize)))
+    starts = range(0, size, _SLICE_VALUES)
+    lanes = max(1, min(room, math.isqrt(tasks) // len(starts)))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vector, lane = np.asarray(partial(batches), dtype).reshape(size), TaskContext.get().partitionId() % copies
-        for start in range(0, size, _SLICE_VALUES):
+        vector, lane = np.asarray(partial(batches), dtype).reshape(size), TaskContext.get().partitionId() % lanes
+        for start in starts:
             yield _slice_row(start, lane, vector[start : start + _SLICE_VALUES])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,9 +74,8 @@ def sum_over_tasks(
             yield _slice_row(start, lane, values)
 
     slices = df.coalesce(tasks).mapInArrow(compute, "start bigint, lane bigint, values binary")
-    if tasks > copies:
-        reducers = min(tasks, copies * len(range(0, size, _SLICE_VALUES)))
-        slices = slices.repartition(reducers, "start", "lane").mapInArrow(combine, slices.schema)
+    if tasks > room:
+        slices = slices.repartition(min(tasks, lanes * len(starts)), "start", "lane").mapInArrow(combine, slices.schema)
     total = np.zeros(size, dtype)
     for start, _, values in _slices(slices.toArrow().to_batches(), dtype):
         total[start : start + len(values)] += values

@@ -189,6 +189,14 @@ def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "term string, train_coefficient double, test_coefficient double, difference double")
 
 
+def model_equations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State each of the three fitted models as an equation in original units, with its train and test error."""
+    holdout = Holdout.of(read_posts(spark, data_dir))
+    models = fit_models(holdout.train).items()
+    rows = ((name, model.equation(), model.mse(holdout.train), model.mse(holdout.test)) for name, model in models)
+    return local_table(spark, rows, "model string, equation string, train_mse double, test_mse double")
+
+
 def predict_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the three fitted models to every post; those left out of modelling have split ``unused``.
 

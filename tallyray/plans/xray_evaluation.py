@@ -4,6 +4,8 @@ A row that was logged twice counts once. It is usable if it has one screening lo
 logits, all finite. A run's final results are those at the greatest epoch it logged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from tallyray.sources.tables import read_table
 SCORE_KEYS = ("run_id", "epoch", "image_id")
 PROBABILITY_DECIMALS = 9
 
+# Pairs of true and predicted label to look at: opacity and COVID taken for normal, and normal for opacity.
+WATCHED_MISTAKES = ((3, 0), (1, 0), (0, 3))
+
 
 def once(scores: DataFrame) -> DataFrame:
     """Drop repeated score rows. Do this after reducing the logits to what is needed, so that less is shuffled."""
@@ -153,6 +158,16 @@ def gather_misclassified_images(spark: SparkSession, data_dir: str) -> DataFrame
     return _with_images(spark, data_dir, errors.distinct()).select(*errors.columns, pixel_rows().alias("pixel_rows"))
 
 
+def first_error_examples(
+    spark: SparkSession, data_dir: str, mistakes: Sequence[tuple[int, int]] = WATCHED_MISTAKES
+) -> DataFrame:
+    """Fetch each four-class run's first test X-ray for every watched pair of true and predicted label that occurs."""
+    cells = metrics.confusion_counts(once(_final_diagnoses(spark, data_dir)), ["run_id"])
+    watched = cells.where(F.array("label", "predicted").isin([F.lit(list(pair)) for pair in mistakes]))
+    examples = _with_images(spark, data_dir, watched.withColumnRenamed("first_image_id", "image_id"))
+    return examples.select("run_id", "label", "predicted", "n", "image_id", pixel_rows().alias("pixel_rows"))
+
+
 def zoom_class_exemplars(spark: SparkSession, data_dir: str, factor: int = 4) -> DataFrame:
     """Enlarge the X-ray that each four-class run finds most typical of each class."""
     exemplars = most_confident_per_class(spark, data_dir).select("run_id", "class_no", "image_id")

@@ -92,3 +92,9 @@ SELECT run_id, image_id, diagnoses.label, predicted,
        list_transform(range(64), lambda r: pixels[64 * r + 1 : 64 * r + 64]) AS pixel_rows
 FROM diagnoses JOIN xray_images USING (image_id) WHERE NOT correct
 """
+
+FIRST_ERROR_EXAMPLES = f"""{DECODED}
+SELECT run_id, cells.label, predicted, n, image_id,
+       list_transform(range(64), lambda r: pixels[64 * r + 1 : 64 * r + 64]) AS pixel_rows
+FROM cells JOIN xray_images ON image_id = first_image_id WHERE [cells.label, predicted] IN ([3, 0], [1, 0], [0, 3])
+"""

@@ -88,6 +88,16 @@ def pixel_scaling_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, f"split string, n_before bigint, n_after bigint, {moments}")
 
 
+def split_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each class in each split, and its dropped outliers, to see whether training needs rebalancing."""
+    prepared = read_prepared(spark, data_dir, keep_pixels=False)
+    usual = prepared.brightness.admits("pixel_sum")
+    counts = prepared.all.groupBy("split", "label").agg(
+        label_name("label").alias("label_name"), F.count_if(usual).alias("n"), F.count_if(~usual).alias("n_dropped")
+    )
+    return counts.withColumn("share", F.try_divide("n", F.sum("n").over(Window.partitionBy("split"))))
+
+
 def rebalance_classes(
     spark: SparkSession,
     data_dir: str,

@@ -44,3 +44,9 @@ SELECT split, n_before, n_after, raw_mean, raw_sd,
 FROM (SELECT split, count(*) AS n_before, count(*) FILTER (NOT outlier) AS n_after FROM judged GROUP BY split)
 LEFT JOIN pooled USING (split)
 """
+
+SPLIT_CLASS_COUNTS = f"""{PREPARED}
+SELECT split, label, {NAMES}[label + 1] AS label_name, count(*) FILTER (NOT outlier) AS n,
+       count(*) FILTER (outlier) AS n_dropped, n / nullif(sum(n) OVER (PARTITION BY split), 0) AS share
+FROM judged GROUP BY split, label
+"""

@@ -62,4 +62,5 @@ def cnn_on_reconstructions(spark: SparkSession, data_dir: str, share: float = KE
     rebuilt = fit_components(prepared, share).reconstruct(originals, quantized=True).select(*originals.columns)
     variants = {"original": originals, "reconstructed": rebuilt.where(F.col("pixels").isNotNull())}
     images = union_all(rows.withColumn("variant", F.lit(variant)) for variant, rows in variants.items())
-    return screening_report(with_predictions(read_network(spark, data_dir, "cnn").score(images)), ["variant", "split"])
+    scored = read_network(spark, data_dir, "cnn").score(images, for_decisions=True)
+    return screening_report(with_predictions(scored), ["variant", "split"])

@@ -82,20 +82,17 @@ def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> li
 
 def broadcast_if_small(df: DataFrame, limit: int = SMALL_TABLE_ROWS) -> DataFrame:
     """``df`` ready to broadcast if it has at most ``limit`` rows, else unchanged for a shuffle join."""
-    rows = df.take(limit + 1)
-    return df if len(rows) > limit else F.broadcast(_from_rows(df.sparkSession, rows, df.schema))
+    table = df.limit(limit + 1).toArrow()
+    return df if len(table) > limit else F.broadcast(df.sparkSession.createDataFrame(table, df.schema))
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Iterable], schema: str) -> DataFrame:
     """A DataFrame of a few rows computed from fitted models. Values that aren't finite become null."""
     finite = [[None if isinstance(v, float) and not math.isfinite(v) else v for v in row] for row in rows]
-    return _from_rows(spark, finite, StructType.fromDDL(schema))
-
-
-def _from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    fields = to_arrow_schema(schema)
-    columns = [pa.array([row[index] for row in rows], field.type) for index, field in enumerate(fields)]
-    return spark.createDataFrame(pa.table(columns, schema=fields), schema)
+    declared = StructType.fromDDL(schema)
+    fields = to_arrow_schema(declared)
+    columns = [pa.array([row[at] for row in finite], field.type) for at, field in enumerate(fields)]
+    return spark.createDataFrame(pa.table(columns, schema=fields), declared)
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], threads: int = 8) -> list[T]:

@@ -24,7 +24,7 @@ def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_images(files: DataFrame, size: tuple[int, int] | None = None, packed: bool = False) -> DataFrame:
-    """Replace each file's ``content`` by gray ``pixels``, resized to ``(height, width)`` if that is given.
+    """Replace each file's ``content`` by gray ``pixels`` of its own ``height`` and ``width``, or of the given size.
 
     Also adds ``pixel_sum`` and the file's ``size_bytes``, ``source_height``, ``source_width`` and ``channels``.
     A file that is no complete PNG, whatever its name, has ``status`` ``rejected`` instead of ``loaded``, and a
@@ -42,7 +42,9 @@ def decode_images(files: DataFrame, size: tuple[int, int] | None = None, packed:
         return [*zip(*shapes), sums, pixels]
 
     kind = "binary" if packed else "array<float>"
-    return _judge(files, decode, f"source_height int, source_width int, channels int, pixel_sum bigint, pixels {kind}")
+    adds = f"source_height int, source_width int, channels int, pixel_sum bigint, pixels {kind}"
+    height, width = map(F.lit, size) if size else map(F.col, ("source_height", "source_width"))
+    return _judge(files, decode, adds).withColumns({"height": height, "width": width})
 
 
 def check_images(files: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def stream_xray_ingest(
         "file_id",
         "file_path",
         "label",
-        F.lit(IMAGE_SIDE).alias("height"),
-        F.lit(IMAGE_SIDE).alias("width"),
+        "height",
+        "width",
         "pixels",
         "pixel_sum",
         F.when(labelled, F.col("reason")).alias("reason"),

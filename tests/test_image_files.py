@@ -110,6 +110,18 @@ def test_two_classes_load_at_the_higher_resolution(spark, files):
     assert_rows(jobs.load_two_class_xrays(spark, files), expected)
 
 
+def test_the_preview_takes_the_first_readable_files(spark, files):
+    expected = [(*FILES[at][:2], at, np.reshape(loaded_by_hand(PICTURES[at + 1], 4), (4, 4))) for at in (0, 1)]
+    assert_rows(jobs.preview_xrays(spark, files, count=2, side=4), expected)
+
+
+def test_resolution_loss_runs_from_nothing_to_all_detail(spark, tmp_path):
+    board = png_bytes(np.indices((4, 4)).sum(axis=0) % 2 * 200)
+    rows = [(1, "covid/board", NOON, board), (2, "covid/flat", NOON, png_bytes([[9]])), FILES[4]]
+    loss = jobs.resolution_loss(spark, write_table(tmp_path, "xray_files", rows), sides=(2, 4))
+    assert_rows(loss, [(2, 1, "COVID", 2, 1, 50.0, 100.0), (4, 1, "COVID", 2, 0, 0.0, 0.0)])
+
+
 def test_a_real_folder_tree_loads_with_other_classes_and_sizes(spark, tmp_path):
     for _, path, _, content in FILES:
         (tmp_path / "x rays" / path).parent.mkdir(parents=True, exist_ok=True)

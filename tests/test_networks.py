@@ -10,6 +10,7 @@ from tallyray.kernels import convnet
 from tallyray.kernels.descent import Descent
 from tallyray.operators.networks import LAYOUTS, Layout, Network
 from tallyray.plans import xray_scoring as jobs
+from tallyray.runtime import local_table
 from tallyray.sources.tables import read_table
 from tests.support import assert_rows, read_rows, rows_of
 from tests.test_pca import decompose_by_hand
@@ -74,6 +75,13 @@ def test_weight_tables_survive_a_round_trip(spark, data, name, parameters):
     assert LAYOUTS[name].parameter_count() == parameters
 
 
+def test_a_close_call_is_settled_in_full_precision(spark):
+    # In single precision the weight rounds to 1 and the logit to exactly 0, which would mean healthy.
+    network = Network("linear", {"dense0": np.array([[1 + 1e-9]]), "dense0.bias": np.array([-1.0])}, side=1)
+    scored = network.score(local_table(spark, [([255.0],), (None,)], "pixels array<float>"), for_decisions=True)
+    assert_rows(scored, [([1e-9],), (None,)], rel=1e-6, tolerance=0)
+
+
 def test_an_incomplete_network_is_refused(spark, data):
     with pytest.raises(ValueError, match="97 units"):
         Network.from_table(read_table(spark, data("sf0.001"), "net_weights").where("unit_no != 5"), "cnn")
@@ -101,9 +109,10 @@ def test_gradients_match_finite_differences(layout):
 @pytest.mark.parametrize("optimizer", ["SGD", "Adam", "AdamW"])
 def test_optimizer_steps_follow_their_formulas(optimizer):
     descent = Descent({"w": (1,)}, optimizer, rate=0.1, decay=0.5)
-    state, weight, momentum, variance = descent.start({"w": np.array([2.0])}), 2.0, 0.0, 0.0
+    state, weight, momentum, variance = descent.start(seed=0), 2.0, 0.0, 0.0
+    descent.weights(state)["w"][0] = weight
     for step, gradient in enumerate((3.0, -1.0, 0.5), start=1):
-        descent.step(state, {"w": np.array([4 * gradient], np.float32)}, rows=4)
+        descent.step(state, {"w": np.float32([4 * gradient]), "w.bias": np.float32([1])}, rows=4)
         gradient += 0 if optimizer == "AdamW" else 0.5 * weight
         momentum, variance = 0.9 * momentum + 0.1 * gradient, 0.999 * variance + 0.001 * gradient**2
         move = gradient if optimizer == "SGD" else momentum / (1 - 0.9**step) / math.sqrt(variance / (1 - 0.999**step))

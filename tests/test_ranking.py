@@ -38,9 +38,11 @@ def test_quantiles_match_numpy_when_one_value_dominates(spark, many_partitions):
         ([None], [None]),
     ],
 )
-def test_buckets_never_part_equal_values(spark, values, buckets):
+@pytest.mark.parametrize("compact_values", [1000, 0], ids=["from counts", "by ranking"])
+def test_buckets_never_part_equal_values(spark, values, buckets, compact_values):
     df = local_table(spark, [(value,) for value in values], "x bigint")
-    assert [row[0] for row in df.select(fit_quantile_buckets(df, "x").number("x")).collect()] == buckets
+    fitted = fit_quantile_buckets(df, "x", compact_values=compact_values)
+    assert [row[0] for row in df.select(fitted.number("x")).collect()] == buckets
 
 
 @pytest.mark.parametrize(

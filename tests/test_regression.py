@@ -107,6 +107,17 @@ def test_bilinear_coefficients_reproduce_the_fit(spark, case):
     np.testing.assert_allclose([baseline, *mse], [case.h.mean[7], *errors(case.h, expected)], rtol=1e-8)
 
 
+def test_equations_state_the_coefficients_and_errors(spark, case):
+    table = jobs.model_equations(spark, case.folder)
+    expected = [(name, *errors(case.h, predict(case.h.x))) for name, predict in predictors_by_hand(case.h).items()]
+    assert_rows(table.drop("equation"), expected, rel=1e-6)
+    product = "y=({:.4f}*category+{:.4f})*({:.4f}*paid+{:.4f})+{:.4f}"
+    equations = dict(rows_of(table.select("model", "equation")))
+    assert equations["bilinear"] == product.format(*jobs.bilinear_fit(spark, case.folder).first())
+    slopes = descend(case.h, list(range(7)))[1]
+    assert equations["multilinear"].startswith("y=" + "+".join(map("{:.4f}*{}".format, slopes, FEATURES)))
+
+
 def test_predictions_cover_every_post(spark, case):
     splits = dict(zip(case.h.ids, np.where(case.h.train, "train", "test")))
     expected = [
