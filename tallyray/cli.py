@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="the job; leave it out to list them all")
     parser.add_argument("input", nargs="?", help="the folder to read; leave it out to describe the job")
     parser.add_argument("--output", help="the folder for the job's tables")
-    parser.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
+    parser.add_argument("--set", type=_setting, action="append", default=[], help="a job parameter, as NAME=VALUE")
     parser.add_argument("--rows", type=int, default=20, help="how many result rows to show")
     options = parser.parse_args(arguments)
 

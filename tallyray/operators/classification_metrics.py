@@ -32,7 +32,7 @@ def with_predictions(scored: DataFrame) -> DataFrame:
     return decided.withColumn("correct", F.col("actual") == F.col("predicted"))
 
 
-def _with_softmax_terms(scored: DataFrame, name: str, expression: Callable[[Column, Column, Column], Column]) -> DataFrame:
+def _with_softmax_terms(scored: DataFrame, name: str, expression: Callable[..., Column]) -> DataFrame:
     """Add a column made from the per-class logits, their maximum and their ``exp_sum``, each computed once."""
     each, top, total = map(F.col, ("class_logits", "top", "total"))
     return (
@@ -65,9 +65,8 @@ def class_accuracy(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """:func:`accuracy` within each true ``label``, next to the whole group's as ``run_accuracy``."""
     group = Window.partitionBy(*by)
     overall = F.sum("n_correct").over(group) / F.sum("n").over(group)
-    return accuracy(predictions, [*by, "label"]).select(
-        *by, "label", label_name("label").alias("label_name"), "n", "n_correct", "accuracy", overall.alias("run_accuracy")
-    )
+    named = predictions.withColumn("label_name", label_name("label"))
+    return accuracy(named, [*by, "label", "label_name"]).withColumn("run_accuracy", overall)
 
 
 def screening_report(predictions: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:

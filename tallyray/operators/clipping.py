@@ -164,8 +164,8 @@ def _clip_by_scans(values: DataFrame, sigmas: float) -> Iterator[DataFrame]:
         yield summary
         floor, ceiling = F.col("mean") - sigmas * F.col("sd"), F.col("mean") + sigmas * F.col("sd")
         losing = summary.where((F.col("low") < F.col("high")) & ((F.col("low") < floor) | (F.col("high") > ceiling)))
-        bounds = losing.select("group", F.greatest("low", floor).alias("floor"), F.least("high", ceiling).alias("ceiling"))
-        bounds = broadcast_if_small(bounds)
+        narrowed = F.greatest("low", floor).alias("floor"), F.least("high", ceiling).alias("ceiling")
+        bounds = broadcast_if_small(losing.select("group", *narrowed))
         if bounds.isEmpty():
             return
         remaining = values.join(bounds, "group").where(F.col("value").between(F.col("floor"), F.col("ceiling")))

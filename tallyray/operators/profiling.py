@@ -120,7 +120,9 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = BINS) -> DataF
     return grid.join(counts, ["column_name", "bin"], "left").fillna({"n": 0})
 
 
-def kernel_densities(df: DataFrame, columns: Sequence[str], points: int = DENSITY_POINTS, bins: int = BINS) -> DataFrame:
+def kernel_densities(
+    df: DataFrame, columns: Sequence[str], points: int = DENSITY_POINTS, bins: int = BINS
+) -> DataFrame:
     """Gaussian density curves with Scott's bandwidth, and their height over a histogram of ``bins`` bins.
 
     Equal values are counted first, and each adds only to the points its kernel reaches.
@@ -135,12 +137,12 @@ def kernel_densities(df: DataFrame, columns: Sequence[str], points: int = DENSIT
     curves = local_table(df.sparkSession, curves, "attribute string, n bigint, low double, span double, h double")
     step = F.col("span") / (points - 1)
     position, reach = (F.col("value") - F.col("low")) / step, _KERNEL_REACH * F.col("h") / step
-    reached = F.sequence(F.greatest(F.floor(position - reach), F.lit(0)), F.least(F.ceil(position + reach), F.lit(points - 1)))
+    first, last = F.greatest(F.floor(position - reach), F.lit(0)), F.least(F.ceil(position + reach), F.lit(points - 1))
     x = F.col("low") + F.col("point_no") * F.col("span") / (points - 1)
     kernel = F.exp(-F.pow((x - F.col("value")) / F.col("h"), 2) / 2)
     masses = (
         counts.join(F.broadcast(curves), "attribute")
-        .withColumn("point_no", F.explode(reached))
+        .withColumn("point_no", F.explode(F.sequence(first, last)))
         .select(*curves.columns, "point_no", (F.col("copies") * kernel).alias("mass"))
     )
     every_point = curves.withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))

@@ -31,7 +31,8 @@ class Evaluation:
     @classmethod
     def of(cls, posts: DataFrame, predictions: DataFrame) -> "Evaluation":
         """Predictions are reduced to one row per post before the join, so repeats cannot skew it."""
-        models = sorted(row.model for row in collect_small(predictions.select("model").distinct(), "models", MAX_MODELS))
+        names = predictions.select("model").distinct()
+        models = sorted(row.model for row in collect_small(names, "models", MAX_MODELS))
         finite = F.when(is_finite("predicted"), F.col("predicted"))
         by_model = F.array(*(F.max(F.when(F.col("model") == name, finite)) for name in models)).cast("array<double>")
         per_post = predictions.groupBy("row_id").agg(by_model.alias("predictions"))

@@ -106,14 +106,11 @@ def interaction_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_outcome_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the four inner quintile edges of interactions and reach in one pass, without sorting."""
     shares = [Fraction(edge_no, 5) for edge_no in range(1, 5)]
-    sketches = (
-        F.struct(F.lit(name).alias("outcome"), F.count(name).alias("n"), sketched_quantiles(name, shares).alias("edges"))
-        for name in OUTCOMES
-    )
+    sketches = (F.struct(F.lit(name), F.count(name), sketched_quantiles(name, shares)) for name in OUTCOMES)
     return (
         read_posts(spark, data_dir)
         .agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        .select(F.inline("sketches").alias("outcome", "n", "edges"))
         .select("outcome", "n", F.posexplode("edges").alias("at", "edge"))
         .select("outcome", (F.col("at") + 1).alias("edge_no"), "n", "edge")
     )

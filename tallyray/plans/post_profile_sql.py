@@ -56,7 +56,9 @@ FROM cells a JOIN cells b USING (row_id) GROUP BY ALL
 
 OUTCOME_HISTOGRAMS = f"""{_CELLS},
 widened AS (SELECT name, x, if(lo = hi, lo - 0.5, lo) AS low, if(lo = hi, 1, hi - lo) AS span FROM outcomes),
-counts AS (SELECT name, least(30, floor(30 * (x - low) / span) + 1)::INT AS bin, count(*) AS n FROM widened GROUP BY ALL),
+counts AS (
+    SELECT name, least(30, floor(30 * (x - low) / span) + 1)::INT AS bin, count(*) AS n FROM widened GROUP BY ALL
+),
 grid AS (SELECT *, unnest(range(1, 31))::INT AS bin FROM (SELECT DISTINCT name, low, span FROM widened))
 SELECT name AS outcome, bin, low + (bin - 1) * span / 30 AS lower_edge, low + bin * span / 30 AS upper_edge,
        coalesce(n, 0) AS n
@@ -64,8 +66,12 @@ FROM grid LEFT JOIN counts USING (name, bin)
 """
 
 OUTCOME_DENSITY = f"""{_CELLS},
-curves AS (SELECT name, lo, hi, count(*) AS n, stddev_samp(x) * pow(n, -0.2) AS h FROM outcomes WHERE lo < hi GROUP BY ALL),
-points AS (SELECT *, lo + point_no * (hi - lo) / 199 AS spot FROM (SELECT *, unnest(range(200)) AS point_no FROM curves)),
+curves AS (
+    SELECT name, lo, hi, count(*) AS n, stddev_samp(x) * pow(n, -0.2) AS h FROM outcomes WHERE lo < hi GROUP BY ALL
+),
+points AS (
+    SELECT *, lo + point_no * (hi - lo) / 199 AS spot FROM (SELECT *, unnest(range(200)) AS point_no FROM curves)
+),
 heights AS (
     SELECT name, point_no, spot, n, lo, hi, avg(exp(-pow((spot - x) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS height
     FROM points JOIN outcomes USING (name, lo, hi) GROUP BY ALL

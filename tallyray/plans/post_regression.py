@@ -153,9 +153,10 @@ def multilinear_descent_fit(spark: SparkSession, data_dir: str, output_dir: str
     model = fit_linear_by_descent(Holdout.of(read_posts(spark, data_dir)).train, FEATURES, TARGET)
     terms = model.terms()
     rows = zip(terms, [*model.scaled_weights, None], terms.values())
-    output = OutputFolder(spark, output_dir)
-    output.write("equation", equation_table(spark, {"multilinear": model}))
-    return output.write("coefficients", local_table(spark, rows, "term string, scaled_weight double, coefficient double"))
+    return OutputFolder(spark, output_dir).write_all(
+        coefficients=local_table(spark, rows, "term string, scaled_weight double, coefficient double"),
+        equation=equation_table(spark, {"multilinear": model}),
+    )["coefficients"]
 
 
 def multilinear_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ from tallyray.plans.post_cleaning_sql import CODES, STAGES
 
 _Z_SCORES = f"""{STAGES},
 used AS (
-    SELECT *, if(row_number() OVER (ORDER BY md5('42:' || row_id)) <= count(*) OVER () * 4 // 5, 'train', 'test') AS split
+    SELECT *, CASE WHEN row_number() OVER (ORDER BY md5('42:' || row_id)) <= count(*) OVER () * 4 // 5
+                   THEN 'train' ELSE 'test' END AS split
     FROM cleaned WHERE list_count([page_total_likes, {CODES}]) = 7
 ),
 z_scores AS (
@@ -34,6 +35,9 @@ WITH fitted AS (
            avg(y) OVER page - slope * avg(x) OVER page AS intercept
     FROM posts WHERE x IS NOT NULL AND y IS NOT NULL WINDOW page AS (PARTITION BY page_id)
 ),
-errors AS (SELECT page_id, count(*) AS n, slope, intercept, avg(pow(y - slope * x - intercept, 2)) AS mse FROM fitted GROUP BY ALL)
+errors AS (
+    SELECT page_id, count(*) AS n, slope, intercept, avg(pow(y - slope * x - intercept, 2)) AS mse
+    FROM fitted GROUP BY ALL
+)
 SELECT * REPLACE (if(mse < 1e-4, 0, mse) AS mse) FROM errors
 """

@@ -66,4 +66,5 @@ def _metrics(predictions: DataFrame, train: Moments, test: Moments) -> DataFrame
         F.when(sd.isNotNull(), count_within(tolerance * sd) / F.count("*")).alias(name)
         for name, tolerance in TOLERANCES.items()
     )
-    return predictions.groupBy("model", "split").agg(F.count("*").alias("n"), mean_squared_error().alias("mse"), *shares)
+    sides = predictions.groupBy("model", "split")
+    return sides.agg(F.count("*").alias("n"), mean_squared_error().alias("mse"), *shares)

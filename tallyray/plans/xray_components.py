@@ -23,7 +23,9 @@ def pca_spectrum(spark: SparkSession, data_dir: str, share: float = 0.95) -> Dat
     return local_table(spark, rows, "component int, variance double, ratio double, cumulative_ratio double")
 
 
-def components_for_variance(spark: SparkSession, data_dir: str, percents: Sequence[int] = VARIANCE_PERCENTS) -> DataFrame:
+def components_for_variance(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = VARIANCE_PERCENTS
+) -> DataFrame:
     """Find the fewest components that explain each percentage of the pixel variance, from one fit."""
     fitted = fit_components(read_prepared(spark, data_dir), max(percents) / 100)
     reached = {percent: fitted.explaining(percent / 100).cumulative_ratios for percent in percents}

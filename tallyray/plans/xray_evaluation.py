@@ -154,8 +154,9 @@ def disease_error_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def gather_misclassified_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the picture behind every final test error of the four-class runs, as rows of pixels for review."""
-    errors = _final_diagnoses(spark, data_dir).where(~F.col("correct")).select("run_id", "image_id", "label", "predicted")
-    return _with_images(spark, data_dir, errors.distinct()).select(*errors.columns, pixel_rows().alias("pixel_rows"))
+    wrong = _final_diagnoses(spark, data_dir).where(~F.col("correct"))
+    errors = wrong.select("run_id", "image_id", "label", "predicted").distinct()
+    return _with_images(spark, data_dir, errors).select(*errors.columns, pixel_rows().alias("pixel_rows"))
 
 
 def first_error_examples(

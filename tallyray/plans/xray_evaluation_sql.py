@@ -3,7 +3,7 @@
 DECODED = """
 WITH logged AS (
     SELECT *, epoch = max(epoch) OVER (PARTITION BY run_id) AS final, len(logits) = 1 AS screening,
-           coalesce(len(logits) IN (1, 4) AND len(list_filter(logits, lambda z: isfinite(z))) = len(logits), false) AS usable
+           len(logits) IN (1, 4) AND len(list_filter(logits, lambda z: isfinite(z))) = len(logits) AS usable
     FROM (SELECT DISTINCT ON (run_id, epoch, image_id) * FROM xray_scores)
 ),
 terms AS (
@@ -17,12 +17,14 @@ decoded AS (
            list_transform(
                if(screening, [1 - p, p], list_transform(exps, lambda e: e / list_sum(exps))), lambda s: round(s, 9)
            ) AS probabilities,
-           if(screening, greatest(top, 0) - y * top + ln(1 + exp(-abs(top))), top - logits[label + 1] + ln(list_sum(exps))) AS loss
+           CASE WHEN screening THEN greatest(top, 0) - y * top + ln(1 + exp(-abs(top)))
+                ELSE top - logits[label + 1] + ln(list_sum(exps)) END AS loss
     FROM terms
 ),
 final_tests AS (SELECT * FROM decoded WHERE final AND split = 'test'),
 diagnoses AS (SELECT * FROM final_tests WHERE NOT screening),
-cells AS (SELECT run_id, label, predicted, count(*) AS n, min(image_id) AS first_image_id FROM diagnoses GROUP BY ALL)"""
+cells AS (SELECT run_id, label, predicted, count(*) AS n, min(image_id) AS first_image_id FROM diagnoses GROUP BY ALL)
+"""
 
 NAMES = "['Normal', 'COVID', 'Pneumonia', 'Opacity']"
 
@@ -45,7 +47,9 @@ FROM decoded WHERE screening GROUP BY run_id, epoch, split
 """
 
 INFORMATION_CRITERIA = f"""{DECODED},
-sizes AS (SELECT network, sum(if(kind = 'norm', 2, len(weights) + 1))::BIGINT AS n_params FROM net_weights GROUP BY ALL),
+sizes AS (
+    SELECT network, sum(if(kind = 'norm', 2, len(weights) + 1))::BIGINT AS n_params FROM net_weights GROUP BY ALL
+),
 last_epochs AS (SELECT run_id, max(epoch) AS epoch FROM logged GROUP BY ALL),
 fits AS (SELECT run_id, count(*) AS n, sum(loss) AS nll FROM decoded WHERE final AND split = 'train' GROUP BY ALL)
 SELECT run_id, network, n_params, epoch, coalesce(n, 0) AS n, nll,

@@ -5,7 +5,8 @@ from tallyray.plans.xray_evaluation_sql import NAMES
 PREPARED = """
 WITH sides AS (
     SELECT image_id, label, pixels, list_sum(pixels)::BIGINT AS pixel_sum,
-           if(row_number() OVER (ORDER BY md5('42:' || image_id)) <= count(*) OVER () * 4 // 5, 'train', 'test') AS split
+           CASE WHEN row_number() OVER (ORDER BY md5('42:' || image_id)) <= count(*) OVER () * 4 // 5
+                THEN 'train' ELSE 'test' END AS split
     FROM xray_images
 ),
 judged AS (

@@ -5,14 +5,15 @@ import math
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import TypeVar
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tallyray-")
         atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    if active is None:
+    if active is None or urlsplit(folder).path.strip("./") not in active:
         context.setCheckpointDir(folder)
     return folder
 
@@ -61,10 +62,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores; leave larger ones alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if 2 * df.rdd.getNumPartitions() <= cores else df
+def deal(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """Share out the rows of a scan evenly, where one input row may have turned into most of them."""
+    return scan.repartition(max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()), *keys)
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a scan that has too few splits for that. A large scan is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def task_count(spark: SparkSession, rows: int, at_least: int, at_most: int) -> int:

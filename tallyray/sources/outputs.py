@@ -17,6 +17,7 @@ from tallyray.runtime import new_folder, run_together
 from tallyray.sources import storage
 
 _VERSION = re.compile(r"v(?P<number>\d{6})(?:-(?P<stamp>\w+))?")
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class OutputFolder:
@@ -50,7 +51,7 @@ class OutputFolder:
         number = int(versions[-1]["number"]) + 1 if versions else 1
         path = f"{self.path}/{name}/v{number:06d}" + (f"-{self._stamp}" if self._stamp else "")
         writer = (rows.coalesce(1) if rows.isLocal() else rows).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, partitionBy=partition_by)
+        writer.option(_MARK_SUCCESS, "true").parquet(path, partitionBy=partition_by)
         self._written[name] = path
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -99,8 +100,10 @@ class OutputFolder:
         return list(filter(None, map(_VERSION.fullmatch, storage.children(self.spark, f"{self.path}/{name}"))))
 
     def _newest_complete(self, name: str) -> re.Match | None:
-        newest_first = reversed(self._versions(name))
-        return next((v for v in newest_first if storage.exists(self.spark, f"{self.path}/{name}/{v[0]}/_SUCCESS")), None)
+        for version in reversed(self._versions(name)):
+            if storage.exists(self.spark, f"{self.path}/{name}/{version[0]}/_SUCCESS"):
+                return version
+        return None
 
 
 def _stamp(*parts: object) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyray.functions import csv_fields
 from tallyray.functions.csv_fields import DECIMAL_NUMBER, NULL_WORDS, WHOLE_NUMBER
 from tallyray.functions.numeric import is_finite
-from tallyray.runtime import broadcast_if_small, spread
+from tallyray.runtime import broadcast_if_small, deal
 from tallyray.sources.outputs import OutputFolder, scratch_table
 from tallyray.sources.tables import file_identity, has_table, read_table
 from tallyray.sources.upserts import UpsertTable
@@ -36,15 +36,15 @@ RECENCY = ("modified_at", "file_id", "line_no")
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered lines of the folder's ``post_files`` table or, without one, of its ``.csv`` files."""
     if has_table(spark, data_dir, "post_files"):
-        return split_lines(spread(read_table(spark, data_dir, "post_files"), "file_id"))
+        return split_lines(read_table(spark, data_dir, "post_files"))
     return _read_csv_folder(spark, data_dir)
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file's ``content``, numbered from 1."""
+    """One row per line of each file's ``content``, numbered from 1. A long file is parsed by many tasks."""
     lines = F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line")
     numbered = files.where(F.col("content") != "").select("file_id", "file_path", "modified_at", lines)
-    return numbered.withColumn("line_no", F.col("line_no") + 1)
+    return deal(numbered.withColumn("line_no", F.col("line_no") + 1), "file_id", F.shiftright("line_no", 8))
 
 
 def _read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +96,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def _line_pattern() -> str:
     """A line whose fields all look like numbers of their type, so one match settles the usual case."""
-    values = ("|".join([DECIMAL_NUMBER if k == "double" else WHOLE_NUMBER, *NULL_WORDS]) for k in EXPORT_FIELDS.values())
+    numbers = (DECIMAL_NUMBER if kind == "double" else WHOLE_NUMBER for kind in EXPORT_FIELDS.values())
+    values = ("|".join([number, *NULL_WORDS]) for number in numbers)
     return ",".join(f'(?:{value}|"(?:{value})")' for value in values)
 
 

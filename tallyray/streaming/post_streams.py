@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyray.domain import CODES, TARGET
 from tallyray.functions.numeric import without_nan
 from tallyray.operators.profiling import target_by_attribute
-from tallyray.runtime import local_table, spread
+from tallyray.runtime import local_table
 from tallyray.sources import post_csv
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.upserts import UpsertTable
@@ -25,7 +25,7 @@ def stream_post_upserts(
     posts, lines = post_csv.stored_posts(output), output.child("lines")
 
     def merge(files: DataFrame, batch_no: int) -> None:
-        parsed = post_csv.parse_lines(post_csv.split_lines(spread(files, "file_id")))
+        parsed = post_csv.parse_lines(post_csv.split_lines(files))
         posts.upsert(post_csv.loaded_lines(lines.step(f"batch-{batch_no:09d}", lambda: parsed, "status")))
 
     exports = stream_files(spark, data_dir, "post_files", post_csv.EXPORT_PATTERN, files_per_batch)

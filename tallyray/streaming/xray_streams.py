@@ -43,7 +43,8 @@ def stream_xray_ingest(
         F.when(labelled, F.col("reason")).alias("reason"),
         F.when(labelled, F.col("status")).otherwise("ignored").alias("status"),
     )
-    return append_once(rows, OutputFolder(spark, output_dir), "images").select("file_id", "label", "status", "pixel_sum")
+    stored = append_once(rows, OutputFolder(spark, output_dir), "images")
+    return stored.select("file_id", "label", "status", "pixel_sum")
 
 
 def stream_xray_diagnosis(

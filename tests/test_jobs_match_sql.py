@@ -68,13 +68,13 @@ def odd_tables(tmp_path_factory, data):
         broken = pick(None, [], [1.0, 2.0], *([*sound[1:], bad] for bad in (None, math.nan, math.inf, -math.inf)))
         return sound if rng.random() < 0.8 else broken
 
-    images = read_rows(data("sf0.001"), "xray_images")
+    images = [(2 * at, *image[1:]) for at, image in enumerate(read_rows(data("sf0.001"), "xray_images"))]
     images += [(2**41, None, 1, 64, 64, [255.0] * 4096), (-3, None, 2, *images[0][3:])]
     scores = [
         (image_id, run_id, epoch, pick("train", "test"), pick(0, 0, 1, 2, 3), logits(width), NOON.replace(day=pick(1, 9)))
         for run_id, width in ((1, 1), (8, 4), (99, 4))
         for epoch in (5, 10)
-        for image_id in [*range(260), *(image[0] for image in images)]
+        for image_id in [*range(-3, 260), 2**41]
     ] + [(1, 2, 5, "test", 1, [1.0], NOON), (1, 2, 10, "train", 1, None, NOON)]
 
     write_table(folder, "posts", posts)
