@@ -41,9 +41,11 @@ def exact_sum(whole_numbers: str) -> Column:
 def equal_width_bin(name: str, low: float, high: float, bins: int) -> Column:
     """The bin, from 1, of a column whose values lie between ``low`` and ``high``; the last bin is closed.
 
-    The edges are found in exact arithmetic and the column is only compared with them, so no value
-    lands next door through rounding or overflow. Pass ints for an integer column.
+    No value lands next door through rounding or overflow: where 64-bit integer division won't do, the
+    column is only compared with edges found in exact arithmetic. Pass ints for an integer column.
     """
+    if isinstance(low, int) and 0 < bins * (high - low) < 2**63:
+        return F.expr(f"int(if(`{name}` = {high}L, {bins}, (`{name}` - {low}L) * {bins} div {high - low}L + 1))")
 
     def least_value_in(bin_no: int) -> str:
         edge = Fraction(low) + (Fraction(high) - Fraction(low)) * (bin_no - 1) / bins

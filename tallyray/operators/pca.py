@@ -18,7 +18,7 @@ from tallyray.kernels.arrays import in_batches_of, to_bytes, to_lists, to_matrix
 from tallyray.operators.images import PixelScaling
 from tallyray.operators.preparation import PreparedImages
 from tallyray.operators.splitting import TRAIN
-from tallyray.operators.tasks import map_columns, sum_over_tasks
+from tallyray.operators.tasks import BATCH_ROWS, map_columns, sum_over_tasks
 from tallyray.runtime import task_count
 
 # Pixels less mid-gray are at most 2**7, so the products of 2**10 images add up exactly in single precision.
@@ -30,7 +30,7 @@ _STRIP = 512
 # The leading eigenpairs are first sought by iterating on a block of this width for this many steps.
 _BLOCK, _BLOCK_STEPS, _RESIDUAL = 128, 30, 1e-10
 
-# The estimate follows this many extra directions, and stops once a pass adds less than this share of variance.
+# The estimate follows this many extra directions, and stops once a pass would add less than this share of variance.
 _OVERSAMPLING, _SETTLED = 38, 1e-3
 
 
@@ -135,7 +135,7 @@ def estimate_components(prepared: PreparedImages, count: int, seed: int = 0) ->
 
         def partial(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             total = np.zeros((width, shared.value.shape[1] + 1))
-            for batch in in_batches_of(batches, _EXACT_ROWS):
+            for batch in in_batches_of(batches, BATCH_ROWS):
                 pixels = to_matrix(batch["pixels"]) - shift
                 total += pixels.T @ np.pad(pixels @ shared.value, ((0, 0), (0, 1)), constant_values=1)
             return total
@@ -145,11 +145,12 @@ def estimate_components(prepared: PreparedImages, count: int, seed: int = 0) ->
         centre[:] = shift + total[:, -1] / n
         return total[:, :-1] - np.outer(total[:, -1], total[:, -1] @ block / n)
 
-    explained = np.full(count, -np.inf)
-    for values, vectors, _ in _subspace_iteration(multiply, width, count + _OVERSAMPLING, seed):
-        variances = np.maximum(values[:count], 0)
-        before, explained = explained, np.cumsum(variances)
-        if np.all(explained - before <= _SETTLED * explained):
+    rounding = 1e-14 * n * width * scaling.sd**2
+    for values, vectors, residuals in _subspace_iteration(multiply, width, count + _OVERSAMPLING, seed):
+        variances = np.where(values > rounding, values, 0)[:count]
+        # To first order, another pass would add twice a direction's squared residual over its variance.
+        gains = 2 * residuals[:count] ** 2 / np.where(variances > 0, variances, np.inf)
+        if np.all(np.cumsum(gains) <= _SETTLED * np.cumsum(variances)):
             break
     unit = max(n - 1, 1) * scaling.sd**2
     total = prepared.splits[TRAIN].pixels.squares - n * centre @ centre

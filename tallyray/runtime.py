@@ -28,6 +28,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state grows with the keys seen, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
@@ -73,9 +77,9 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def task_count(spark: SparkSession, rows: int, at_least: int, at_most: int) -> int:
-    """One task per core, as far as that leaves each between ``at_least`` and ``at_most`` rows."""
-    return max(1, min(spark.sparkContext.defaultParallelism, rows // at_least), math.ceil(rows / at_most))
+def task_count(spark: SparkSession, rows: int, at_least: int, at_most: int, per_core: int = 1) -> int:
+    """``per_core`` tasks for each core, as far as that leaves each between ``at_least`` and ``at_most`` rows."""
+    return max(1, min(per_core * spark.sparkContext.defaultParallelism, rows // at_least), math.ceil(rows / at_most))
 
 
 def collect_small(df: DataFrame, what: str, limit: int = SMALL_TABLE_ROWS) -> list[Row]:

@@ -62,9 +62,9 @@ def _read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     splits = lines.groupBy("file_id", "split_start").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     lines_so_far = F.sum("n").over(Window.partitionBy("file_id").orderBy("split_start"))
     offsets = splits.select("file_id", "split_start", (lines_so_far - F.col("last")).alias("offset"))
-    return lines.join(broadcast_if_small(offsets), ["file_id", "split_start"]).select(
-        "file_id", "file_path", "modified_at", (F.col("serial") + F.col("offset")).alias("line_no"), "line"
-    )
+    line_no = (F.col("serial") + F.col("offset")).cast("int").alias("line_no")
+    located = lines.join(broadcast_if_small(offsets), ["file_id", "split_start"])
+    return located.select("file_id", "file_path", "modified_at", line_no, "line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -119,7 +119,9 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def stored_posts(output: OutputFolder) -> UpsertTable:
     """The table of current posts in an output folder. It outlives any single batch of exports."""
-    return UpsertTable(OutputFolder(output.spark, f"{output.path}/posts"), ["row_id"], RECENCY)
+    fields = ", ".join(f"{name} {kind}" for name, kind in EXPORT_FIELDS.items())
+    schema = f"{fields}, modified_at timestamp_ntz, file_id bigint, line_no int"
+    return UpsertTable(OutputFolder(output.spark, f"{output.path}/posts"), schema, ["row_id"], RECENCY)
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyray.runtime import union_all
 from tallyray.sources.outputs import OutputFolder
@@ -27,28 +28,34 @@ class UpsertTable:
     """
 
     folder: OutputFolder
+    schema: StructType | str
     keys: Sequence[str]
     order: Sequence[str]
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Merge one batch. It becomes visible all at once, or not at all."""
+    def upsert(self, rows: DataFrame, distinct_keys: bool = False) -> DataFrame:
+        """Merge one batch, all at once or not at all, and return the stored part that now holds it.
+
+        Promising ``distinct_keys`` within the batch can save a shuffle.
+        """
         batches = self._batches()
         kept = _parts(batches + 1)
         absorbed = [part for part in _parts(batches) if part not in kept]
-        merged = union_all([rows, *map(self.folder.read, absorbed)])
-        self.folder.write(kept[0], newest_per_key(merged, self.keys, self.order))
+        if absorbed or not distinct_keys:
+            rows = newest_per_key(union_all([rows, *map(self._read_part, absorbed)]), self.keys, self.order)
+        stored = self.folder.write(kept[0], rows)
         for part in absorbed:
             self.folder.discard(part)
-
-    def is_empty(self) -> bool:
-        """Whether no batch has been merged yet."""
-        return self._batches() == 0
+        return stored
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        parts = _parts(self._batches())
-        rows = self.folder.read(*parts)
-        return rows if len(parts) == 1 else newest_per_key(rows, self.keys, self.order)
+        parts = [self._read_part(part) for part in _parts(self._batches())]
+        if len(parts) > 1:
+            return newest_per_key(union_all(parts), self.keys, self.order).select(*parts[0].columns)
+        return parts[0] if parts else self.folder.spark.createDataFrame([], self.schema)
+
+    def _read_part(self, part: str) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.location(part))
 
     def _batches(self) -> int:
         finished = (name for name in reversed(self.folder.names()) if self.folder.is_finished(name))

@@ -5,15 +5,13 @@ schedule, and it takes only what has arrived since, also after a stop in the mid
 """
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.tables import SCHEMAS, as_file_rows, has_table, table_path
-from tallyray.sources.upserts import UpsertTable
 
 # A backlog is worked off in batches of at most this many input files.
 FILES_PER_BATCH = 10_000
@@ -21,7 +19,6 @@ FILES_PER_BATCH = 10_000
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _FOREVER = "36500d"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -60,21 +57,6 @@ def append_once(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     return output.spark.read.schema(rows.schema).parquet(path)
 
 
-def keep_current(changes: DataFrame, table: UpsertTable, output: OutputFolder) -> DataFrame:
-    """Merge the changed rows of a streaming aggregation into a stored table, and return the whole table."""
-    with _state_on_disk(output.spark):
-        catch_up(changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.upsert(batch)), output)
-    return output.spark.createDataFrame([], changes.schema) if table.is_empty() else table.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the keys seen, so it is kept off the heap unless the session has chosen a store itself."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def follow_changes(aggregation: DataFrame, store: Callable[[DataFrame], object], output: OutputFolder) -> None:
+    """Hand ``store`` the rows of a streaming aggregation that each batch changes. A batch may come twice."""
+    catch_up(aggregation.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed)), output)

@@ -1,16 +1,17 @@
 """Post tables that stay current as exports and posts arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyray.domain import CODES, TARGET
 from tallyray.functions.numeric import without_nan
 from tallyray.operators.profiling import target_by_attribute
-from tallyray.runtime import local_table
 from tallyray.sources import post_csv
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.upserts import UpsertTable
-from tallyray.streaming.arrivals import FILES_PER_BATCH, catch_up, keep_current, stream_files, stream_table
+from tallyray.streaming.arrivals import FILES_PER_BATCH, catch_up, follow_changes, stream_files, stream_table
 
 
 def stream_post_upserts(
@@ -30,10 +31,7 @@ def stream_post_upserts(
 
     exports = stream_files(spark, data_dir, "post_files", post_csv.EXPORT_PATTERN, files_per_batch)
     catch_up(exports.withColumn("content", F.col("content").cast("string")).writeStream.foreachBatch(merge), output)
-    columns = {**post_csv.EXPORT_FIELDS, "file_id": "bigint"}
-    if posts.is_empty():
-        return local_table(spark, [], ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    return posts.read().select(*columns)
+    return posts.read().select(*post_csv.EXPORT_FIELDS, "file_id")
 
 
 def stream_engagement_profile(
@@ -47,4 +45,6 @@ def stream_engagement_profile(
     output = OutputFolder(spark, output_dir)
     posts = stream_table(spark, data_dir, "posts", files_per_batch).withColumn("paid", without_nan("paid"))
     profile = target_by_attribute(posts.where(F.col(TARGET).isNotNull()), CODES, TARGET, ["page_id"]).drop("n_rows")
-    return keep_current(profile, UpsertTable(output.child("profile"), ["page_id", "attribute", "value"], ["n"]), output)
+    stored = UpsertTable(output.child("profile"), profile.schema, ["page_id", "attribute", "value"], order=["n"])
+    follow_changes(profile, partial(stored.upsert, distinct_keys=True), output)
+    return stored.read()

@@ -7,12 +7,12 @@ from tallyray.domain import IMAGE_SIDE
 from tallyray.functions import logits
 from tallyray.functions.labels import folder_label, label_name
 from tallyray.operators import classification_metrics as metrics
-from tallyray.plans.xray_evaluation import once
 from tallyray.plans.xray_scoring import read_network
+from tallyray.runtime import broadcast_if_small
 from tallyray.sources.image_files import decode_images, is_loaded
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.upserts import UpsertTable
-from tallyray.streaming.arrivals import FILES_PER_BATCH, append_once, keep_current, stream_files, stream_table
+from tallyray.streaming.arrivals import FILES_PER_BATCH, append_once, follow_changes, stream_files, stream_table
 
 
 def _arriving_files(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
@@ -80,10 +80,36 @@ def stream_training_monitor(
     """Keep every run's accuracy per epoch and split in the stored ``accuracy`` table while its scores arrive.
 
     There is no watermark: a retried row is recognized however late it comes, and a late row still counts.
-    The price is one state key per distinct score, so give each training campaign its own output folder.
+    To afford that, the state holds a bit per image instead of a key. Setting a bit twice changes nothing, and
+    unlike ``dropDuplicates`` it collapses a flood of retries before the shuffle.
     """
     output, keys = OutputFolder(spark, output_dir), ["run_id", "epoch", "split"]
     scores = stream_table(spark, data_dir, "xray_scores", files_per_batch).where(logits.is_usable(F.col("logits")))
-    distinct = once(metrics.with_predictions(scores).select(*keys, "image_id", "actual", "predicted", "scored_at"))
-    accuracy = metrics.accuracy(distinct, keys, F.max("scored_at").alias("last_scored_at"))
-    return keep_current(accuracy, UpsertTable(output.child("accuracy"), keys, ["n"]), output)
+    block, bit = F.shiftright("image_id", 6).alias("block"), F.expr("shiftleft(1L, int(image_id & 63))")
+    bitmaps = (
+        metrics.with_predictions(scores)
+        .groupBy(*keys, block)
+        .agg(
+            F.bit_count(F.bit_or(bit)).alias("n"),
+            F.bit_count(F.bit_or(F.when(F.col("correct"), bit).otherwise(0))).alias("n_correct"),
+            F.max("scored_at").alias("last_scored_at"),
+        )
+    )
+
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*keys).agg(
+            F.sum("n").alias("n"),
+            F.sum("n_correct").alias("n_correct"),
+            (F.sum("n_correct") / F.sum("n")).alias("accuracy"),
+            F.max("last_scored_at").alias("last_scored_at"),
+        )
+
+    blocks = UpsertTable(output.child("blocks"), bitmaps.schema, [*keys, "block"], order=["n"])
+    accuracy = UpsertTable(output.child("accuracy"), add_up(bitmaps).schema, keys, order=["n"])
+
+    def store(changed: DataFrame) -> None:
+        touched = broadcast_if_small(blocks.upsert(changed, distinct_keys=True).select(*keys).distinct())
+        accuracy.upsert(add_up(blocks.read().join(touched, keys, "left_semi")), distinct_keys=True)
+
+    follow_changes(bitmaps, store, output)
+    return accuracy.read()

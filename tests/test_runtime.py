@@ -44,7 +44,8 @@ def test_only_a_runs_own_tables_are_discarded(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_in_few_parts(spark, tmp_path):
-    table, expected = UpsertTable(OutputFolder(spark, str(tmp_path)), ["key"], ["version"]), {}
+    table, expected = UpsertTable(OutputFolder(spark, str(tmp_path)), "key int, version int", ["key"], ["version"]), {}
+    assert table.read().isEmpty()
     for version in (5, 2, 9, 1, 7, 8, 3):
         rows = [(key, version) for key in (None, version, version % 3)]
         table.upsert(local_table(spark, rows, "key int, version int"))
