@@ -11,8 +11,8 @@ from tallyray.operators.categories import holds_none_of, without_rare_values
 from tallyray.operators.clipping import clip_per_group, fit_clipping
 from tallyray.operators.splitting import with_repeated_splits
 from tallyray.runtime import local_table
+from tallyray.sources.datasets import read_posts
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import read_posts
 
 STAGES = ("raw", "clipped", "cleaned")
 

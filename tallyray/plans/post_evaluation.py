@@ -15,7 +15,8 @@ from tallyray.operators import profiling
 from tallyray.operators.ranking import QUARTILES, box_stats, fit_quantile_buckets, sketched_quantiles
 from tallyray.operators.regression_metrics import TOLERANCES, actual_and_predicted, count_within, mean_squared_error
 from tallyray.runtime import collect_small, local_table, materialize
-from tallyray.sources.tables import read_posts, read_table
+from tallyray.sources.datasets import read_posts
+from tallyray.sources.tables import read_table
 
 BOX_KEYS = ("model", "quintile", "variable")
 MAX_MODELS = 10_000

@@ -11,8 +11,9 @@ from tallyray.operators import profiling
 from tallyray.operators.moments import MomentsWithGaps
 from tallyray.operators.ranking import fit_quantile_buckets, sketched_quantiles
 from tallyray.runtime import run_together
+from tallyray.sources.datasets import read_posts
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import read_posts, require_numeric, table_path
+from tallyray.sources.tables import has_table, require_numeric, table_path
 
 MEASURES = (*FEATURES, *OUTCOMES)
 TIME_CODES = ("post_month", "post_weekday", "post_hour")
@@ -24,7 +25,8 @@ def post_exploration_report(spark: SparkSession, data_dir: str, output_dir: str
     The table is taken with the types it has, and refused if a column is absent or isn't numeric. Writes
     ``profile``, ``time_counts``, ``histograms``, ``densities`` and ``correlations``; a rerun supersedes them.
     """
-    posts = spark.read.parquet(table_path(data_dir, "posts"))
+    stored = has_table(spark, data_dir, "posts")
+    posts = spark.read.parquet(table_path(data_dir, "posts")) if stored else read_posts(spark, data_dir)
     require_numeric(posts, MEASURES)
     posts = posts.withColumns({name: without_nan(name) for name, kind in posts.dtypes if kind in ("float", "double")})
     report = OutputFolder(spark, output_dir)

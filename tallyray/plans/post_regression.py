@@ -20,8 +20,8 @@ from tallyray.operators.regression import (
 from tallyray.operators.splitting import TEST, TRAIN, fit_split, with_repeated_splits
 from tallyray.plans.post_cleaning import fit_cleaning
 from tallyray.runtime import local_table
+from tallyray.sources.datasets import read_posts
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import read_posts
 
 # The two features of the product model, and the learning rates that the sweep compares.
 BILINEAR_FEATURES = ("category", "paid")

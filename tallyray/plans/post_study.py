@@ -18,7 +18,6 @@ from tallyray.plans.post_ingest import store_parsed_lines
 from tallyray.sources import post_csv
 from tallyray.sources.outputs import OutputFolder, scratch_table
 from tallyray.sources.tables import input_path
-from tallyray.sources.upserts import newest_per_key
 
 
 def post_regression_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,8 +46,7 @@ def post_regression_study(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _modelling_posts(lines: DataFrame) -> DataFrame:
-    current = newest_per_key(post_csv.loaded_lines(lines), ["row_id"], post_csv.RECENCY)
-    posts = scratch_table(current.select(*post_csv.EXPORT_FIELDS))
+    posts = scratch_table(post_csv.current_posts(lines))
     used = posts.where(post_regression.fit_modelling_filter(posts))
     return used.withColumn("split", fit_split(used, ["row_id"]))
 

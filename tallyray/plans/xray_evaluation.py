@@ -16,6 +16,7 @@ from tallyray.operators.images import pixel_rows, resize_images
 from tallyray.operators.networks import parameter_counts
 from tallyray.operators.splitting import is_test, is_train
 from tallyray.runtime import broadcast_if_small
+from tallyray.sources.datasets import read_images
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.tables import read_table
 
@@ -54,7 +55,7 @@ def _final_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_images(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    images = read_table(spark, data_dir, "xray_images").select("image_id", "height", "width", "pixels")
+    images = read_images(spark, data_dir).select("image_id", "height", "width", "pixels")
     return images.join(broadcast_if_small(rows), "image_id")
 
 

@@ -17,8 +17,8 @@ from tallyray.operators.preparation import PreparedImages, Spread, prepare_image
 from tallyray.operators.resampling import assign_batches, class_sizes, rebalance
 from tallyray.operators.splitting import TRAIN, fit_split, is_train
 from tallyray.runtime import broadcast_if_small, local_table, materialize
+from tallyray.sources.datasets import read_images
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +32,13 @@ NEGLIGIBLE_SCALED_MEAN = 1e-6
 
 def read_prepared(spark: SparkSession, data_dir: str, keep_pixels: bool = True) -> PreparedImages:
     """The folder's ``xray_images`` under the main split, with the statistics that every image job shares."""
-    images = read_table(spark, data_dir, "xray_images").select("image_id", "label", "pixels")
+    images = read_images(spark, data_dir).select("image_id", "label", "pixels")
     return prepare_images(images, keep_pixels=keep_pixels)
 
 
 def xray_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each contributing site's class balance, and the pooled brightness of its images per class."""
-    images = measure(read_table(spark, data_dir, "xray_images").select("site_id", "label", "pixels"), keep_pixels=False)
+    images = measure(read_images(spark, data_dir).select("site_id", "label", "pixels"), keep_pixels=False)
     sums = (exact_sum(name).alias(name) for name in ("pixel_count", "pixel_sum", "pixel_squares"))
     classes = images.groupBy("site_id", "label").agg(F.count("*").alias("n"), *sums)
     pixels, total, squares = (F.col(name) for name in ("pixel_count", "pixel_sum", "pixel_squares"))
@@ -177,6 +177,6 @@ def augment_with_warps(spark: SparkSession, data_dir: str, seed: int = MAIN_SEED
 
 
 def _augmented(spark: SparkSession, data_dir: str, augmentation: str, seed: int, epoch: int) -> DataFrame:
-    images = read_table(spark, data_dir, "xray_images")
+    images = read_images(spark, data_dir)
     split = images.select("image_id", fit_split(images, ["image_id"]).alias("split"), "label", "pixels")
     return augment(split, augmentation, ["image_id"], seed, epoch, where=is_train())

@@ -1,4 +1,8 @@
-"""Scoring X-rays with the saved networks of the ``net_weights`` table. No image affects another's result."""
+"""Scoring X-rays with saved networks. No image affects another's result.
+
+The networks come from ``weights_dir``, which defaults to ``data_dir``. It holds a ``net_weights`` table,
+or is the output folder of a training run.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,56 +15,63 @@ from tallyray.operators.pca import fit_components
 from tallyray.plans.xray_components import KEPT_VARIANCE
 from tallyray.plans.xray_preparation import read_prepared
 from tallyray.runtime import spread, union_all
+from tallyray.sources.datasets import read_images
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import read_table
+from tallyray.sources.tables import has_table, read_table
 
 
-def read_network(spark: SparkSession, data_dir: str, name: str) -> Network:
-    """One of the folder's saved networks."""
-    return Network.from_table(read_table(spark, data_dir, "net_weights"), name)
+def read_network(spark: SparkSession, folder: str, name: str) -> Network:
+    """A network from a folder's ``net_weights`` table, or the one that a training run left there."""
+    if has_table(spark, folder, "net_weights"):
+        return Network.from_table(read_table(spark, folder, "net_weights"), name)
+    return Network.from_table(OutputFolder(spark, folder).read("weights"), name)
 
 
-def _scored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    images = read_table(spark, data_dir, "xray_images").select("image_id", "label", "pixels")
+def _scored(spark: SparkSession, data_dir: str, weights_dir: str | None, name: str) -> DataFrame:
+    images = read_images(spark, data_dir).select("image_id", "label", "pixels")
     images = spread(images, "image_id") if LAYOUTS[name].channels else images
-    return with_probabilities(with_predictions(read_network(spark, data_dir, name).score(images)))
+    return with_probabilities(with_predictions(read_network(spark, weights_dir or data_dir, name).score(images)))
 
 
-def _screened(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _screened(spark: SparkSession, data_dir: str, weights_dir: str | None, name: str) -> DataFrame:
     logit, probability = F.get("logits", 0).alias("logit"), F.get("probabilities", 1).alias("probability")
-    return _scored(spark, data_dir, name).select("image_id", "label", logit, probability, "predicted")
+    return _scored(spark, data_dir, weights_dir, name).select("image_id", "label", logit, probability, "predicted")
 
 
-def score_linear_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_linear_network(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Screen every X-ray for disease with the saved linear network."""
-    return _screened(spark, data_dir, "linear")
+    return _screened(spark, data_dir, weights_dir, "linear")
 
 
-def score_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_cnn(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Screen every X-ray for disease with the saved two-block convolutional network."""
-    return _screened(spark, data_dir, "cnn").drop("logit")
+    return _screened(spark, data_dir, weights_dir, "cnn").drop("logit")
 
 
-def score_deep_cnn(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_deep_cnn(spark: SparkSession, data_dir: str, weights_dir: str | None = None) -> DataFrame:
     """Screen every X-ray for disease with the saved three-block network, using its stored norm statistics."""
-    return _screened(spark, data_dir, "deep_cnn").drop("logit")
+    return _screened(spark, data_dir, weights_dir, "deep_cnn").drop("logit")
 
 
-def score_multiclass_cnn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_multiclass_cnn(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weights_dir: str | None = None
+) -> DataFrame:
     """Diagnose every X-ray with the saved four-class network, with each class's probability. Writes ``predictions``."""
     shares = (F.get("probabilities", label).alias(f"p_{name.lower()}") for label, name in enumerate(CLASS_NAMES))
-    predictions = _scored(spark, data_dir, "multiclass_cnn").select(
+    predictions = _scored(spark, data_dir, weights_dir, "multiclass_cnn").select(
         "image_id", "label", *shares, "predicted", label_name("predicted").alias("predicted_name")
     )
     return OutputFolder(spark, output_dir).write("predictions", predictions)
 
 
-def cnn_on_reconstructions(spark: SparkSession, data_dir: str, share: float = KEPT_VARIANCE) -> DataFrame:
+def cnn_on_reconstructions(
+    spark: SparkSession, data_dir: str, weights_dir: str | None = None, share: float = KEPT_VARIANCE
+) -> DataFrame:
     """Compare the saved screening network's metrics on the prepared X-rays and on their 8-bit reconstructions."""
     prepared = read_prepared(spark, data_dir)
     originals = prepared.kept().select("split", "label", "pixels")
     rebuilt = fit_components(prepared, share).reconstruct(originals, quantized=True).select(*originals.columns)
     variants = {"original": originals, "reconstructed": rebuilt.where(F.col("pixels").isNotNull())}
     images = union_all(rows.withColumn("variant", F.lit(variant)) for variant, rows in variants.items())
-    scored = read_network(spark, data_dir, "cnn").score(images, for_decisions=True)
+    scored = read_network(spark, weights_dir or data_dir, "cnn").score(images, for_decisions=True)
     return screening_report(with_predictions(scored), ["variant", "split"])

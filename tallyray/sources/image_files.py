@@ -1,12 +1,14 @@
 """Image files as rows of gray pixels, or with the reason why they have none."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyray.domain import CLASS_FOLDERS
+from tallyray.functions.labels import folder_label
 from tallyray.kernels import imaging, png
 from tallyray.kernels.arrays import to_lists
 from tallyray.operators.tasks import map_columns
@@ -17,12 +19,19 @@ _UNREADABLE = np.empty(0, np.uint8)
 
 
 def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``xray_files`` table or, without one, the files of its class folders."""
+    """The folder's ``xray_files`` table or, without one, all of its files."""
     if has_table(spark, data_dir, "xray_files"):
         return spread(read_table(spark, data_dir, "xray_files"), "file_id")
     return read_file_tree(spark, data_dir)
 
 
+def read_class_files(spark: SparkSession, data_dir: str, folders: Mapping[str, int] = CLASS_FOLDERS) -> DataFrame:
+    """The files at any depth of the given class folders, with their ``label``."""
+    files = read_image_files(spark, data_dir)
+    labelled = files.select("file_id", "file_path", folder_label("file_path", folders).alias("label"), "content")
+    return labelled.where(F.col("label").isNotNull())
+
+
 def decode_images(files: DataFrame, size: tuple[int, int] | None = None, packed: bool = False) -> DataFrame:
     """Replace each file's ``content`` by gray ``pixels`` of its own ``height`` and ``width``, or of the given size.
 

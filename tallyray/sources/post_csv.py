@@ -12,7 +12,7 @@ from tallyray.functions.numeric import is_finite
 from tallyray.runtime import broadcast_if_small, deal
 from tallyray.sources.outputs import OutputFolder, scratch_table
 from tallyray.sources.tables import file_identity, has_table, read_table
-from tallyray.sources.upserts import UpsertTable
+from tallyray.sources.upserts import UpsertTable, newest_per_key
 
 # The declared schema of an export: its fields in file order, with their types.
 EXPORT_FIELDS = {
@@ -112,6 +112,11 @@ def loaded_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "loaded").select(*RECENCY, *EXPORT_FIELDS)
 
 
+def current_posts(parsed: DataFrame) -> DataFrame:
+    """One row per post among parsed lines, from its most recent one."""
+    return newest_per_key(loaded_lines(parsed), ["row_id"], RECENCY).select(*EXPORT_FIELDS)
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The quarantined lines among parsed lines."""
     return parsed.where(F.col("status") == "rejected").select("file_id", "line_no", "file_path", "reason", "raw_line")

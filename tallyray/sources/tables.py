@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tallyray.functions.numeric import without_nan
 from tallyray.sources import storage
 
 SCHEMAS = {
@@ -54,11 +53,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The post table, with NaN read as null."""
-    return read_table(spark, data_dir, "posts").withColumn("paid", without_nan("paid"))
-
-
 def require_numeric(df: DataFrame, columns: Sequence[str]) -> None:
     """Fail with every offending name if one of ``columns`` is absent or isn't a number."""
     types = {field.name: field.dataType for field in df.schema}

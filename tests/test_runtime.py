@@ -8,8 +8,8 @@ import pytest
 from tallyray.operators.tasks import sum_over_tasks
 from tallyray.plans.post_profile import post_exploration_report
 from tallyray.runtime import broadcast_if_small, collect_small, local_table, shared_folder
+from tallyray.sources.datasets import read_posts
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import read_posts
 from tallyray.sources.upserts import UpsertTable
 from tests.support import rows_of
 
