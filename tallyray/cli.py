@@ -75,4 +75,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = job(spark, options.input, **settings)
         if options.output:
             result = OutputFolder(spark, options.output).write(options.job, result)
-    result.show(options.rows)
+    result.show(options.rows, truncate=60)

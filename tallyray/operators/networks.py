@@ -102,7 +102,8 @@ class Network:
         expected = sum(layer.units for layer in layers)
         table = units.where(F.col("network") == name).limit(expected + 1).toArrow().sort_by("unit_no")
         if len(table) != expected:
-            raise ValueError(f"network {name!r} must have exactly {expected} units")
+            found = "more" if len(table) > expected else len(table)
+            raise ValueError(f"network {name!r} has {expected} units, but the weight table holds {found} for it")
         weights = {}
         for layer_no, layer in enumerate(layers, start=1):
             rows = table.filter(pc.field("layer_no") == layer_no)

@@ -19,6 +19,7 @@ from tallyray.operators.splitting import TRAIN, fit_split, is_train
 from tallyray.runtime import broadcast_if_small, local_table, materialize
 from tallyray.sources.datasets import read_images
 from tallyray.sources.outputs import OutputFolder
+from tallyray.sources.tables import input_path
 
 log = logging.getLogger(__name__)
 
@@ -123,7 +124,8 @@ def rebalance_and_refilter(
     Copies shift the mean and spread of the pixel sums, so some rows are no longer ``kept``. Writes
     ``class_sizes``, and the kept rows with their scaled pixels as ``training_images``.
     """
-    prepared, output = read_prepared(spark, data_dir), OutputFolder(spark, output_dir)
+    prepared = read_prepared(spark, data_dir)
+    output = OutputFolder.resumable(spark, output_dir, [input_path(spark, data_dir, "xray_images")], seed)
     slots, brightness = balanced_slots(prepared, output, seed)
     stored = output.write("training_images", scale_pixels(kept_slot_images(prepared, slots), prepared.scaling))
     if not stored.where(~brightness.admits("pixel_sum")).select("image_id").isEmpty():
@@ -136,7 +138,7 @@ def balanced_slots(prepared: PreparedImages, output: OutputFolder, seed: int = M
     train = prepared.kept(TRAIN)
     sizes = class_sizes(train)
     targets = dict.fromkeys(CLASS_TARGETS, math.ceil(TARGET_PER_NORMAL * sizes.get(0, 0)))
-    output.write("class_sizes", _class_size_report(output.spark, sizes, targets))
+    output.step("class_sizes", lambda: _class_size_report(output.spark, sizes, targets))
     slots = materialize(rebalance(train, "image_id", targets, sizes, seed, carry=["pixel_sum"]))
     brightness = Spread.of(slots, "pixel_sum")
     return slots.withColumn("kept", brightness.admits("pixel_sum")), brightness

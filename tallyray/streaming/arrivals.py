@@ -1,7 +1,8 @@
-"""Reading input as it arrives, and running a stream until it has caught up.
+"""Reading input as it arrives, and running a stream.
 
-A job keeps its stream's checkpoint in its output folder. Run it again with the same folders, on any
-schedule, and it takes only what has arrived since, also after a stop in the middle of a batch.
+A job keeps its stream's checkpoint in its output folder. Run it again with the same folders and it takes
+only what has arrived since, also after a stop in the middle of a batch. By default it ends once it has
+caught up, which suits a scheduler. Given an interval such as ``every="30 seconds"``, it keeps watching.
 """
 
 import re
@@ -41,22 +42,26 @@ def stream_files(
     return as_file_rows(reader.options(recursiveFileLookup=True, **options).load(data_dir), data_dir)
 
 
-def catch_up(writer: DataStreamWriter, output: OutputFolder) -> None:
-    """Process everything that has arrived, then stop."""
-    query = writer.option("checkpointLocation", f"{output.path}/_checkpoint").trigger(availableNow=True).start()
+def run_stream(writer: DataStreamWriter, output: OutputFolder, every: str | None) -> None:
+    """Process everything that has arrived and then end or, with an interval, go on until the query is stopped."""
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = triggered.option("checkpointLocation", f"{output.path}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_once(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
+def append_once(rows: DataFrame, output: OutputFolder, name: str, every: str | None) -> DataFrame:
     """Append a stream exactly once to a Parquet table partitioned by ``status``, and return the whole table."""
     path = f"{output.path}/{name}"
-    catch_up(rows.writeStream.format("parquet").partitionBy("status").option("path", path), output)
+    run_stream(rows.writeStream.format("parquet").partitionBy("status").option("path", path), output, every)
     return output.spark.read.schema(rows.schema).parquet(path)
 
 
-def follow_changes(aggregation: DataFrame, store: Callable[[DataFrame], object], output: OutputFolder) -> None:
+def follow_changes(
+    aggregation: DataFrame, store: Callable[[DataFrame], object], output: OutputFolder, every: str | None
+) -> None:
     """Hand ``store`` the rows of a streaming aggregation that each batch changes. A batch may come twice."""
-    catch_up(aggregation.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed)), output)
+    writer = aggregation.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
+    run_stream(writer, output, every)

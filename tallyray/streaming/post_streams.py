@@ -11,11 +11,15 @@ from tallyray.operators.profiling import target_by_attribute
 from tallyray.sources import post_csv
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.upserts import UpsertTable
-from tallyray.streaming.arrivals import FILES_PER_BATCH, catch_up, follow_changes, stream_files, stream_table
+from tallyray.streaming.arrivals import FILES_PER_BATCH, follow_changes, run_stream, stream_files, stream_table
 
 
 def stream_post_upserts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Upsert arriving CSV exports into the stored ``posts`` table and return one current row per post.
 
@@ -30,12 +34,17 @@ def stream_post_upserts(
         posts.upsert(post_csv.loaded_lines(lines.step(f"batch-{batch_no:09d}", lambda: parsed, "status")))
 
     exports = stream_files(spark, data_dir, "post_files", post_csv.EXPORT_PATTERN, files_per_batch)
-    catch_up(exports.withColumn("content", F.col("content").cast("string")).writeStream.foreachBatch(merge), output)
+    texts = exports.withColumn("content", F.col("content").cast("string"))
+    run_stream(texts.writeStream.foreachBatch(merge), output, every)
     return posts.read().select(*post_csv.EXPORT_FIELDS, "file_id")
 
 
 def stream_engagement_profile(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each page's count, mean and deviation of interactions per attribute value in the stored ``profile``.
 
@@ -46,5 +55,5 @@ def stream_engagement_profile(
     posts = stream_table(spark, data_dir, "posts", files_per_batch).withColumn("paid", without_nan("paid"))
     profile = target_by_attribute(posts.where(F.col(TARGET).isNotNull()), CODES, TARGET, ["page_id"]).drop("n_rows")
     stored = UpsertTable(output.child("profile"), profile.schema, ["page_id", "attribute", "value"], order=["n"])
-    follow_changes(profile, partial(stored.upsert, distinct_keys=True), output)
+    follow_changes(profile, partial(stored.upsert, distinct_keys=True), output, every)
     return stored.read()

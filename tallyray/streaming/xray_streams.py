@@ -22,7 +22,11 @@ def _arriving_files(spark: SparkSession, data_dir: str, files_per_batch: int) ->
 
 
 def stream_xray_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Decode files as they land in the class folders, and return what has become of every file so far.
 
@@ -43,7 +47,7 @@ def stream_xray_ingest(
         F.when(labelled, F.col("reason")).alias("reason"),
         F.when(labelled, F.col("status")).otherwise("ignored").alias("status"),
     )
-    stored = append_once(rows, OutputFolder(spark, output_dir), "images")
+    stored = append_once(rows, OutputFolder(spark, output_dir), "images", every)
     return stored.select("file_id", "label", "status", "pixel_sum")
 
 
@@ -53,11 +57,12 @@ def stream_xray_diagnosis(
     output_dir: str | None = None,
     weights_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Diagnose each arriving image file, in any folder, with the saved four-class network.
 
     Each file is appended exactly once to ``diagnoses``; unreadable ones go to ``status=rejected`` with a
-    reason. The ``net_weights`` table is read from ``weights_dir``, which defaults to ``data_dir``.
+    reason. The network is read from ``weights_dir``, which defaults to ``data_dir``.
     """
     network = read_network(spark, weights_dir or data_dir, "multiclass_cnn")
     images = decode_images(_arriving_files(spark, data_dir, files_per_batch), (network.side, network.side), packed=True)
@@ -71,11 +76,16 @@ def stream_xray_diagnosis(
         "reason",
         "status",
     )
-    return append_once(rows, OutputFolder(spark, output_dir), "diagnoses").where(is_loaded()).drop("reason", "status")
+    stored = append_once(rows, OutputFolder(spark, output_dir), "diagnoses", every)
+    return stored.where(is_loaded()).drop("reason", "status")
 
 
 def stream_training_monitor(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep every run's accuracy per epoch and split in the stored ``accuracy`` table while its scores arrive.
 
@@ -111,5 +121,5 @@ def stream_training_monitor(
         touched = broadcast_if_small(blocks.upsert(changed, distinct_keys=True).select(*keys).distinct())
         accuracy.upsert(add_up(blocks.read().join(touched, keys, "left_semi")), distinct_keys=True)
 
-    follow_changes(bitmaps, store, output)
+    follow_changes(bitmaps, store, output, every)
     return accuracy.read()

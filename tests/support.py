@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tallyray.runtime import local_table
 from tallyray.sources.tables import SCHEMAS
 
 NOON = datetime(2024, 1, 1, 12)
@@ -35,7 +36,9 @@ _ARROW_TYPES = {
 def write_table(folder, name, rows, part="part-0") -> str:
     """Add a file of rows (tuples in column order) to an input table, and return the data folder."""
     fields = [field.split() for field in SCHEMAS[name].split(", ")]
-    columns = {column: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (column, kind) in enumerate(fields)}
+    columns = {
+        column: pa.array([row[at] for row in rows], _ARROW_TYPES[kind]) for at, (column, kind) in enumerate(fields)
+    }
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns), table / f"{part}.parquet")
@@ -131,5 +134,13 @@ def marked_images(count, side=16, seed=0) -> list[tuple]:
     for image_id, label in enumerate(rng.choice(4, count, p=[0.5, 0.2, 0.1, 0.2]).tolist()):
         image = rng.integers(40, 90, (side, side))
         image[label * side // 4 : (label + 1) * side // 4] += 120
-        rows.append((image_id * 3 + 2**33, image_id % 3 or None, label, side, side, image.ravel().astype(float).tolist()))
+        rows.append(
+            (image_id * 3 + 2**33, image_id % 3 or None, label, side, side, image.ravel().astype(float).tolist())
+        )
     return rows
+
+
+def as_samples(spark, x, y):
+    """Rows for the classifiers, numbered from 0."""
+    rows = zip(range(len(x)), np.asarray(y, int).tolist(), np.asarray(x, float).tolist())
+    return local_table(spark, rows, "sample_id bigint, actual int, features array<double>")

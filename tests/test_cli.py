@@ -18,7 +18,9 @@ def test_a_result_is_stored_with_the_given_settings(spark, data, tmp_path):
     assert {row.seed for row in OutputFolder(spark, str(tmp_path)).read("split_posts").collect()} == {7}
 
 
-@pytest.mark.parametrize("arguments", [["nothing"], ["split_posts", "in", "--set", "colour=red"], ["split_posts", "--set", "x"]])
+@pytest.mark.parametrize(
+    "arguments", [["nothing"], ["split_posts", "in", "--set", "colour=red"], ["split_posts", "--set", "x"]]
+)
 def test_mistakes_are_explained(arguments, capsys):
     with pytest.raises(SystemExit):
         main(arguments)

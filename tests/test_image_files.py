@@ -1,8 +1,5 @@
 """Decoding, gray conversion and resizing."""
 
-import math
-from fractions import Fraction
-
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -12,50 +9,16 @@ from hypothesis.extra.numpy import arrays
 from tallyray.kernels import imaging, png
 from tallyray.plans import xray_ingest as jobs
 from tallyray.plans.xray_evaluation import most_confident_per_class, zoom_class_exemplars
+from tests.by_hand import gray_by_hand, loaded_by_hand, resize_by_hand
+from tests.odd_inputs import FILES, GOOD, PICTURES
 from tests.support import NOON, assert_rows, png_bytes, read_rows, rows_of, write_table
 
-RNG = np.random.default_rng(4)
-PICTURES = {1: RNG.integers(0, 256, (64, 64, 1)), 2: RNG.integers(0, 256, (5, 131, 3)), 3: RNG.integers(0, 256, (9, 1, 4))}
-GOOD = png_bytes(PICTURES[1], [4])
-
-# Files made up for these tests; the later ones are corrupted on purpose.
-FILES = [
-    (1, "normal/a.png", NOON, GOOD),
-    (2, "covid/normal/deep/ö b.txt", NOON, png_bytes(PICTURES[2], [0, 1, 2, 3, 4])),
-    (3, "otherInfection/c", NOON, png_bytes(PICTURES[3], [3])),
-    (4, "Normal/copy.png", NOON, GOOD),
-    (5, "pneumonia/null.png", NOON, None),
-    (6, "pneumonia/empty.png", NOON, b""),
-    (7, "normal/notes.png", NOON, GOOD[:7]),
-    (8, "normal/cut.png", NOON, GOOD[:-1]),
-    (9, "covid/flipped-bit.png", NOON, GOOD[:99] + bytes([GOOD[99] ^ 1]) + GOOD[100:]),
-    (10, "unsorted/cut.png", NOON, GOOD[:40]),
-]
-
-
-def gray_by_hand(image):
-    if image.shape[2] == 1:
-        return image[:, :, 0]
-    weights = [Fraction(text) for text in ("0.299", "0.587", "0.114")]
-    return np.array([[math.floor(np.dot(weights, pixel[:3]) + Fraction(1, 2)) for pixel in row] for row in image.tolist()])
-
-
-def resize_by_hand(image, side):
-    def stretch(rows):
-        spots = (Fraction((2 * at + 1) * len(rows) - side, 2 * side) for at in range(side))
-        spots = [min(max(spot, 0), len(rows) - 1) for spot in spots]
-        return np.array([rows[math.floor(s)] * (1 - s % 1) + rows[math.ceil(s)] * (s % 1) for s in spots])
-
-    return stretch(stretch(np.array(image.tolist(), object)).T).T.ravel()
-
-
-def loaded_by_hand(image, side):
-    return [float(math.floor(value + Fraction(1, 2))) for value in resize_by_hand(gray_by_hand(image), side)]
-
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(
-    st.lists(arrays(np.uint8, st.tuples(st.integers(1, 6), st.integers(1, 3), st.integers(1, 4))), min_size=1, max_size=9),
+    st.lists(
+        arrays(np.uint8, st.tuples(st.integers(1, 6), st.integers(1, 3), st.integers(1, 4))), min_size=1, max_size=9
+    ),
     st.lists(st.integers(0, 4), min_size=1, max_size=5),
 )
 def test_any_picture_survives_a_round_trip(images, filters):
@@ -91,17 +54,27 @@ def files(tmp_path):
 
 
 def test_gray_conversion_is_exact_in_any_folder(spark, files):
-    expected = [(key, *image.shape, gray_by_hand(image).ravel()) for key, image in (PICTURES | {4: PICTURES[1]}).items()]
+    expected = [
+        (key, *image.shape, gray_by_hand(image).ravel()) for key, image in (PICTURES | {4: PICTURES[1]}).items()
+    ]
     assert_rows(jobs.xray_files_to_gray(spark, files), expected)
 
 
 def test_class_files_are_loaded_or_reported(spark, files):
     labels = {1: 0, 2: 1, 3: 3}
-    loaded = [(key, FILES[key - 1][1], labels[key], 64, 64, loaded_by_hand(image, 64)) for key, image in PICTURES.items()]
+    loaded = [
+        (key, FILES[key - 1][1], labels[key], 64, 64, loaded_by_hand(image, 64)) for key, image in PICTURES.items()
+    ]
     assert_rows(jobs.load_xray_folders(spark, files), loaded)
     assert_rows(
         jobs.unreadable_xray_files(spark, files).drop("file_path"),
-        [(5, 2, 0, "empty"), (6, 2, 0, "empty"), (7, 0, 7, "not_image"), (8, 0, len(GOOD) - 1, "damaged"), (9, 1, len(GOOD), "damaged")],
+        [
+            (5, 2, 0, "empty"),
+            (6, 2, 0, "empty"),
+            (7, 0, 7, "not_image"),
+            (8, 0, len(GOOD) - 1, "damaged"),
+            (9, 1, len(GOOD), "damaged"),
+        ],
     )
 
 

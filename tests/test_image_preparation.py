@@ -33,7 +33,9 @@ def test_a_sum_exactly_three_deviations_out_is_admitted():
 
 
 def test_scaling_can_be_undone(spark):
-    images, scaling = local_table(spark, [(1, [0.0, 17.0, 255.0])], "id int, pixels array<float>"), PixelScaling(90.5, 31.0)
+    images, scaling = local_table(
+        spark, [(1, [0.0, 17.0, 255.0])], "id int, pixels array<float>"
+    ), PixelScaling(90.5, 31.0)
     assert_rows(unscale_pixels(scale_pixels(images, scaling), scaling), rows_of(images), tolerance=1e-4)
 
 
@@ -45,7 +47,9 @@ def test_pixels_that_are_not_gray_values_are_refused(spark):
 def test_equal_pixels_have_no_scaling(spark, tmp_path):
     folder = write_table(tmp_path, "xray_images", [(key, None, 0, 2, 2, [9.0] * 4) for key in range(6)])
     assert [row.pixels for row in jobs.prepare_xray_dataset(spark, folder).collect()] == [None] * 6
-    assert_rows(jobs.pixel_scaling_check(spark, folder), [("train", 4, 4, 9, 0, None, None), ("test", 2, 2, 9, 0, None, None)])
+    assert_rows(
+        jobs.pixel_scaling_check(spark, folder), [("train", 4, 4, 9, 0, None, None), ("test", 2, 2, 9, 0, None, None)]
+    )
 
 
 def test_rebalancing_gives_exact_sizes_whatever_the_layout(spark, many_partitions):
@@ -66,14 +70,18 @@ def test_rebalancing_gives_exact_sizes_whatever_the_layout(spark, many_partition
 def test_an_empty_targeted_class_is_reported(spark, tmp_path):
     folder = write_table(tmp_path, "xray_images", [row for row in marked_images(60) if row[2] != 2])
     rows = jobs.rebalance_classes(spark, folder, str(tmp_path / "out")).collect()
-    assert {row.image_id for row in rows} == {key for key, row in kept_images(spark, folder).items() if row.split == "train"}
+    assert {row.image_id for row in rows} == {
+        key for key, row in kept_images(spark, folder).items() if row.split == "train"
+    }
     report = {row.label: row for row in OutputFolder(spark, str(tmp_path / "out")).read("class_sizes").collect()}
     assert (report[1].n_after, report[1].empty, report[2].n_after, report[2].empty) == (3500, False, 0, True)
     assert Counter(row.label for row in rows) == {label: row.n_after for label, row in report.items() if row.n_after}
 
 
 def test_refiltering_counts_every_copy(spark, data, tmp_path):
-    rows, images = jobs.rebalance_and_refilter(spark, data("sf0.1"), str(tmp_path)).collect(), kept_images(spark, data("sf0.1"))
+    rows, images = jobs.rebalance_and_refilter(
+        spark, data("sf0.1"), str(tmp_path)
+    ).collect(), kept_images(spark, data("sf0.1"))
     sizes, sums = Counter(row.label for row in rows), np.array([images[row.image_id].pixel_sum for row in rows])
     assert sizes[1] == sizes[2] == math.ceil(7 * sizes[0] / 16)
     assert [row.pixel_sum for row in rows] == sums.tolist()
@@ -87,7 +95,10 @@ def test_batches_reshuffle_train_and_keep_test_in_order(spark, tmp_path, many_pa
     rows, images = sorted(jobs.assign_training_batches(spark, folder).collect()), kept_images(spark, folder)
     assert_numbered(rows, ["epoch", "split"], "place", 1)
     sizes = Counter((row.epoch, row.split, row.batch_no) for row in rows)
-    assert all((row.batch_no, row.batch_size) == ((row.place - 1) // 64, sizes[row.epoch, row.split, row.batch_no]) for row in rows)
+    assert all(
+        (row.batch_no, row.batch_size) == ((row.place - 1) // 64, sizes[row.epoch, row.split, row.batch_no])
+        for row in rows
+    )
     for split, distinct_orders in (("train", 10), ("test", 1)):
         orders = {tuple(row.image_id for row in rows if row[:2] == (epoch, split)) for epoch in range(1, 11)}
         members = sorted(key for key, image in images.items() if image.split == split)
@@ -105,7 +116,10 @@ def test_flips_are_repeatable_and_reversible(spark, data):
     assert Counter(row.split for row in rows if row.flipped).keys() == {"train"}
 
     def flipped(**settings):
-        return {row.image_id for row in jobs.augment_with_flips(spark, data("sf0.01"), **settings).where("flipped").collect()}
+        return {
+            row.image_id
+            for row in jobs.augment_with_flips(spark, data("sf0.01"), **settings).where("flipped").collect()
+        }
 
     assert 60 < len(flipped()) < 100 and flipped() == {row.image_id for row in rows if row.flipped}
     assert flipped(epoch=2) != flipped() != flipped(seed=1)
@@ -133,6 +147,8 @@ def test_warps_apply_their_reported_draws_step_by_step(spark, data):
 
     assert {row[3:9] for row in rows if row.split == "test"} == {(0, 1, 0, 0, False, 0)}
     draws = np.array([row[3:9] for row in rows if row.split == "train"], float)
-    assert np.all(draws.min(axis=0) >= [-10, 0.9, -6, -6, 0, -10]) and np.all(draws.max(axis=0) <= [10, 1.1, 6, 6, 1, 10])
+    assert np.all(
+        draws.min(axis=0) >= [-10, 0.9, -6, -6, 0, -10]
+    ) and np.all(draws.max(axis=0) <= [10, 1.1, 6, 6, 1, 10])
     assert np.all(np.ptp(draws, axis=0) >= [18, 0.18, 12, 12, 1, 18])
     assert np.abs(np.corrcoef(draws.T) - np.eye(6)).max() < 0.3

@@ -71,7 +71,15 @@ def odd_tables(tmp_path_factory, data):
     images = [(2 * at, *image[1:]) for at, image in enumerate(read_rows(data("sf0.001"), "xray_images"))]
     images += [(2**41, None, 1, 64, 64, [255.0] * 4096), (-3, None, 2, *images[0][3:])]
     scores = [
-        (image_id, run_id, epoch, pick("train", "test"), pick(0, 0, 1, 2, 3), logits(width), NOON.replace(day=pick(1, 9)))
+        (
+            image_id,
+            run_id,
+            epoch,
+            pick("train", "test"),
+            pick(0, 0, 1, 2, 3),
+            logits(width),
+            NOON.replace(day=pick(1, 9)),
+        )
         for run_id, width in ((1, 1), (8, 4), (99, 4))
         for epoch in (5, 10)
         for image_id in [*range(-3, 260), 2**41]

@@ -1,7 +1,6 @@
 """Scoring with saved networks, against a direct reading of the weight table, and the training arithmetic."""
 
 import math
-from itertools import groupby
 
 import numpy as np
 import pytest
@@ -12,33 +11,8 @@ from tallyray.operators.networks import LAYOUTS, Layout, Network
 from tallyray.plans import xray_scoring as jobs
 from tallyray.runtime import local_table
 from tallyray.sources.tables import read_table
+from tests.by_hand import decompose_by_hand, logits_by_hand
 from tests.support import assert_rows, read_rows, rows_of
-from tests.test_pca import decompose_by_hand
-
-
-def logits_by_hand(folder, network, pixels):
-    units = sorted((row[2:] for row in read_rows(folder, "net_weights") if row[1] == network), key=lambda unit: unit[:3])
-    layers = [(kind, *map(np.array, list(zip(*rows))[3:])) for (_, kind), rows in groupby(units, lambda unit: unit[:2])]
-    values = np.reshape(pixels, (-1, 1, 64, 64)) / 255
-    for (kind, weights, bias), following in zip(layers, [*(layer[0] for layer in layers[1:]), None]):
-        if kind == "dense":
-            values = values.reshape(len(values), -1) @ weights.T + bias
-            values = np.maximum(values, 0) if following else values
-            continue
-        side = values.shape[2]
-        if kind == "conv":
-            padded, kernels = np.pad(values, ((0, 0), (0, 0), (1, 1), (1, 1))), weights.reshape(len(bias), -1, 3, 3)
-            values = sum(
-                np.einsum("nchw,uc->nuhw", padded[:, :, y : y + side, x : x + side], kernels[:, :, y, x], optimize=True)
-                for y, x in np.ndindex(3, 3)
-            )
-        else:
-            gain, mean, variance = weights.T[:, :, None, None]
-            values = gain * (values - mean) / np.sqrt(variance + 1e-5)
-        values = values + bias[:, None, None]
-        if following != "norm":
-            values = np.maximum(values, 0).reshape(len(values), -1, side // 2, 2, side // 2, 2).max(axis=(3, 5))
-    return values
 
 
 @pytest.mark.parametrize("network, job", [("cnn", jobs.score_cnn), ("deep_cnn", jobs.score_deep_cnn)])
@@ -63,12 +37,16 @@ def test_metrics_on_reconstructions(spark, data):
         for split in ("train", "test"):
             outcomes = (said & sick, said & ~sick, ~said & sick, ~said & ~sick)
             tp, fp, fn, tn = counts = [outcome[case.splits == split].sum() for outcome in outcomes]
-            ratios = (tp + tn) / sum(counts), tp / max(tp + fp, 1), tp / max(tp + fn, 1), 2 * tp / max(2 * tp + fp + fn, 1)
+            ratios = (tp + tn) / sum(counts), tp / max(tp + fp, 1), tp / max(tp + fn, 1), 2 * tp / max(
+                2 * tp + fp + fn, 1
+            )
             expected.append((variant, split, *counts, *ratios))
     assert_rows(jobs.cnn_on_reconstructions(spark, case.folder), expected)
 
 
-@pytest.mark.parametrize("name, parameters", [("linear", 4097), ("cnn", 35201), ("deep_cnn", 2190785), ("multiclass_cnn", 84356)])
+@pytest.mark.parametrize(
+    "name, parameters", [("linear", 4097), ("cnn", 35201), ("deep_cnn", 2190785), ("multiclass_cnn", 84356)]
+)
 def test_weight_tables_survive_a_round_trip(spark, data, name, parameters):
     stored = read_table(spark, data("sf0.001"), "net_weights").where(f"network = '{name}'").drop("unit_id")
     assert_rows(Network.from_table(stored, name).table(spark).select(*stored.columns), rows_of(stored))
@@ -87,11 +65,15 @@ def test_an_incomplete_network_is_refused(spark, data):
         Network.from_table(read_table(spark, data("sf0.001"), "net_weights").where("unit_no != 5"), "cnn")
 
 
-@pytest.mark.parametrize("layout", [Layout((), (1,)), Layout((3, 4), (4,)), Layout((2, 3, 4), (5, 1), normalized=True)], ids=str)
+@pytest.mark.parametrize(
+    "layout", [Layout((), (1,)), Layout((3, 4), (4,)), Layout((2, 3, 4), (5, 1), normalized=True)], ids=str
+)
 def test_gradients_match_finite_differences(layout):
     rng, weights = np.random.default_rng(8), {}
     for layer in layout.layers(side=8):
-        weights |= {layer.name: rng.normal(0, 0.5, layer.shape), f"{layer.name}.bias": rng.normal(0.2, 0.3, layer.units)}
+        weights |= {
+            layer.name: rng.normal(0, 0.5, layer.shape), f"{layer.name}.bias": rng.normal(0.2, 0.3, layer.units)
+        }
     images, targets = rng.normal(size=(5, 8, 8)), rng.integers(max(layout.dense[-1], 2), size=5)
     images[0, :6] = -1.0  # A flat area, like the border a warp leaves, makes the pooled values tie.
 

@@ -1,96 +1,15 @@
 """CSV loading, against Python's own CSV reader."""
 
-import csv
-import math
 import os
 import re
-from datetime import timedelta
 
 import pytest
 
 from tallyray.plans.post_ingest import infer_post_csv_types, load_post_csv, merge_post_exports, rejected_post_lines
 from tallyray.sources.outputs import OutputFolder
-from tests.support import HEADER, NOON, assert_rows, read_rows, rows_of, write_table
-
-BITS = (64, 64, 32, 32, 32, 32, 32, None, 64, 64)
-
-# Lines made up, and mostly corrupted on purpose, for these tests, each with the reason it is refused for.
-ODD_LINES = {
-    "1,5,0,1,2,3,4,1.0,6,7": None,
-    '"2","5","","NA","NaN","3","4","0.25","6","7"': None,
-    "-3,-0,-2147483648,2147483647,0000000000000000000002,,NA,-1,-9223372036854775808,9223372036854775807": None,
-    "4,5,2147483648,1,2,3,4,1.0,6,7": "bad_value",
-    "5,9223372036854775808,0,1,2,3,4,1.0,6,7": "bad_value",
-    "6,5,0,1,2,3,4," + "9" * 400 + ",6,7": "bad_value",
-    "7, 5,0,1,2,3,4,1.0,6,7": "bad_value",
-    "8,+5,0,1,2,3,4,1.0,6,7": "bad_value",
-    "9,5.0,0,1,2,3,4,1.0,6,7": "bad_value",
-    "10,5,0,1,2,3,4,1.,6,7": "bad_value",
-    "11,5,0,1,2,3,4,nan,6,7": "bad_value",
-    "12,٥,0,1,2,3,4,1.0,6,7": "bad_value",
-    '13,"1,204",0,1,2,3,4,1.0,6,7': "bad_value",
-    '14,"5""",0,1,2,3,4,1.0,6,7': "bad_value",
-    "15,5,0,1,2,3,4,1.0,6,7 ": "bad_value",
-    "16,5,0,1,2\r,3,4,1.0,6,7": "bad_value",
-    ",x,0,1,2,3,4,1.0,6,7": "bad_value",
-    HEADER: "bad_value",
-    "NA,5,0,1,2,3,4,1.0,6,7": "no_id",
-    ",,,,,,,,,": "no_id",
-    '17,5,0,1,2,3,4,1.0,6,"7': "field_count",
-    "18,5,0,1,2,3,4,1.0,6,7,": "field_count",
-    " ": "field_count",
-    "19," + '"a,""b"' * 50_000: "field_count",
-}
-
-ODD_FILES = [
-    (1, "a.csv", NOON, "\n".join([HEADER, *ODD_LINES])),
-    (2, "b.csv", NOON, f"﻿{HEADER}\r\n\r\n1,8,,1,2,3,4,1.0,6,7\r\n1,9,,1,2,3,4,1.0,6,7\r\n"),
-    (3, "late.csv", NOON - timedelta(days=400), f"{HEADER}\n1,1,1,1,1,1,1,1,1,1\n20,1,1,1,1,1,1,1,1,1\n"),
-    (4, "new.csv", NOON + timedelta(days=1), 'id,"a ""b""",c\n1,1.5,\n99999999999999999999,x,NA\n'),
-    (5, "null.csv", NOON, None),
-    (6, "empty.csv", NOON, ""),
-    (7, "header.csv", NOON, HEADER),
-]
-
-
-def fields_of(line):
-    csv.field_size_limit(len(line) + 1)
-    return None if line.count('"') % 2 else next(csv.reader([line.replace("\r", "?")]))
-
-
-def number(text, bits):
-    if text in ("", "NA", "NaN"):
-        return None
-    if bits and re.fullmatch("-?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1):
-        return int(text)
-    if not bits and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", text) and math.isfinite(float(text)):
-        return float(text)
-    raise ValueError(text)
-
-
-def load_by_hand(files):
-    loaded, rejected = [], []
-    for file_id, path, _, content in files:
-        for line_no, line in enumerate(re.split("\r?\n", content or "")[1:], start=2):
-            if not line:
-                continue
-            fields, reason = fields_of(line), "field_count"
-            if fields and len(fields) == 10:
-                try:
-                    values, reason = list(map(number, fields, BITS)), "no_id"
-                    if values[0] is not None:
-                        loaded.append((file_id, line_no, *values))
-                        continue
-                except ValueError:
-                    reason = "bad_value"
-            rejected.append((file_id, line_no, path, reason, line))
-    return loaded, rejected
-
-
-def merge_by_hand(files):
-    times = {file_id: time for file_id, _, time, _ in files}
-    oldest_first = sorted(load_by_hand(files)[0], key=lambda row: (times[row[0]], *row[:2]))
-    return list({row[2]: (*row[2:], row[0]) for row in oldest_first}.values())
+from tests.by_hand import fields_of, load_by_hand, merge_by_hand
+from tests.odd_inputs import ODD_FILES, ODD_LINES
+from tests.support import HEADER, assert_rows, read_rows, rows_of, write_table
 
 
 @pytest.fixture(params=["odd", "generated"])
@@ -133,7 +52,7 @@ def test_inferred_types_use_every_line_of_the_headers_width(spark, exports):
     folder, files = exports
     expected = []
     for file_id, _, _, content in (file for file in files if file[3]):
-        header, *lines = map(fields_of, filter(None, re.split("\r?\n", content.removeprefix("﻿"))))
+        header, *lines = map(fields_of, filter(None, re.split("\r?\n", content.removeprefix("\ufeff"))))
         lines = [line for line in lines if line and len(line) == len(header)]
         for at, name in enumerate(header):
             values = [line[at] for line in lines if line[at] not in ("", "NA", "NaN")]

@@ -22,7 +22,9 @@ def test_ranks_run_on_across_tasks(spark, many_partitions):
 
 def test_quantiles_match_numpy_when_one_value_dominates(spark, many_partitions):
     rng = np.random.default_rng(2)
-    groups = {None: [*rng.normal(size=700), *[0.25] * 600], "one": [3.0], "two": [1.0, 2.0], "many": rng.normal(size=333)}
+    groups = {
+        None: [*rng.normal(size=700), *[0.25] * 600], "one": [3.0], "two": [1.0, 2.0], "many": rng.normal(size=333)
+    }
     rows = [(key, float(value)) for key, values in groups.items() for value in values] + [("none", None), ("one", None)]
     shares = {f"q{index}": Fraction(index, 7) for index in range(8)}
     expected = [(key, len(values), *np.quantile(values, np.arange(8) / 7)) for key, values in groups.items()]
@@ -55,7 +57,9 @@ def test_buckets_never_part_equal_values(spark, values, buckets, compact_values)
 )
 def test_bins_are_exact(spark, kind, values):
     low, high = min(values), max(values)
-    binned = local_table(spark, [(value,) for value in values], f"x {kind}").select("x", equal_width_bin("x", low, high, 30))
+    binned = local_table(
+        spark, [(value,) for value in values], f"x {kind}"
+    ).select("x", equal_width_bin("x", low, high, 30))
     span = Fraction(high) - Fraction(low)
     assert dict(binned.collect()) == {x: min(30, 30 * (Fraction(x) - Fraction(low)) // span + 1) for x in values}
 
@@ -72,7 +76,9 @@ def test_estimated_quintile_edges_are_within_a_thousandth_in_rank(spark, data):
     edges = approx_outcome_quintiles(spark, data("sf0.1")).collect()
     assert len(edges) == 8
     for row in edges:
-        assert row.n == assert_near_quantile(reach if row.outcome == "total_reach" else interactions, row.edge, row.edge_no / 5)
+        assert row.n == assert_near_quantile(
+            reach if row.outcome == "total_reach" else interactions, row.edge, row.edge_no / 5
+        )
 
 
 def test_estimated_quartiles_are_within_a_thousandth_in_rank(spark, data):
@@ -81,5 +87,7 @@ def test_estimated_quartiles_are_within_a_thousandth_in_rank(spark, data):
     assert len(boxes) == 30
     for box in boxes:
         values = [row[box.variable.lower()] for row in aligned if (row.model, row.quintile) == box[:2]]
-        for estimate, share in ((box.min_value, 0), (box.q1, 0.25), (box.median, 0.5), (box.q3, 0.75), (box.max_value, 1)):
+        for estimate, share in (
+            (box.min_value, 0), (box.q1, 0.25), (box.median, 0.5), (box.q3, 0.75), (box.max_value, 1)
+        ):
             assert box.n == assert_near_quantile(values, estimate, share)

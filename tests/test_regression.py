@@ -9,9 +9,8 @@ from tallyray.domain import FEATURES
 from tallyray.plans import post_regression as jobs
 from tallyray.plans.post_study import post_regression_study
 from tallyray.sources.outputs import OutputFolder
+from tests.by_hand import clip_by_hand, merge_by_hand
 from tests.support import assert_rows, read_rows, rows_of, train_mask, write_table
-from tests.test_clipping import clip_by_hand
-from tests.test_post_csv import merge_by_hand
 
 
 def holdout_by_hand(posts, seed=42):
@@ -22,7 +21,9 @@ def holdout_by_hand(posts, seed=42):
     ids, values = used[:, 0].astype(int), used[:, 1:]
     train = train_mask(ids, seed)
     mean, sd = values[train].mean(axis=0), values[train].std(axis=0, ddof=1)
-    return SimpleNamespace(ids=ids, x=values[:, :7], y=values[:, 7], z=(values - mean) / sd, train=train, mean=mean, sd=sd)
+    return SimpleNamespace(
+        ids=ids, x=values[:, :7], y=values[:, 7], z=(values - mean) / sd, train=train, mean=mean, sd=sd
+    )
 
 
 def descend(h, columns, rate=0.1, rows=None):
@@ -46,7 +47,11 @@ def predictors_by_hand(h):
         return (p[0] * z[:, 2] + p[1]) * (p[2] * z[:, 6] + p[3]) * h.sd[7] + h.mean[7]
 
     (_, slope, shift), (_, slopes, intercept) = descend(h, [0]), descend(h, list(range(7)))
-    return {"linear": lambda x: x[:, 0] * slope + shift, "multilinear": lambda x: x @ slopes + intercept, "bilinear": bilinear}
+    return {
+        "linear": lambda x: x[:, 0] * slope + shift,
+        "multilinear": lambda x: x @ slopes + intercept,
+        "bilinear": bilinear,
+    }
 
 
 def errors(h, predicted):
@@ -59,7 +64,15 @@ def odd_posts(count=400):
     for row_id in range(count):
         codes = [int(rng.integers(low, high)) for low, high in ((0, 4), (1, 4), (1, 13), (1, 8), (1, 24))]
         likes, paid = int(rng.integers(500)), float(rng.choice([0, 1, np.nan], p=[0.6, 0.35, 0.05]))
-        row = [row_id, 1, 10**10 + likes, *codes, paid, int(rng.integers(900)), likes // 9 + int(rng.pareto(2) * 40 * codes[1])]
+        row = [
+            row_id,
+            1,
+            10**10 + likes,
+            *codes,
+            paid,
+            int(rng.integers(900)),
+            likes // 9 + int(rng.pareto(2) * 40 * codes[1]),
+        ]
         yield [None if at and rng.random() < 0.01 else value for at, value in enumerate(row)]
 
 
@@ -133,7 +146,9 @@ def test_repeated_holdout_refits_per_seed(spark, case):
     for seed in (45, 21, 2025):
         h = holdout_by_hand(case.posts, seed)
         sizes = h.train.sum(), (~h.train).sum()
-        expected += [(seed, name, *sizes, errors(h, predict(h.x))[1]) for name, predict in predictors_by_hand(h).items()]
+        expected += [
+            (seed, name, *sizes, errors(h, predict(h.x))[1]) for name, predict in predictors_by_hand(h).items()
+        ]
     assert_rows(jobs.regression_repeated_holdout(spark, case.folder), expected, rel=1e-6)
 
 
@@ -151,10 +166,14 @@ def test_least_squares_matches_numpy(spark, case):
 
 def test_a_constant_feature_spoils_only_the_models_that_use_it(spark, tmp_path):
     folder = write_table(tmp_path, "posts", [[*post[:8], 0.1, *post[9:]] for post in odd_posts(80)])
-    assert {row.feature for row in jobs.single_feature_lines(spark, folder).collect() if set(row[1:]) == {None}} == {"paid"}
+    assert {
+        row.feature for row in jobs.single_feature_lines(spark, folder).collect() if set(row[1:]) == {None}
+    } == {"paid"}
     assert set(jobs.bilinear_fit(spark, folder).first()) == {None}
     assert {row[1:] for row in jobs.multilinear_descent_fit(spark, folder).collect()} == {(None, None)}
-    assert rows_of(jobs.predict_interactions(spark, folder).dropna(subset="predicted").select("model").distinct()) == [("linear",)]
+    assert rows_of(
+        jobs.predict_interactions(spark, folder).dropna(subset="predicted").select("model").distinct()
+    ) == [("linear",)]
 
 
 def test_dependent_features_have_no_least_squares_fit(spark, tmp_path):
@@ -177,6 +196,10 @@ def test_the_study_runs_from_exports_and_resumes_after_a_stop(spark, data, tmp_p
         next(tmp_path.glob(f"{unfinished}/*/_SUCCESS")).unlink()
     assert_rows(post_regression_study(spark, data("sf0.01"), str(tmp_path)), expected)
     output = OutputFolder(spark, str(tmp_path))
-    counts = {name: output.read(name).count() for name in ("cleaned_posts", "test_predictions", "equations", "box_stats")}
-    assert counts == {"cleaned_posts": len(h.y), "test_predictions": 3 * (~h.train).sum(), "equations": 3, "box_stats": 30}
+    counts = {
+        name: output.read(name).count() for name in ("cleaned_posts", "test_predictions", "equations", "box_stats")
+    }
+    assert counts == {
+        "cleaned_posts": len(h.y), "test_predictions": 3 * (~h.train).sum(), "equations": 3, "box_stats": 30
+    }
     assert len(list(tmp_path.glob("lines/v*"))) == 1

@@ -6,7 +6,9 @@ from tallyray.operators.splitting import first_test_digests, fit_split
 from tests.support import rows_of, train_mask
 
 
-@pytest.mark.parametrize("n, share, train", [(424, 0.2, 339), (1, 0.2, 0), (10, 0.9, 1), (10, 0, 10), (10, 1, 0), (0, 0.2, 0)])
+@pytest.mark.parametrize(
+    "n, share, train", [(424, 0.2, 339), (1, 0.2, 0), (10, 0.9, 1), (10, 0, 10), (10, 1, 0), (0, 0.2, 0)]
+)
 def test_sizes_are_exact(spark, n, share, train):
     df = spark.range(n)
     assert df.where(fit_split(df, ["id"], test_share=share) == "train").count() == train

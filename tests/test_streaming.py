@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrival order, the batching and the restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -12,10 +14,9 @@ from tallyray.sources.outputs import OutputFolder
 from tallyray.streaming import streams_sql
 from tallyray.streaming.post_streams import stream_engagement_profile, stream_post_upserts
 from tallyray.streaming.xray_streams import stream_training_monitor, stream_xray_diagnosis, stream_xray_ingest
+from tests.by_hand import loaded_by_hand, logits_by_hand
+from tests.odd_inputs import FILES, GOOD, ODD_FILES, PICTURES
 from tests.support import HEADER, assert_rows, read_rows, rows_of, run_sql, write_table
-from tests.test_image_files import FILES, GOOD, PICTURES, loaded_by_hand
-from tests.test_networks import logits_by_hand
-from tests.test_post_csv import ODD_FILES
 
 
 @pytest.fixture
@@ -56,11 +57,15 @@ def test_retried_scores_count_once_however_far_apart(data, tmp_path, deliver):
 
 def test_each_image_file_is_stored_once(spark, tmp_path, deliver):
     fates = deliver(stream_xray_ingest, "xray_files", FILES)
-    loaded = [(key, label, "loaded", int(sum(loaded_by_hand(PICTURES[key], 64)))) for key, label in ((1, 0), (2, 1), (3, 3))]
+    loaded = [
+        (key, label, "loaded", int(sum(loaded_by_hand(PICTURES[key], 64)))) for key, label in ((1, 0), (2, 1), (3, 3))
+    ]
     rejected = [(key, label, "rejected", None) for key, label in ((5, 2), (6, 2), (7, 0), (8, 0), (9, 1))]
     assert_rows(fates, [*loaded, *rejected, (4, None, "ignored", None), (10, None, "ignored", None)])
     batch = load_xray_folders(spark, f"{tmp_path}/in")
-    assert_rows(spark.read.parquet(f"{tmp_path}/out/images").where("status = 'loaded'").select(*batch.columns), rows_of(batch))
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out/images").where("status = 'loaded'").select(*batch.columns), rows_of(batch)
+    )
 
 
 def test_each_readable_file_is_diagnosed_once(spark, data, tmp_path, deliver):
@@ -81,3 +86,22 @@ def test_raw_files_are_picked_up_as_they_land(spark, tmp_path):
         images = stream_xray_ingest(spark, str(inbox), f"{tmp_path}/images").where("status = 'loaded'")
         assert sorted(row.label for row in images.collect()) == list(range(number))
         assert stream_post_upserts(spark, str(inbox), f"{tmp_path}/posts").count() == number
+
+
+def test_a_standing_stream_takes_new_files_until_it_is_stopped(spark, tmp_path):
+    folder = write_table(tmp_path / "in", "post_files", ODD_FILES[:1])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_post_upserts, spark, folder, f"{tmp_path}/out", every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_table(tmp_path / "upload", "post_files", ODD_FILES[1:])
+            os.link(f"{tmp_path}/upload/post_files.parquet/part-0.parquet", f"{folder}/post_files.parquet/new.parquet")
+            # The first wait may be answered by a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), rows_of(merge_post_exports(spark, folder)))
