@@ -6,7 +6,8 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,16 +17,23 @@ from tallyray.sources.outputs import OutputFolder
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages that needs only ``spark`` and ``data_dir`` and returns a DataFrame."""
+    """The jobs of all modules in the job packages."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of a module that needs only ``spark`` and ``data_dir`` and returns a DataFrame."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
@@ -42,9 +50,9 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
     """List the jobs, describe one, or run one and show the first rows of its result."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     parser = argparse.ArgumentParser(prog="tallyray", description=main.__doc__)
     parser.add_argument("job", nargs="?", help="the job; leave it out to list them all")
     parser.add_argument("input", nargs="?", help="the folder to read; leave it out to describe the job")

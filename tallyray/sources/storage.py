@@ -28,6 +28,12 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files inside a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def remove(spark: SparkSession, path: str, at_exit: bool = False) -> None:
     """Delete a folder that the caller wrote itself, now or when the application ends."""
     system, location = _locate(spark, path)
