@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyray.domain import IMAGE_SIDE
 from tallyray.functions import logits
 from tallyray.operators import classification_metrics as metrics
+from tallyray.operators.gathering import gather
 from tallyray.operators.images import pixel_rows, resize_images
 from tallyray.operators.networks import parameter_counts
 from tallyray.operators.splitting import is_test, is_train
@@ -56,7 +57,7 @@ def _final_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_images(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
     images = read_images(spark, data_dir).select("image_id", "height", "width", "pixels")
-    return images.join(broadcast_if_small(rows), "image_id")
+    return gather(images, rows, "image_id")
 
 
 def decode_logits(spark: SparkSession, data_dir: str) -> DataFrame:
