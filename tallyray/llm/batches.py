@@ -112,7 +112,8 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Split at white space. Work on the vocabulary is then done once per distinct word."""
-    pieces = pc.utf8_split_whitespace(texts)
+    # Untrimmed, the white space that ends a batch can come back as a word.
+    pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(texts))
     encoded = pieces.flatten().dictionary_encode()
     codes, owner = encoded.indices.to_numpy(), pc.list_parent_indices(pieces).to_numpy()
     filled = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
