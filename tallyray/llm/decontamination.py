@@ -16,7 +16,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyray.llm.frames import Store, attach, hint_if_small, let, row_key, unused_name, whole_text, workspace
+from tallyray.llm.frames import Store, attach, fetch, hint_if_small, let, row_key, unused_name, whole_text, workspace
 from tallyray.runtime import materialize, union_all
 
 _BITS = 64
@@ -102,8 +102,8 @@ def with_benchmark_matches(
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     with workspace(docs.sparkSession) as store:
         items = store(_describe_items(benchmark, matching))
-        wanted = hint_if_small(store(_promising_windows(texts, items, matching, store)), F.size("windows"))
-        windows = store(_fingerprint_windows(texts.join(wanted, "key"), matching))
+        wanted = store(_promising_windows(texts, items, matching, store))
+        windows = store(_fingerprint_windows(fetch(texts, wanted), matching))
         details = hint_if_small(items.drop("fingerprint", "size"), F.size("shingles"))
         pairs = within_radius(windows, items, matching, store).join(details, "item")
         similar = pairs.withColumn("similarity", _similarity()).where(F.col("similarity") >= matching.threshold - _ROUNDING)
@@ -111,7 +111,7 @@ def with_benchmark_matches(
         best = F.min_by(match, F.struct(-F.col("similarity"), "first_word", "size", "distance"))
         per_item = similar.groupBy("key", "item_id").agg(best.alias("match"))
         found = materialize(per_item.groupBy("key").agg(F.sort_array(F.collect_list("match")).alias(name)))
-    return attach(docs, hint_if_small(found, F.size(name)), row_key()).withColumn(name, F.coalesce(name, F.array()))
+    return attach(docs, found, row_key()).withColumn(name, F.coalesce(name, F.array()))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyray.operators.gathering import sift
 from tallyray.runtime import SMALL_TABLE_ROWS, new_folder
 from tallyray.sources import storage
 
@@ -48,11 +49,21 @@ def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFram
     return df.withColumn(held, struct).withColumns({name: F.col(held)[name] for name in names}).drop(held)
 
 
+def fetch(texts: DataFrame, stored: DataFrame, key: str = "key") -> DataFrame:
+    """The inner join with a stored table that grows with the corpus. Texts that it doesn't name are not shuffled."""
+    return sift(texts, stored, key, stored.count())[0].join(stored, key)
+
+
 def attach(docs: DataFrame, findings: DataFrame, key: Column) -> DataFrame:
-    """Add the columns of ``findings``, which has at most one row per ``key``, replacing any of the same name."""
+    """Add the columns of the stored ``findings``, which have at most one row per ``key``, replacing any of that name.
+
+    Documents without findings get nulls, and are not shuffled.
+    """
     held = unused_name(docs, "key")
-    added = [name for name in findings.columns if name != "key"]
-    return docs.withColumn(held, key).drop(*added).join(findings.withColumnRenamed("key", held), held, "left").drop(held)
+    keyed = docs.withColumn(held, key).drop(*findings.drop("key").columns)
+    findings = findings.withColumnRenamed("key", held)
+    maybe, never = sift(keyed, findings, held, findings.count())
+    return maybe.join(findings, held, "left").unionByName(never, allowMissingColumns=True).drop(held)
 
 
 def hint_if_small(stored: DataFrame, values: Column | None = None, limit: int = SMALL_TABLE_ROWS) -> DataFrame:

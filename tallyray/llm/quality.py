@@ -33,7 +33,8 @@ WITH texts AS (
     SELECT row_no, count(DISTINCT word_no) AS n
     FROM (SELECT row_no, unnest(range(place, place + 5)) AS word_no FROM repeated) GROUP BY row_no
 ), lined AS (
-    SELECT *, list_filter(string_split(text, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines FROM texts
+    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+    FROM texts
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
        len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
@@ -107,7 +108,7 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
         )
     # The findings and the text's size arrive under the names of the results that replace them, so no name can clash.
     sized = docs.withColumn("depleted", F.length(F.replace(whole_text(), F.lit("\n"))))
-    found = attach(sized, hint_if_small(removals, F.size("clean_text.lines")), key)
+    found = attach(sized, removals, key)
     removed, chars = F.col("clean_text"), F.col("depleted")
     return found.withColumns(
         {
