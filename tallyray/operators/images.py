@@ -1,4 +1,4 @@
-"""Per-image steps. None of them shuffles.
+"""Per-image steps. None of them shuffles an image.
 
 ``pixels`` holds an image row by row, as ``array<float>`` or packed as one byte per pixel. Packed
 images are a quarter of the size and cross into Python as one copy, so jobs that read images more
@@ -6,7 +6,7 @@ than once pack them first. Steps that take gray images accept both forms.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyray.domain import WHITE
+from tallyray.functions.numeric import exact_sum
 from tallyray.kernels import imaging
-from tallyray.kernels.arrays import to_bytes, to_lists, to_matrix
-from tallyray.operators.tasks import map_columns
+from tallyray.kernels.arrays import in_batches_of, to_bytes, to_lists, to_matrix
+from tallyray.operators.tasks import BATCH_ROWS, map_columns
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,30 @@ def measure(images: DataFrame, keep_pixels: bool = True) -> DataFrame:
     return map_columns(images, compute, adds, drops=["pixels"])
 
 
+def sums_by_position(images: DataFrame, by: str) -> DataFrame:
+    """Per value of a code with few values, ``pixel_row`` and ``pixel_column``: ``n``, exact ``total`` and ``squares``.
+
+    Each task adds up its square gray images first, so what is shuffled doesn't grow with them.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in in_batches_of(batches, BATCH_ROWS):
+            gray, codes = to_matrix(batch["pixels"]).astype(np.int64), batch[by].to_numpy()
+            for code in np.unique(codes):
+                own = gray[codes == code]
+                found = [np.full(own.shape[1], len(own)), own.sum(axis=0), np.square(own).sum(axis=0)]
+                sums[code] = sums.get(code, 0) + np.array(found)
+        for code, found in sums.items():
+            places = np.divmod(np.arange(found.shape[1], dtype=np.int32), math.isqrt(found.shape[1]))
+            yield pa.record_batch([np.full(found.shape[1], code), *places, *found], [*keys, "n", "total", "squares"])
+
+    keys = [by, "pixel_row", "pixel_column"]
+    schema = f"{' int, '.join(keys)} int, n bigint, total bigint, squares bigint"
+    totals = (exact_sum(name).alias(name) for name in ("total", "squares"))
+    return images.select(by, "pixels").mapInArrow(add_up, schema).groupBy(*keys).agg(F.sum("n").alias("n"), *totals)
+
+
 def scale_pixels(images: DataFrame, scaling: PixelScaling) -> DataFrame:
     """Turn gray ``pixels`` into scaled floats; null if the scaling is undefined."""
     if not scaling.is_defined:
@@ -76,11 +101,12 @@ def _map_pixels(images: DataFrame, change: Callable[[np.ndarray], np.ndarray]) -
     return map_columns(images, compute, "pixels array<float>")
 
 
-def resize_images(images: DataFrame, height: int, width: int) -> DataFrame:
-    """Resize float images of any ``height`` and ``width`` bilinearly, without rounding."""
+def resize_images(images: DataFrame, height: int, width: int, rounded: bool = False) -> DataFrame:
+    """Resize float images of any ``height`` and ``width`` bilinearly, optionally ``rounded`` half up."""
 
     def compute(batch: pa.RecordBatch) -> list:
-        resized = [imaging.resize(image, height, width) for image in _shaped(batch)]
+        resized = np.array([imaging.resize(image, height, width) for image in _shaped(batch)])
+        resized = np.floor(resized + 0.5) if rounded else resized
         return [[height] * len(batch), [width] * len(batch), to_lists(resized, np.float32)]
 
     return map_columns(images, compute, "height int, width int, pixels array<float>", rows=32)

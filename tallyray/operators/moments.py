@@ -1,4 +1,4 @@
-"""Sums and cross products of a few numeric columns, from one aggregation.
+"""Sums and cross products of a few numeric columns, from one aggregation around their means.
 
 They are all that means, deviations, correlations, squared errors and the gradients of squared
 errors depend on, so one scan serves any number of statistics, models and descent steps.
@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyray.runtime import collect_small
 
-_ORIGIN_ROWS = 25
-
 
 @dataclass(frozen=True)
 class Moments:
     """The moments of some rows. A statistic that they leave undefined is NaN.
 
-    ``products`` is the sum over rows of ``v vᵀ`` for ``v = (1, x - origin)``. Measuring from a typical
-    value keeps the sums precise when a column's mean is far greater than its spread.
+    ``products`` is the sum over rows of ``v vᵀ`` for ``v = (1, x - origin)``. Measuring from the table's
+    mean keeps the sums precise when a column's mean is far greater than its spread.
     """
 
     columns: tuple[str, ...]
@@ -93,7 +91,7 @@ class Moments:
 
 def grouped_moments(df: DataFrame, columns: Sequence[str], by: Sequence[Column | str]) -> dict[tuple, Moments]:
     """The moments of each of a few groups. Those of a column are valid in groups where it has no null."""
-    origin = _typical_values(df, columns)
+    origin = _finite_means(df, columns)
     shifted = [f"(double(`{name}`) - {value!r}D)" for name, value in zip(columns, origin)]
     upper = np.triu_indices(len(columns) + 1)
     terms = ["1D", *shifted]
@@ -110,10 +108,10 @@ def grouped_moments(df: DataFrame, columns: Sequence[str], by: Sequence[Column |
     return groups
 
 
-def _typical_values(df: DataFrame, columns: Sequence[str]) -> list[float]:
-    """A value near each column's data. Any will do: it affects the rounding of results and nothing else."""
-    rows = np.array(df.select(*columns).take(_ORIGIN_ROWS), float).reshape(-1, len(columns))
-    return [float(np.median(values[np.isfinite(values)])) if np.isfinite(values).any() else 0.0 for values in rows.T]
+def _finite_means(df: DataFrame, columns: Sequence[str]) -> list[float]:
+    """Each column's mean over all its finite values, or 0 without any."""
+    means = (F.expr(f"coalesce(avg(if(abs(double(`{name}`)) < double('inf'), `{name}`, null)), 0D)") for name in columns)
+    return [float(mean) for mean in df.agg(*means).first()]
 
 
 @dataclass(frozen=True)

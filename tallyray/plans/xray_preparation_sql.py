@@ -51,3 +51,10 @@ SELECT split, label, {NAMES}[label + 1] AS label_name, count(*) FILTER (NOT outl
        count(*) FILTER (outlier) AS n_dropped, n / nullif(sum(n) OVER (PARTITION BY split), 0) AS share
 FROM judged GROUP BY split, label
 """
+
+CLASS_MEAN_IMAGES = """
+SELECT label, (place // 64)::INT AS pixel_row, (place % 64)::INT AS pixel_column, count(*) AS n, avg(gray) AS mean,
+       stddev_pop(gray) AS sd, mean - max(if(label = 0, mean, NULL)) OVER (PARTITION BY place) AS above_normal
+FROM (SELECT label, generate_subscripts(pixels, 1) - 1 AS place, unnest(pixels)::DOUBLE AS gray FROM xray_images)
+GROUP BY label, place
+"""
