@@ -32,6 +32,11 @@ def to_bytes(rows: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in rows.astype(np.uint8, copy=False)], pa.binary())
 
 
+def times_each_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``, one row at a time. A single product rounds a row differently by its place in the batch."""
+    return np.matmul(np.ascontiguousarray(rows)[:, None, :], matrix)[:, 0]
+
+
 def in_batches_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of exactly ``size``, but for a shorter last one."""
     held, rows = [], 0

@@ -5,13 +5,16 @@ Images are ``(n, height, width)`` arrays. Weights are a dict of arrays: ``conv0`
 channel, each with a ``.bias``. For scoring, norm layers also have a ``.mean`` and a ``.variance``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tallyray.kernels.arrays import times_each_row
+
 Weights = dict[str, np.ndarray]
+LossAndGradient = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 NORM_EPSILON = 1e-5
 
@@ -28,7 +31,7 @@ def logits(weights: Weights, images: np.ndarray) -> np.ndarray:
     values = maps.reshape(len(maps), -1)
     for layer in range(_count(weights, "dense")):
         inputs = np.maximum(values, 0) if layer else values
-        values = inputs @ weights[f"dense{layer}"] + weights[f"dense{layer}.bias"]
+        values = times_each_row(inputs, weights[f"dense{layer}"]) + weights[f"dense{layer}.bias"]
     return values
 
 
@@ -43,7 +46,12 @@ def cross_entropy(outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray,
 
 
 def gradients(
-    weights: Weights, images: np.ndarray, targets: np.ndarray, dropout: float, rng: np.random.Generator
+    weights: Weights,
+    images: np.ndarray,
+    targets: np.ndarray,
+    dropout: float,
+    rng: np.random.Generator,
+    loss: LossAndGradient = cross_entropy,
 ) -> tuple[float, Weights]:
     """The batch's summed loss and its gradient, with dropout before the last layer."""
     blocks = _run_blocks(weights, images)
@@ -57,7 +65,7 @@ def gradients(
         layers.append((f"dense{layer}", inputs, gate))
         values = inputs @ weights[f"dense{layer}"] + weights[f"dense{layer}.bias"]
 
-    losses, back = cross_entropy(values, targets)
+    losses, back = loss(values, targets)
     found = {}
     for name, inputs, gate in reversed(layers):
         found |= {name: inputs.T @ back, f"{name}.bias": back.sum(axis=0)}

@@ -7,12 +7,16 @@ which Spark reduces before the shuffle, so a group may hold any share of the row
 from collections.abc import Callable, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyray.functions import logits
 from tallyray.functions.labels import label_name, unhealthy
 from tallyray.functions.numeric import ratio_or_zero
+from tallyray.kernels.arrays import to_matrix
+from tallyray.operators.tasks import map_columns
 
 SCREENING_METRICS = ("accuracy", "precision", "recall", "f1")
 
@@ -48,9 +52,15 @@ def with_probabilities(scored: DataFrame, decimals: int | None = None) -> DataFr
     return _with_softmax_terms(scored, "probabilities", partial(logits.softmax, decimals=decimals))
 
 
-def with_loss(predictions: DataFrame) -> DataFrame:
-    """Add each row's cross-entropy ``loss`` to the result of :func:`with_predictions`."""
-    return _with_softmax_terms(predictions, "loss", partial(logits.cross_entropy, actual=F.col("actual")))
+def with_loss(predictions: DataFrame, loss: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Add each row's ``loss`` to the result of :func:`with_predictions`: the cross-entropy, or a caller's own."""
+    if loss is None:
+        return _with_softmax_terms(predictions, "loss", partial(logits.cross_entropy, actual=F.col("actual")))
+
+    def compute(batch: pa.RecordBatch) -> list:
+        return [loss(to_matrix(batch["logits"]), batch["actual"].to_numpy())]
+
+    return map_columns(predictions, compute, "loss double")
 
 
 def accuracy(predictions: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:

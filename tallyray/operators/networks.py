@@ -23,6 +23,7 @@ from tallyray.operators.images import PixelScaling
 from tallyray.operators.tasks import map_columns
 
 ImageModel = Callable[[np.ndarray], np.ndarray]
+ImageTransform = Callable[[np.ndarray], np.ndarray]
 
 _SCORED_AT_ONCE = 32
 
@@ -55,6 +56,8 @@ class Layout:
 
     def layers(self, side: int = IMAGE_SIDE) -> Iterator[Layer]:
         """The layers in order, for square images of the given side."""
+        if side < 1 or side % 2 ** len(self.channels):
+            raise ValueError(f"{len(self.channels)} poolings cannot halve a side of {side}")
         depth = 1
         for number, units in enumerate(self.channels):
             yield Layer("conv", f"conv{number}", units, (3, 3, depth))
@@ -96,16 +99,16 @@ class Network:
     def from_table(cls, units: DataFrame, name: str, side: int = IMAGE_SIDE, dtype: type = np.float64) -> "Network":
         """Load a network from a weight table, which must hold exactly the units of its layout.
 
-        Without ``pixel_mean`` and ``pixel_sd`` columns the network is taken to expect pixels divided by 255.
+        Without ``pixel_mean`` and ``pixel_sd`` columns the network is taken to expect pixels divided by 255,
+        and without ``image_side``, images of the given ``side``.
         """
-        layers = list(LAYOUTS[name].layers(side))
-        expected = sum(layer.units for layer in layers)
+        expected = sum(layer.units for layer in LAYOUTS[name].layers())
         table = units.where(F.col("network") == name).limit(expected + 1).toArrow().sort_by("unit_no")
         if len(table) != expected:
             found = "more" if len(table) > expected else len(table)
             raise ValueError(f"network {name!r} has {expected} units, but the weight table holds {found} for it")
-        weights = {}
-        for layer_no, layer in enumerate(layers, start=1):
+        side, weights = table["image_side"][0].as_py() if "image_side" in units.columns else side, {}
+        for layer_no, layer in enumerate(LAYOUTS[name].layers(side), start=1):
             rows = table.filter(pc.field("layer_no") == layer_no)
             values = to_matrix(rows["weights"])
             weights[f"{layer.name}.bias"] = rows["bias"].to_numpy().reshape(layer.units)
@@ -138,10 +141,13 @@ class Network:
             "bias": np.array(biases, np.float32),
             "pixel_mean": np.full(len(units), self.scaling.mean),
             "pixel_sd": np.full(len(units), self.scaling.sd),
+            "image_side": np.full(len(units), self.side, np.int32),
         }
         return spark.createDataFrame(pa.table(columns))
 
-    def score(self, images: DataFrame, for_decisions: bool = False) -> DataFrame:
+    def score(
+        self, images: DataFrame, for_decisions: bool = False, transform: ImageTransform | None = None
+    ) -> DataFrame:
         """Replace gray ``pixels`` by the network's ``logits``. Only the weights are broadcast; the layout bounds them.
 
         ``for_decisions`` halves the time by working in single precision, except for images so close to a
@@ -157,6 +163,7 @@ class Network:
                 return convnet.logits(weights, scaling.apply(pixels, weights["dense0"].dtype).reshape(-1, side, side))
 
             def model(pixels: np.ndarray) -> np.ndarray:
+                pixels = transform(pixels.reshape(-1, side, side).astype(np.float64)) if transform else pixels
                 logits = run(quick, pixels).astype(np.float64)
                 if for_decisions and (close := _lead(logits) < _CLOSE_CALL).any():
                     logits[close] = run(precise, pixels[close])

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyray.kernels import imaging
-from tallyray.kernels.arrays import in_batches_of, to_bytes, to_lists, to_matrix
+from tallyray.kernels.arrays import in_batches_of, times_each_row, to_bytes, to_lists, to_matrix
 from tallyray.operators.images import PixelScaling
 from tallyray.operators.preparation import PreparedImages
 from tallyray.operators.splitting import TRAIN
@@ -70,7 +70,7 @@ class Components:
 
         def compute(batch: pa.RecordBatch) -> list:
             mean, loadings = shared.value
-            return [to_lists((scaling.apply(to_matrix(batch["pixels"])) - mean) @ loadings.T)]
+            return [to_lists(times_each_row(scaling.apply(to_matrix(batch["pixels"])) - mean, loadings.T))]
 
         return map_columns(images, compute, "scores array<double>", drops=["pixels"])
 

@@ -51,3 +51,9 @@ def configure(spark):
 def many_partitions(configure):
     """Keep small shuffles spread over several tasks, and joins shuffled, as they are on large tables."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+@pytest.fixture
+def pretend_cores(spark, monkeypatch):
+    """Let the library plan as if the cluster had a given number of cores."""
+    return lambda cores: monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
