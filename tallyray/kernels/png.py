@@ -1,46 +1,82 @@
-"""Pixels from the bytes of non-interlaced 8-bit PNG files.
+"""Pixels from the bytes of PNG files.
 
-Spark's image source only opens paths. Images here also arrive as table cells and archive members.
+Spark's image source only opens paths, cannot stream, and keeps the low byte of a 16-bit gray sample.
+Images here also arrive as table cells and in streams.
 """
 
 import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
-# Channels by PNG colour type: gray, RGB, gray with alpha, RGBA.
-_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
+# Samples per pixel and their possible bits, by PNG colour type: gray, RGB, palette, gray with alpha, RGBA.
+_SAMPLES = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+_PALETTE = 3
+
+# The first row and column of each pass and its steps down and across, without and with Adam7 interlacing.
+_PASSES = (
+    [(0, 0, 1, 1)],
+    [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)],
+)
 
 # Inflated bytes to gather before unfiltering them.
 _GATHERED_BYTES = 32 << 20
 
 
+class _Header(NamedTuple):
+    width: int
+    height: int
+    depth: int
+    colour: int
+    methods: int
+    interlaced: int
+
+    def passes(self) -> Iterator[tuple[tuple[slice, slice], int, int, int]]:
+        """Where the pixels of each pass go, its rows and columns, and the bytes of its filtered rows."""
+        for top, left, down, across in _PASSES[self.interlaced]:
+            rows, columns = len(range(top, self.height, down)), len(range(left, self.width, across))
+            if rows and columns:
+                size = rows * (1 + (columns * _SAMPLES[self.colour] * self.depth + 7) // 8)
+                yield np.s_[top::down, left::across], rows, columns, size
+
+
 def decode_all(contents: Sequence[bytes | None]) -> Iterator[tuple[int, np.ndarray]]:
-    """The position and ``(height, width, channels)`` pixels of every complete PNG, in no particular order."""
-    by_shape, gathered = defaultdict(dict), 0
+    """The position and 8-bit ``(height, width, channels)`` pixels of every complete PNG, in no particular order.
+
+    Palette entries become their colours, 16-bit samples keep their high byte, and short ones stretch over 0-255.
+    """
+    by_header, gathered = defaultdict(list), 0
     for position, content in enumerate(contents):
         if inflated := _inflate(content or b""):
-            shape, scanlines = inflated
-            by_shape[shape][position] = scanlines
-            gathered += scanlines.size
+            header, data, palette = inflated
+            by_header[header].append((position, data, palette))
+            gathered += data.size
         if gathered >= _GATHERED_BYTES or position == len(contents) - 1:
-            for shape, alike in by_shape.items():
-                yield from zip(alike, _unfilter(np.stack(list(alike.values())), *shape))
-            by_shape, gathered = defaultdict(dict), 0
+            for header, alike in by_header.items():
+                for (at, _, palette), samples in zip(alike, _samples(np.stack([data for _, data, _ in alike]), header)):
+                    if header.colour != _PALETTE:
+                        yield at, samples * (255 // (2 ** min(header.depth, 8) - 1))
+                    elif samples.max() < len(palette):
+                        yield at, palette[samples[:, :, 0]]
+            by_header, gathered = defaultdict(list), 0
 
 
 def channels(content: bytes | None) -> int | None:
     """The number of channels of a complete PNG, or None for anything else."""
     inflated = _inflate(content or b"")
-    return inflated[0][2] if inflated else None
+    if inflated and inflated[0].colour == _PALETTE:
+        return next((image.shape[2] for _, image in decode_all([content])), None)
+    return _SAMPLES[inflated[0].colour] if inflated else None
 
 
-def _inflate(content: bytes) -> tuple[tuple[int, int, int], np.ndarray] | None:
-    """The shape and filtered scanlines, if every chunk up to the end marker is there and passes its checksum."""
+def _inflate(content: bytes) -> tuple[_Header, np.ndarray, np.ndarray] | None:
+    """The header, filtered rows and palette, if every chunk up to the end marker is there and passes its checksum."""
     if not content.startswith(SIGNATURE):
         return None
     chunks, at = defaultdict(list), len(SIGNATURE)
@@ -52,17 +88,36 @@ def _inflate(content: bytes) -> tuple[tuple[int, int, int], np.ndarray] | None:
                 return None
             chunks[kind].append(content[at + 8 : end])
             at = end + 4
-        width, height, depth, colour, *methods = struct.unpack(">IIBBBBB", b"".join(chunks[b"IHDR"]))
-        if depth != 8 or colour not in _CHANNELS or any(methods) or not width * height:
+        header = _Header(*struct.unpack(">IIBBHB", b"".join(chunks[b"IHDR"])))
+        if header.depth not in _DEPTHS.get(header.colour, ()) or header.methods or header.interlaced > 1:
             return None
-        size, inflater = height * (1 + width * _CHANNELS[colour]), zlib.decompressobj()
+        size, inflater = sum(size for *_, size in header.passes()), zlib.decompressobj()
         data = inflater.decompress(b"".join(chunks[b"IDAT"]), size + 1)
-    except (struct.error, zlib.error, OverflowError):
+        palette = np.frombuffer(b"".join(chunks[b"PLTE"]), np.uint8).reshape(-1, 3)
+    except (struct.error, zlib.error, OverflowError, ValueError):
         return None
-    if len(data) != size or not inflater.eof:
+    if not size or len(data) != size or not inflater.eof:
         return None
-    scanlines = np.frombuffer(data, np.uint8).reshape(height, -1)
-    return ((height, width, _CHANNELS[colour]), scanlines) if scanlines[:, 0].max() <= 4 else None
+    start = 0
+    for _, rows, _, size in header.passes():
+        if max(data[start : start + size : size // rows]) > 4:
+            return None
+        start += size
+    return header, np.frombuffer(data, np.uint8), palette
+
+
+def _samples(data: np.ndarray, header: _Header) -> np.ndarray:
+    """The samples of many images with one header, each in a byte."""
+    count, each, depth = len(data), _SAMPLES[header.colour], header.depth
+    images, step = np.empty((count, header.height, header.width, each), np.uint8), max(1, each * depth // 8)
+    for where, rows, columns, size in header.passes():
+        scanlines, data = data[:, :size].reshape(count, rows, -1), data[:, size:]
+        values = _unfilter(scanlines, rows, (size // rows - 1) // step, step).reshape(count, rows, -1)
+        if depth < 8:
+            shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
+            values = (values[..., None] >> shifts & 2**depth - 1).reshape(count, rows, -1)[:, :, :columns]
+        images[:, *where] = values[:, :, :: max(1, depth // 8)].reshape(count, rows, columns, each)
+    return images
 
 
 def _unfilter(scanlines: np.ndarray, height: int, width: int, channels: int) -> np.ndarray:

@@ -6,7 +6,7 @@ A model that cannot be fitted has NaN coefficients and predicts null.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,6 +118,20 @@ class BilinearModel:
 Model = LinearModel | BilinearModel
 
 
+def model_from_terms(terms: Mapping[str, float | None], target: str) -> Model:
+    """The model whose ``terms()`` were stored, with null for an undefined coefficient."""
+
+    def values(*names: str) -> np.ndarray:
+        return np.array([terms[name] for name in names], float)
+
+    if "baseline" not in terms:
+        features = [name for name in terms if name != "intercept"]
+        return LinearModel(features, target, values(*features), *values("intercept"))
+    features = tuple(name.removesuffix("_slope") for name in terms if name.endswith("_slope"))
+    slopes, shifts = (values(*(f"{name}_{part}" for name in features)) for part in ("slope", "shift"))
+    return BilinearModel(features, target, slopes, shifts, *values("baseline"))
+
+
 def _z_basis(rows: Moments, scaling: Moments) -> np.ndarray:
     """The matrix that turns ``(1, x - origin)`` of a row into ``(1, z)`` under the given scaling."""
     basis = np.diag(np.r_[1, 1 / scaling.unit])

@@ -17,9 +17,9 @@ from tallyray.sources.outputs import OutputFolder
 STAGES = ("raw", "clipped", "cleaned")
 
 
-def fit_cleaning(posts: DataFrame) -> Column:
-    """A filter for the posts that are no interaction outliers and hold no sparse code."""
-    return fit_clipping(posts, TARGET).keeps() & holds_none_of(SPARSE_CODES)
+def fit_cleaning(posts: DataFrame, target: str = TARGET) -> Column:
+    """A filter for the posts whose ``target`` is no outlier and that hold no sparse code."""
+    return fit_clipping(posts, target).keeps() & holds_none_of(SPARSE_CODES)
 
 
 def by_stage(posts: DataFrame) -> DataFrame:
@@ -45,10 +45,10 @@ def clip_outliers_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return clip_per_group(read_posts(spark, data_dir), TARGET, ["page_id"]).withColumnRenamed("n", "n_posts")
 
 
-def clean_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Produce the modelling table: no interaction outliers, sparse hours or sparse type. Writes ``cleaned_posts``."""
+def clean_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET) -> DataFrame:
+    """Produce the modelling table: no ``target`` outliers, sparse hours or sparse type. Writes ``cleaned_posts``."""
     posts = read_posts(spark, data_dir)
-    return OutputFolder(spark, output_dir).write("cleaned_posts", posts.where(fit_cleaning(posts)))
+    return OutputFolder(spark, output_dir).write("cleaned_posts", posts.where(fit_cleaning(posts, target)))
 
 
 def drop_rare_categories(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

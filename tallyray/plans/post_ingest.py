@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyray.runtime import materialize
 from tallyray.sources import post_csv
+from tallyray.sources.csv_headers import HeadedLines
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.tables import input_path
 
@@ -35,6 +36,17 @@ def infer_post_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return post_csv.infer_column_types(post_csv.read_export_lines(spark, data_dir))
 
 
+def load_posts_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV exports by their own headers, in any column order, and list every value under its name and inferred type.
+
+    Of equal names in a header the first counts. Writes ``posts``, with a column per name, and the
+    ``quarantine`` of lines with a wrong field count or an unclosed quote.
+    """
+    headed = HeadedLines.of(post_csv.read_export_lines(spark, data_dir))
+    OutputFolder(spark, output_dir).write_all(posts=headed.table(), quarantine=headed.quarantine())
+    return headed.values()
+
+
 def merge_post_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert a batch of overlapping exports into the stored ``posts`` table and return one current row per post.
 

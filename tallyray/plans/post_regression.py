@@ -1,4 +1,4 @@
-"""Scaling the cleaned posts and fitting models of their interactions."""
+"""Scaling the cleaned posts and fitting models of their interactions, or of the outcome named as ``target``."""
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyray.domain import FEATURES, LIKES, OUTCOMES, REGRESSION_HOLDOUT_SEEDS, TARGET
+from tallyray.functions.numeric import constant
 from tallyray.operators.moments import Moments, MomentsWithGaps, grouped_moments
 from tallyray.operators.regression import (
     Model,
@@ -17,7 +18,8 @@ from tallyray.operators.regression import (
     product_name,
     z_score,
 )
-from tallyray.operators.splitting import TEST, TRAIN, fit_split, with_repeated_splits
+from tallyray.operators.regression_metrics import TOLERANCES, count_within, mean_squared_error
+from tallyray.operators.splitting import TEST, TRAIN, fit_split, is_train, with_repeated_splits
 from tallyray.plans.post_cleaning import fit_cleaning
 from tallyray.runtime import local_table
 from tallyray.sources.datasets import read_posts
@@ -31,20 +33,18 @@ SWEEP_RATES = (0.05, 0.1, 0.2, 0.5)
 NEGLIGIBLE_Z_MEAN = 1e-9
 NEGLIGIBLE_MSE = 1e-4
 
-_MOMENT_COLUMNS = (*FEATURES, TARGET, product_name(*BILINEAR_FEATURES))
 
-
-def fit_modelling_filter(posts: DataFrame) -> Column:
+def fit_modelling_filter(posts: DataFrame, target: str) -> Column:
     """A filter for the posts that models learn from: those that survive cleaning and have every feature."""
-    return fit_cleaning(posts) & F.expr(" and ".join(f"{name} is not null" for name in FEATURES))
+    return fit_cleaning(posts, target) & F.expr(" and ".join(f"{name} is not null" for name in FEATURES))
 
 
-def split_moments(posts: DataFrame, by: Sequence[str] = ()) -> Mapping[tuple, Moments]:
+def split_moments(posts: DataFrame, target: str, by: Sequence[str] = ()) -> Mapping[tuple, Moments]:
     """What the models need to know of each group's train and test posts, keyed by ``(*by, split)``."""
     first, second = BILINEAR_FEATURES
     with_product = posts.withColumn(product_name(first, second), F.col(first) * F.col(second))
-    found = grouped_moments(with_product, _MOMENT_COLUMNS, [*by, "split"])
-    return defaultdict(lambda: Moments.empty(_MOMENT_COLUMNS), found)
+    columns = (*FEATURES, target, product_name(first, second))
+    return defaultdict(lambda: Moments.empty(columns), grouped_moments(with_product, columns, [*by, "split"]))
 
 
 @dataclass(frozen=True)
@@ -57,31 +57,43 @@ class Holdout:
     test: Moments
 
     @classmethod
-    def of(cls, posts: DataFrame) -> "Holdout":
+    def of(cls, posts: DataFrame, target: str) -> "Holdout":
         """Clean, split and summarize. Only small summaries are shuffled, never the posts."""
-        used = fit_modelling_filter(posts)
+        used = fit_modelling_filter(posts, target)
         split = fit_split(posts.where(used), ["row_id"])
-        moments = split_moments(posts.where(used).withColumn("split", split))
+        moments = split_moments(posts.where(used).withColumn("split", split), target)
         return cls(used, split, moments[(TRAIN,)], moments[(TEST,)])
 
 
-def fit_models(train: Moments) -> dict[str, Model]:
-    """The three compared models of interactions: page likes alone, all features, and category times paid."""
+def fit_models(train: Moments, target: str) -> dict[str, Model]:
+    """The three compared models of the target: page likes alone, all features, and category times paid."""
     return {
-        "linear": fit_linear_by_descent(train, [LIKES], TARGET),
-        "multilinear": fit_linear_by_descent(train, FEATURES, TARGET),
-        "bilinear": fit_bilinear_by_descent(train, *BILINEAR_FEATURES, TARGET),
+        "linear": fit_linear_by_descent(train, [LIKES], target),
+        "multilinear": fit_linear_by_descent(train, FEATURES, target),
+        "bilinear": fit_bilinear_by_descent(train, *BILINEAR_FEATURES, target),
     }
 
 
-def apply_models(posts: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """One row per post and model, with the post's ``split``, its ``actual`` interactions and the ``predicted``."""
+def apply_models(posts: DataFrame, models: Mapping[str, Model], target: str) -> DataFrame:
+    """One row per post and model, with the post's ``split``, its ``actual`` target and the ``predicted``."""
     predictions = (model.predict().alias(name) for name, model in models.items())
-    wide = posts.select("row_id", "split", F.col(TARGET).alias("actual"), *predictions)
+    wide = posts.select("row_id", "split", F.col(target).alias("actual"), *predictions)
     long = wide.unpivot(["row_id", "split", "actual"], list(models), "model", "predicted")
     return long.select("row_id", "model", "split", "actual", "predicted")
 
 
+def error_table(predictions: DataFrame, train: Moments, test: Moments, target: str) -> DataFrame:
+    """Per model and split, the mean squared error and the shares of predictions within each of the ``TOLERANCES``."""
+    train_sd, test_sd = (constant(side.select([target]).sd[0]) for side in (train, test))
+    sd = F.when(is_train(), train_sd).otherwise(test_sd)
+    shares = (
+        F.when(sd.isNotNull(), count_within(tolerance * sd) / F.count("*")).alias(name)
+        for name, tolerance in TOLERANCES.items()
+    )
+    sides = predictions.groupBy("model", "split")
+    return sides.agg(F.count("*").alias("n"), mean_squared_error().alias("mse"), *shares)
+
+
 def coefficient_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFrame:
     """Every model's coefficients in original units."""
     rows = ((name, *term) for name, model in models.items() for term in model.terms().items())
@@ -94,14 +106,16 @@ def equation_table(spark: SparkSession, models: Mapping[str, Model]) -> DataFram
     return local_table(spark, rows, "model string, equation string")
 
 
-def standardize_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def standardize_posts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Split the cleaned, complete posts and turn features and target into z-scores by train statistics only.
 
     Writes the fitted means and standard deviations as ``scaling``.
     """
     posts = read_posts(spark, data_dir)
-    holdout = Holdout.of(posts)
-    scaling = holdout.train.select([*FEATURES, TARGET])
+    holdout = Holdout.of(posts, target)
+    scaling = holdout.train.select([*FEATURES, target])
     statistics = zip(scaling.columns, scaling.mean, scaling.sd)
     OutputFolder(spark, output_dir).write(
         "scaling", local_table(spark, statistics, "column_name string, mean double, sd double")
@@ -110,14 +124,14 @@ def standardize_posts(spark: SparkSession, data_dir: str, output_dir: str | None
         "row_id",
         holdout.split.alias("split"),
         F.array(*(z_score(scaling, name) for name in FEATURES)).alias("features"),
-        z_score(scaling, TARGET).alias("target"),
+        z_score(scaling, target).alias("target"),
     )
 
 
-def scaling_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def scaling_drift(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Check how well the train scaling also centres and scales the test posts, column by column."""
-    holdout = Holdout.of(read_posts(spark, data_dir))
-    train, test = (side.select([TARGET, *FEATURES]) for side in (holdout.train, holdout.test))
+    holdout = Holdout.of(read_posts(spark, data_dir), target)
+    train, test = (side.select([target, *FEATURES]) for side in (holdout.train, holdout.test))
     rows = []
     for split, side in ((TRAIN, train), (TEST, test)):
         z_mean = (side.mean - train.mean) / train.unit
@@ -128,10 +142,10 @@ def scaling_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def single_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_feature_lines(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Fit one straight line of interactions per feature by gradient descent, reported in original units."""
-    holdout = Holdout.of(read_posts(spark, data_dir))
-    lines = {name: fit_linear_by_descent(holdout.train, [name], TARGET) for name in FEATURES}
+    holdout = Holdout.of(read_posts(spark, data_dir), target)
+    lines = {name: fit_linear_by_descent(holdout.train, [name], target) for name in FEATURES}
     rows = (
         (name, *line.terms().values(), line.mse(holdout.train), line.mse(holdout.test), line.equation(["x"]))
         for name, line in lines.items()
@@ -140,17 +154,21 @@ def single_feature_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, schema)
 
 
-def learning_rate_sweep(spark: SparkSession, data_dir: str, rates: Sequence[float] = SWEEP_RATES) -> DataFrame:
+def learning_rate_sweep(
+    spark: SparkSession, data_dir: str, rates: Sequence[float] = SWEEP_RATES, target: str = TARGET
+) -> DataFrame:
     """Refit each single-feature line at several learning rates, to see whether the result depends on the rate."""
-    train = Holdout.of(read_posts(spark, data_dir)).train
-    lines = ((name, rate, fit_linear_by_descent(train, [name], TARGET, rate)) for name in FEATURES for rate in rates)
+    train = Holdout.of(read_posts(spark, data_dir), target).train
+    lines = ((name, rate, fit_linear_by_descent(train, [name], target, rate)) for name in FEATURES for rate in rates)
     rows = ((name, float(rate), line.scaled_weights[0], line.mse(train)) for name, rate, line in lines)
     return local_table(spark, rows, "feature string, rate double, scaled_slope double, train_mse double")
 
 
-def multilinear_descent_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multilinear_descent_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Fit interactions on all seven features by 300 gradient steps. Writes ``coefficients`` and ``equation``."""
-    model = fit_linear_by_descent(Holdout.of(read_posts(spark, data_dir)).train, FEATURES, TARGET)
+    model = fit_linear_by_descent(Holdout.of(read_posts(spark, data_dir), target).train, FEATURES, target)
     terms = model.terms()
     rows = zip(terms, [*model.scaled_weights, None], terms.values())
     return OutputFolder(spark, output_dir).write_all(
@@ -170,68 +188,72 @@ def multilinear_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, rows, "outcome string, term string, coefficient double, n bigint, mse double")
 
 
-def bilinear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bilinear_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET) -> DataFrame:
     """Fit interactions as a line in category times a line in paid promotion. Writes ``equation``."""
-    holdout = Holdout.of(read_posts(spark, data_dir))
-    model = fit_bilinear_by_descent(holdout.train, *BILINEAR_FEATURES, TARGET)
+    holdout = Holdout.of(read_posts(spark, data_dir), target)
+    model = fit_bilinear_by_descent(holdout.train, *BILINEAR_FEATURES, target)
     OutputFolder(spark, output_dir).write("equation", equation_table(spark, {"bilinear": model}))
     values = {**model.terms(), "train_mse": model.mse(holdout.train), "test_mse": model.mse(holdout.test)}
     return local_table(spark, [values.values()], ", ".join(f"{name} double" for name in values))
 
 
-def coefficient_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+def coefficient_stability(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Fit the seven-feature model on the train and on the test posts, to see which coefficients hold still."""
-    holdout = Holdout.of(read_posts(spark, data_dir))
+    holdout = Holdout.of(read_posts(spark, data_dir), target)
     train, test = (
-        fit_linear_by_descent(side, FEATURES, TARGET, scaling=holdout.train).terms()
+        fit_linear_by_descent(side, FEATURES, target, scaling=holdout.train).terms()
         for side in (holdout.train, holdout.test)
     )
     rows = ((term, train[term], test[term], test[term] - train[term]) for term in train)
     return local_table(spark, rows, "term string, train_coefficient double, test_coefficient double, difference double")
 
 
-def model_equations(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_equations(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """State each of the three fitted models as an equation in original units, with its train and test error."""
-    holdout = Holdout.of(read_posts(spark, data_dir))
-    models = fit_models(holdout.train).items()
+    holdout = Holdout.of(read_posts(spark, data_dir), target)
+    models = fit_models(holdout.train, target).items()
     rows = ((name, model.equation(), model.mse(holdout.train), model.mse(holdout.test)) for name, model in models)
     return local_table(spark, rows, "model string, equation string, train_mse double, test_mse double")
 
 
-def predict_interactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_interactions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Apply the three fitted models to every post; those left out of modelling have split ``unused``.
 
     Writes ``predictions``.
     """
     posts = read_posts(spark, data_dir)
-    holdout = Holdout.of(posts)
+    holdout = Holdout.of(posts, target)
     marked = posts.withColumn("split", F.when(holdout.used, holdout.split).otherwise("unused"))
-    return OutputFolder(spark, output_dir).write("predictions", apply_models(marked, fit_models(holdout.train)))
+    predictions = apply_models(marked, fit_models(holdout.train, target), target)
+    return OutputFolder(spark, output_dir).write("predictions", predictions)
 
 
 def regression_repeated_holdout(
-    spark: SparkSession, data_dir: str, seeds: Sequence[int] = REGRESSION_HOLDOUT_SEEDS
+    spark: SparkSession, data_dir: str, seeds: Sequence[int] = REGRESSION_HOLDOUT_SEEDS, target: str = TARGET
 ) -> DataFrame:
     """Compare the three models' test error on independent splits, each scaled and fitted on its own train posts."""
     posts = read_posts(spark, data_dir)
-    moments = split_moments(with_repeated_splits(posts.where(fit_modelling_filter(posts)), ["row_id"], seeds), ["seed"])
+    used = posts.where(fit_modelling_filter(posts, target))
+    moments = split_moments(with_repeated_splits(used, ["row_id"], seeds), target, ["seed"])
     rows = []
     for seed in seeds:
         train, test = moments[seed, TRAIN], moments[seed, TEST]
-        rows += [(seed, name, train.n, test.n, model.mse(test)) for name, model in fit_models(train).items()]
+        rows += [(seed, name, train.n, test.n, model.mse(test)) for name, model in fit_models(train, target).items()]
     return local_table(spark, rows, "seed int, model string, n_train bigint, n_test bigint, test_mse double")
 
 
-def likes_line_per_page(spark: SparkSession, data_dir: str) -> DataFrame:
+def likes_line_per_page(spark: SparkSession, data_dir: str, target: str = TARGET) -> DataFrame:
     """Fit the least-squares line of interactions against page likes separately for every page."""
-    posts = read_posts(spark, data_dir).where(F.col(LIKES).isNotNull() & F.col(TARGET).isNotNull())
+    posts = read_posts(spark, data_dir).where(F.col(LIKES).isNotNull() & F.col(target).isNotNull())
     pages = posts.groupBy("page_id").agg(
         F.count("*").alias("n"),
-        F.when(F.min(LIKES) < F.max(LIKES), F.try_divide(F.covar_pop(LIKES, TARGET), F.var_pop(LIKES))).alias("slope"),
-        F.covar_pop(LIKES, TARGET).alias("covariance"),
-        F.var_pop(TARGET).alias("variance"),
+        F.when(F.min(LIKES) < F.max(LIKES), F.try_divide(F.covar_pop(LIKES, target), F.var_pop(LIKES))).alias("slope"),
+        F.covar_pop(LIKES, target).alias("covariance"),
+        F.var_pop(target).alias("variance"),
         F.avg(LIKES).alias("mean_likes"),
-        F.avg(TARGET).alias("mean_target"),
+        F.avg(target).alias("mean_target"),
     )
     slope = F.col("slope")
     mse = F.col("variance") - slope * F.col("covariance")

@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyray.domain import TARGET
-from tallyray.functions.numeric import constant
-from tallyray.operators.moments import Moments
 from tallyray.operators.ranking import box_stats, fit_quantile_buckets
 from tallyray.operators.regression import Model
-from tallyray.operators.regression_metrics import TOLERANCES, actual_and_predicted, count_within, mean_squared_error
-from tallyray.operators.splitting import TEST, TRAIN, fit_split, is_test, is_train
+from tallyray.operators.regression_metrics import actual_and_predicted
+from tallyray.operators.splitting import TEST, TRAIN, fit_split, is_test
 from tallyray.plans import post_regression
 from tallyray.plans.post_evaluation import BOX_KEYS
 from tallyray.plans.post_ingest import store_parsed_lines
@@ -20,49 +18,41 @@ from tallyray.sources.outputs import OutputFolder, scratch_table
 from tallyray.sources.tables import input_path
 
 
-def post_regression_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def post_regression_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str = TARGET
+) -> DataFrame:
     """Load, merge, clean and split CSV exports, fit the three models, and report each one's errors per split.
 
     ``data_dir`` holds a ``post_files`` table or the ``.csv`` files themselves. Writes ``lines`` (loaded and
     quarantined), ``cleaned_posts``, ``coefficients``, ``equations``, ``test_predictions``, ``box_stats``
     and ``metrics``. Rerun with the same folders, it carries on after the last finished table.
     """
-    output = OutputFolder.resumable(spark, output_dir, [input_path(spark, data_dir, "post_files")])
-    posts = output.step("cleaned_posts", lambda: _modelling_posts(store_parsed_lines(spark, data_dir, output)))
-    moments = post_regression.split_moments(posts)
+    output = OutputFolder.resumable(spark, output_dir, [input_path(spark, data_dir, "post_files")], target)
+    posts = output.step("cleaned_posts", lambda: _modelling_posts(store_parsed_lines(spark, data_dir, output), target))
+    moments = post_regression.split_moments(posts, target)
     train, test = moments[(TRAIN,)], moments[(TEST,)]
-    models = post_regression.fit_models(train)
+    models = post_regression.fit_models(train, target)
 
     def test_box_stats() -> DataFrame:
-        predictions = output.step("test_predictions", lambda: _test_predictions(posts, models))
+        predictions = output.step("test_predictions", lambda: _test_predictions(posts, models, target))
         return box_stats(actual_and_predicted(predictions), "value", BOX_KEYS)
 
+    predictions = post_regression.apply_models(posts, models, target)
     return output.steps(
         coefficients=lambda: post_regression.coefficient_table(spark, models),
         equations=lambda: post_regression.equation_table(spark, models),
         box_stats=test_box_stats,
-        metrics=lambda: _metrics(post_regression.apply_models(posts, models), train, test),
+        metrics=lambda: post_regression.error_table(predictions, train, test, target),
     )["metrics"]
 
 
-def _modelling_posts(lines: DataFrame) -> DataFrame:
+def _modelling_posts(lines: DataFrame, target: str) -> DataFrame:
     posts = scratch_table(post_csv.current_posts(lines))
-    used = posts.where(post_regression.fit_modelling_filter(posts))
+    used = posts.where(post_regression.fit_modelling_filter(posts, target))
     return used.withColumn("split", fit_split(used, ["row_id"]))
 
 
-def _test_predictions(posts: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+def _test_predictions(posts: DataFrame, models: Mapping[str, Model], target: str) -> DataFrame:
     test = posts.where(is_test())
-    quintile = fit_quantile_buckets(test, TARGET).number("actual")
-    return post_regression.apply_models(test, models).withColumn("quintile", quintile).drop("split")
-
-
-def _metrics(predictions: DataFrame, train: Moments, test: Moments) -> DataFrame:
-    train_sd, test_sd = (constant(side.select([TARGET]).sd[0]) for side in (train, test))
-    sd = F.when(is_train(), train_sd).otherwise(test_sd)
-    shares = (
-        F.when(sd.isNotNull(), count_within(tolerance * sd) / F.count("*")).alias(name)
-        for name, tolerance in TOLERANCES.items()
-    )
-    sides = predictions.groupBy("model", "split")
-    return sides.agg(F.count("*").alias("n"), mean_squared_error().alias("mse"), *shares)
+    quintile = fit_quantile_buckets(test, target).number("actual")
+    return post_regression.apply_models(test, models, target).withColumn("quintile", quintile).drop("split")

@@ -12,7 +12,7 @@ from tallyray.domain import MAIN_SEED
 from tallyray.functions.labels import label_name, unhealthy
 from tallyray.functions.numeric import exact_sum
 from tallyray.operators.augmentation import augment
-from tallyray.operators.images import measure, scale_pixels
+from tallyray.operators.images import measure, scale_pixels, sums_by_position
 from tallyray.operators.preparation import PreparedImages, Spread, prepare_images
 from tallyray.operators.resampling import assign_batches, class_sizes, rebalance
 from tallyray.operators.splitting import TRAIN, fit_split, is_train
@@ -31,9 +31,11 @@ TARGET_PER_NORMAL = Fraction(7, 16)
 NEGLIGIBLE_SCALED_MEAN = 1e-6
 
 
-def read_prepared(spark: SparkSession, data_dir: str, keep_pixels: bool = True) -> PreparedImages:
+def read_prepared(
+    spark: SparkSession, data_dir: str, keep_pixels: bool = True, side: int | None = None
+) -> PreparedImages:
     """The folder's ``xray_images`` under the main split, with the statistics that every image job shares."""
-    images = read_images(spark, data_dir).select("image_id", "label", "pixels")
+    images = read_images(spark, data_dir, side).select("image_id", "label", "pixels")
     return prepare_images(images, keep_pixels=keep_pixels)
 
 
@@ -55,6 +57,16 @@ def xray_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each disease brightens or darkens the chest: each class's mean X-ray, less the normal one, by pixel."""
+    sums = sums_by_position(read_images(spark, data_dir), "label")
+    n, total, squares = (F.col(name) for name in ("n", "total", "squares"))
+    mean = total.cast("double") / n
+    normal = F.max(F.when(F.col("label") == 0, mean)).over(Window.partitionBy("pixel_row", "pixel_column"))
+    described = {"mean": mean, "sd": F.sqrt(n * squares - total * total) / n, "above_normal": mean - normal}
+    return sums.withColumns(described).drop("total", "squares")
+
+
 def prepare_xray_dataset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the X-rays, drop the badly exposed ones and scale the pixels, all by train statistics.
 

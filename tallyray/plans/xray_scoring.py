@@ -1,7 +1,7 @@
 """Scoring X-rays with saved networks. No image affects another's result.
 
 The networks come from ``weights_dir``, which defaults to ``data_dir``. It holds a ``net_weights`` table,
-or is the output folder of a training run.
+or is the output folder of a training run. Images are resized to the side that the network was trained on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,10 @@ def read_network(spark: SparkSession, folder: str, name: str) -> Network:
 
 
 def _scored(spark: SparkSession, data_dir: str, weights_dir: str | None, name: str) -> DataFrame:
-    images = read_images(spark, data_dir).select("image_id", "label", "pixels")
+    network = read_network(spark, weights_dir or data_dir, name)
+    images = read_images(spark, data_dir, network.side).select("image_id", "label", "pixels")
     images = spread(images, "image_id") if LAYOUTS[name].channels else images
-    return with_probabilities(with_predictions(read_network(spark, weights_dir or data_dir, name).score(images)))
+    return with_probabilities(with_predictions(network.score(images)))
 
 
 def _screened(spark: SparkSession, data_dir: str, weights_dir: str | None, name: str) -> DataFrame:
@@ -68,10 +69,11 @@ def cnn_on_reconstructions(
     spark: SparkSession, data_dir: str, weights_dir: str | None = None, share: float = KEPT_VARIANCE
 ) -> DataFrame:
     """Compare the saved screening network's metrics on the prepared X-rays and on their 8-bit reconstructions."""
-    prepared = read_prepared(spark, data_dir)
+    network = read_network(spark, weights_dir or data_dir, "cnn")
+    prepared = read_prepared(spark, data_dir, side=network.side)
     originals = prepared.kept().select("split", "label", "pixels")
     rebuilt = fit_components(prepared, share).reconstruct(originals, quantized=True).select(*originals.columns)
     variants = {"original": originals, "reconstructed": rebuilt.where(F.col("pixels").isNotNull())}
     images = union_all(rows.withColumn("variant", F.lit(variant)) for variant, rows in variants.items())
-    scored = read_network(spark, weights_dir or data_dir, "cnn").score(images, for_decisions=True)
+    scored = network.score(images, for_decisions=True)
     return screening_report(with_predictions(scored), ["variant", "split"])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyray.domain import CLASS_FOLDERS, IMAGE_SIDE
 from tallyray.functions.numeric import without_nan
 from tallyray.sources import post_csv
-from tallyray.sources.image_files import decode_images, is_loaded, read_class_files
+from tallyray.sources.image_files import is_loaded, read_class_files
+from tallyray.sources.image_formats import decode_any_format
 from tallyray.sources.outputs import scratch_table
 from tallyray.sources.tables import has_table, read_table
 
@@ -24,13 +25,16 @@ def read_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(posts.select(row_id, no_page, *values), f"{data_dir} has neither posts.parquet nor CSV posts")
 
 
-def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``xray_images`` table, or the readable files of the folder's class folders."""
+def read_images(spark: SparkSession, data_dir: str, side: int | None = None) -> DataFrame:
+    """The ``xray_images`` table, or the readable files of the folder's class folders, resized to ``side`` if given."""
     if has_table(spark, data_dir, "xray_images"):
-        return read_table(spark, data_dir, "xray_images")
-    decoded = decode_images(read_class_files(spark, data_dir), (IMAGE_SIDE, IMAGE_SIDE)).where(is_loaded())
-    no_site = F.lit(None).cast("bigint").alias("site_id")
-    images = decoded.select(F.col("file_id").alias("image_id"), no_site, "label", "height", "width", "pixels")
+        images = read_table(spark, data_dir, "xray_images")
+        fitting = side is None or images.where((F.col("height") != side) | (F.col("width") != side)).isEmpty()
+        return images if fitting else resize_images(images, side, side, rounded=True)
+    side = side or IMAGE_SIDE
+    decoded = decode_any_format(read_class_files(spark, data_dir), side).where(is_loaded())
+    size = (f"{side} as height", f"{side} as width")
+    images = decoded.selectExpr("file_id as image_id", "bigint(null) as site_id", "label", *size, "pixels")
     return _stored(images, f"{data_dir} has neither xray_images.parquet nor images in {', '.join(CLASS_FOLDERS)}")
 
 

@@ -13,16 +13,17 @@ from tallyray.kernels import imaging, png
 from tallyray.kernels.arrays import to_lists
 from tallyray.operators.tasks import map_columns
 from tallyray.runtime import spread
-from tallyray.sources.tables import has_table, read_file_tree, read_table
+from tallyray.sources.file_tree import list_files, with_content
+from tallyray.sources.tables import has_table, read_table
 
 _UNREADABLE = np.empty(0, np.uint8)
 
 
 def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``xray_files`` table or, without one, all of its files."""
+    """The folder's ``xray_files`` table or, without one, all of its files, hidden and empty ones included."""
     if has_table(spark, data_dir, "xray_files"):
         return spread(read_table(spark, data_dir, "xray_files"), "file_id")
-    return read_file_tree(spark, data_dir)
+    return with_content(list_files(spark, data_dir), data_dir).drop("location")
 
 
 def read_class_files(spark: SparkSession, data_dir: str, folders: Mapping[str, int] = CLASS_FOLDERS) -> DataFrame:

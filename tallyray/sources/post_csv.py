@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tallyray.functions import csv_fields
 from tallyray.functions.csv_fields import DECIMAL_NUMBER, NULL_WORDS, WHOLE_NUMBER
 from tallyray.functions.numeric import is_finite
-from tallyray.runtime import broadcast_if_small, deal
+from tallyray.runtime import broadcast_if_small, collect_small, deal
+from tallyray.sources import storage
+from tallyray.sources.file_tree import list_files, with_content
 from tallyray.sources.outputs import OutputFolder, scratch_table
 from tallyray.sources.tables import file_identity, has_table, read_table
 from tallyray.sources.upserts import UpsertTable, newest_per_key
@@ -27,7 +29,10 @@ EXPORT_FIELDS = {
     "total_reach": "bigint",
     "total_interactions": "bigint",
 }
-EXPORT_PATTERN = "*.[cC][sS][vV]"
+EXPORT_ENDING, _EXPORT_PATTERN = ".csv", "*.[cC][sS][vV]"
+
+# What a column can be inferred to hold, from the narrowest type to the widest.
+INFERRED_TYPES = ("bigint", "double", "string")
 
 # Of several lines about one post, the greatest in this order is the current one.
 RECENCY = ("modified_at", "file_id", "line_no")
@@ -37,7 +42,28 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered lines of the folder's ``post_files`` table or, without one, of its ``.csv`` files."""
     if has_table(spark, data_dir, "post_files"):
         return split_lines(read_table(spark, data_dir, "post_files"))
-    return _read_csv_folder(spark, data_dir)
+    text = spark.read.text(data_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_EXPORT_PATTERN)
+    return _number_lines(text, data_dir).unionByName(_hidden_lines(list_files(spark, data_dir, EXPORT_ENDING), data_dir))
+
+
+def read_listed_lines(files: DataFrame, folder: str) -> DataFrame:
+    """Numbered lines of a stream's batch of listed files inside ``folder``."""
+    spark, hidden = files.sparkSession, _hidden_lines(files, folder)
+    visible = collect_small(files.where(~_is_hidden()).select("location"), "files in a batch")
+    if not visible:
+        return hidden
+    text = spark.read.text([storage.literal_pattern(row.location) for row in visible], lineSep="\n")
+    return _number_lines(text, folder).unionByName(hidden)
+
+
+def _is_hidden() -> Column:
+    """Whether Spark's text source passes over a file."""
+    return F.col("file_path").rlike(r"(\A|/)(\.|_[^=/]*(/|\z))")
+
+
+def _hidden_lines(files: DataFrame, folder: str) -> DataFrame:
+    hidden = with_content(files.where(_is_hidden()), folder)
+    return split_lines(hidden.withColumn("content", F.col("content").cast("string")))
 
 
 def split_lines(files: DataFrame) -> DataFrame:
@@ -47,9 +73,9 @@ def split_lines(files: DataFrame) -> DataFrame:
     return deal(numbered.withColumn("line_no", F.col("line_no") + 1), "file_id", F.shiftright("line_no", 8))
 
 
-def _read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def _number_lines(text: DataFrame, folder: str) -> DataFrame:
     """Large files are read in splits. A line's number is its place in its split plus the lines of earlier ones."""
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=EXPORT_PATTERN)
+    spark = text.sparkSession
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     lines = scratch_table(
         text.select(
@@ -157,7 +183,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         F.when(F.col("header") == "", "row_id").otherwise(F.col("header")).alias("column_name"),
         F.sum("n_values").over(column).alias("n_values"),
         F.sum("n_missing").over(column).alias("n_missing"),
-        F.get(F.lit([None, "bigint", "double", "string"]), F.max("generality").over(column)).alias("inferred_type"),
+        F.get(F.lit([None, *INFERRED_TYPES]), F.max("generality").over(column)).alias("inferred_type"),
     ).where(F.col("column_name").isNotNull())
 
 

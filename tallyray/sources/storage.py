@@ -1,5 +1,7 @@
 """Folder listings through the session's Hadoop file systems, so any storage that Spark reads will do."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString().rstrip("/")
 
 
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just ``path``, since Spark's readers take brackets and stars for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     system, location = _locate(spark, path)

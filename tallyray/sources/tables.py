@@ -1,4 +1,4 @@
-"""The input tables, each stored as ``<name>.parquet`` in a data folder, and folder trees of raw files."""
+"""The input tables, each stored as ``<name>.parquet`` in a data folder."""
 
 from collections.abc import Sequence
 
@@ -70,15 +70,3 @@ def file_identity(spark: SparkSession, folder: str, path: Column, modified: Colu
     relative = F.substr(path, F.lit(len(storage.qualified(spark, folder)) + 2))
     in_utc = F.timestamp_add("microsecond", F.unix_micros(modified), F.expr("timestamp_ntz'1970-01-01 00:00:00'"))
     return [F.xxhash64(relative).alias("file_id"), relative.alias("file_path"), in_utc.alias("modified_at")]
-
-
-def as_file_rows(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's ``binaryFile`` source, batch or streaming, in the shape of the file tables."""
-    identity = file_identity(binary_files.sparkSession, folder, F.col("path"), F.col("modificationTime"))
-    return binary_files.select(*identity, "content")
-
-
-def read_file_tree(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files at any depth of a folder. Spark passes over empty files and names starting with ``.`` or ``_``."""
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern)
-    return as_file_rows(reader.load(folder), folder)

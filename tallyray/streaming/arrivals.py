@@ -5,14 +5,18 @@ only what has arrived since, also after a stop in the middle of a batch. By defa
 caught up, which suits a scheduler. Given an interval such as ``every="30 seconds"``, it keeps watching.
 """
 
-import re
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyray.runtime import local_table
+from tallyray.sources import storage
+from tallyray.sources.file_tree import LISTING, list_files
 from tallyray.sources.outputs import OutputFolder
-from tallyray.sources.tables import SCHEMAS, as_file_rows, has_table, table_path
+from tallyray.sources.tables import SCHEMAS, has_table, table_path
 
 # A backlog is worked off in batches of at most this many input files.
 FILES_PER_BATCH = 10_000
@@ -20,42 +24,79 @@ FILES_PER_BATCH = 10_000
 # Spark would otherwise pass over a file that is a week older than the newest one it has seen.
 _FOREVER = "36500d"
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table's rows, with its declared schema, as Parquet files are added to it."""
     # A file stream refuses the path of a single file but accepts a pattern, which matches a folder as well.
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", table_path(data_dir, name))
+    literal = storage.literal_pattern(table_path(data_dir, name))
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxFileAge", _FOREVER).parquet(f"{literal[:-1]}[{literal[-1]}]")
 
 
-def stream_files(
-    spark: SparkSession, data_dir: str, name: str, pattern: str = "*", files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Rows of a file table as they arrive or, if the folder has no such table, its raw files as they land."""
-    if has_table(spark, data_dir, name):
-        return stream_table(spark, data_dir, name, files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    options = {"pathGlobFilter": pattern, "maxFilesPerTrigger": files_per_batch, "maxFileAge": _FOREVER}
-    return as_file_rows(reader.options(recursiveFileLookup=True, **options).load(data_dir), data_dir)
-
-
-def run_stream(writer: DataStreamWriter, output: OutputFolder, every: str | None) -> None:
+@dataclass(frozen=True)
+class Inbox:
+    """The rows of a file ``table`` as they arrive or, if the folder has no such table, its raw files as they land.
+
+    Spark's file stream would pass over empty and hidden files. Raw files are therefore entered in the
+    table ``arrivals`` of the output folder, each once, and it is that table which is streamed.
+    """
+
+    output: OutputFolder
+    data_dir: str
+    table: str
+    files_per_batch: int
+    ending: str = ""
+
+    @property
+    def is_raw(self) -> bool:
+        """Whether rows tell where each file lies instead of holding its ``content``."""
+        return not has_table(self.output.spark, self.data_dir, self.table)
+
+    @property
+    def _arrivals(self) -> str:
+        return f"{self.output.path}/arrivals"
+
+    def stream(self) -> DataFrame:
+        """The files that have arrived so far, and those that :meth:`look` finds later."""
+        if not self.is_raw:
+            return stream_table(self.output.spark, self.data_dir, self.table, self.files_per_batch)
+        self.look()
+        reader = self.output.spark.readStream.schema(LISTING).options(maxFilesPerTrigger=1, maxFileAge=_FOREVER)
+        return reader.parquet(self._arrivals)
+
+    def look(self) -> None:
+        """Enter the raw files that are new, a batch's worth per Parquet file."""
+        if not self.is_raw:
+            return
+        spark = self.output.spark
+        known = local_table(spark, [], LISTING)
+        if started := storage.exists(spark, self._arrivals):
+            known = spark.read.schema(LISTING).parquet(self._arrivals)
+        new = list_files(spark, self.data_dir, self.ending).join(known, "file_path", "left_anti")
+        if (count := new.count()) or not started:
+            writer = new.repartition(1 + count // self.files_per_batch).write.mode("append")
+            writer.option("maxRecordsPerFile", self.files_per_batch).parquet(self._arrivals)
+
+
+def run_stream(writer: DataStreamWriter, output: OutputFolder, every: str | None, inbox: Inbox | None = None) -> None:
     """Process everything that has arrived and then end or, with an interval, go on until the query is stopped."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     query = triggered.option("checkpointLocation", f"{output.path}/_checkpoint").start()
     try:
+        if every and inbox:
+            later = F.timestamp_seconds(F.lit(0)) + F.lit(every).cast("interval")
+            seconds = output.spark.range(1).select(F.unix_seconds(later)).first()[0]
+            while not query.awaitTermination(max(1, seconds)):
+                inbox.look()
         query.awaitTermination()
     finally:
         query.stop()
 
 
-def append_once(rows: DataFrame, output: OutputFolder, name: str, every: str | None) -> DataFrame:
+def append_once(rows: DataFrame, inbox: Inbox, name: str, every: str | None) -> DataFrame:
     """Append a stream exactly once to a Parquet table partitioned by ``status``, and return the whole table."""
-    path = f"{output.path}/{name}"
-    run_stream(rows.writeStream.format("parquet").partitionBy("status").option("path", path), output, every)
+    output, path = inbox.output, f"{inbox.output.path}/{name}"
+    run_stream(rows.writeStream.format("parquet").partitionBy("status").option("path", path), output, every, inbox)
     return output.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,7 +11,7 @@ from tallyray.operators.profiling import target_by_attribute
 from tallyray.sources import post_csv
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.upserts import UpsertTable
-from tallyray.streaming.arrivals import FILES_PER_BATCH, follow_changes, run_stream, stream_files, stream_table
+from tallyray.streaming.arrivals import FILES_PER_BATCH, Inbox, follow_changes, run_stream, stream_table
 
 
 def stream_post_upserts(
@@ -28,14 +28,14 @@ def stream_post_upserts(
     """
     output = OutputFolder(spark, output_dir)
     posts, lines = post_csv.stored_posts(output), output.child("lines")
+    inbox = Inbox(output, data_dir, "post_files", files_per_batch, post_csv.EXPORT_ENDING)
 
     def merge(files: DataFrame, batch_no: int) -> None:
-        parsed = post_csv.parse_lines(post_csv.split_lines(files))
-        posts.upsert(post_csv.loaded_lines(lines.step(f"batch-{batch_no:09d}", lambda: parsed, "status")))
+        numbered = post_csv.read_listed_lines(files, data_dir) if inbox.is_raw else post_csv.split_lines(files)
+        parsed = lines.step(f"batch-{batch_no:09d}", lambda: post_csv.parse_lines(numbered), "status")
+        posts.upsert(post_csv.loaded_lines(parsed))
 
-    exports = stream_files(spark, data_dir, "post_files", post_csv.EXPORT_PATTERN, files_per_batch)
-    texts = exports.withColumn("content", F.col("content").cast("string"))
-    run_stream(texts.writeStream.foreachBatch(merge), output, every)
+    run_stream(inbox.stream().writeStream.foreachBatch(merge), output, every, inbox)
     return posts.read().select(*post_csv.EXPORT_FIELDS, "file_id")
 
 

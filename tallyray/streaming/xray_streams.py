@@ -9,16 +9,17 @@ from tallyray.functions.labels import folder_label, label_name
 from tallyray.operators import classification_metrics as metrics
 from tallyray.plans.xray_scoring import read_network
 from tallyray.runtime import broadcast_if_small
+from tallyray.sources.file_tree import with_content
 from tallyray.sources.image_files import decode_images, is_loaded
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.upserts import UpsertTable
-from tallyray.streaming.arrivals import FILES_PER_BATCH, append_once, follow_changes, stream_files, stream_table
+from tallyray.streaming.arrivals import FILES_PER_BATCH, Inbox, append_once, follow_changes, stream_table
 
 
-def _arriving_files(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+def _arriving_files(inbox: Inbox) -> DataFrame:
     """Decoding costs far more than moving compressed files, so every batch is dealt out to all cores."""
-    files = stream_files(spark, data_dir, "xray_files", files_per_batch=files_per_batch)
-    return files.select("file_id", "file_path", "content").repartition(spark.sparkContext.defaultParallelism, "file_id")
+    files = inbox.stream().repartition(inbox.output.spark.sparkContext.defaultParallelism, "file_id")
+    return (with_content(files, inbox.data_dir) if inbox.is_raw else files).select("file_id", "file_path", "content")
 
 
 def stream_xray_ingest(
@@ -34,7 +35,8 @@ def stream_xray_ingest(
     ``status=rejected`` with a reason, or to ``status=ignored`` if it lies in no class folder.
     """
     labelled = F.col("label").isNotNull()
-    files = _arriving_files(spark, data_dir, files_per_batch).withColumn("label", folder_label("file_path"))
+    inbox = Inbox(OutputFolder(spark, output_dir), data_dir, "xray_files", files_per_batch)
+    files = _arriving_files(inbox).withColumn("label", folder_label("file_path"))
     decoded = decode_images(files.withColumn("content", F.when(labelled, F.col("content"))), (IMAGE_SIDE, IMAGE_SIDE))
     rows = decoded.select(
         "file_id",
@@ -47,7 +49,7 @@ def stream_xray_ingest(
         F.when(labelled, F.col("reason")).alias("reason"),
         F.when(labelled, F.col("status")).otherwise("ignored").alias("status"),
     )
-    stored = append_once(rows, OutputFolder(spark, output_dir), "images", every)
+    stored = append_once(rows, inbox, "images", every)
     return stored.select("file_id", "label", "status", "pixel_sum")
 
 
@@ -65,7 +67,8 @@ def stream_xray_diagnosis(
     reason. The network is read from ``weights_dir``, which defaults to ``data_dir``.
     """
     network = read_network(spark, weights_dir or data_dir, "multiclass_cnn")
-    images = decode_images(_arriving_files(spark, data_dir, files_per_batch), (network.side, network.side), packed=True)
+    inbox = Inbox(OutputFolder(spark, output_dir), data_dir, "xray_files", files_per_batch)
+    images = decode_images(_arriving_files(inbox), (network.side, network.side), packed=True)
     scored = metrics.with_probabilities(network.score(images)).withColumn("predicted", logits.argmax(F.col("logits")))
     rows = scored.select(
         "file_id",
@@ -76,7 +79,7 @@ def stream_xray_diagnosis(
         "reason",
         "status",
     )
-    stored = append_once(rows, OutputFolder(spark, output_dir), "diagnoses", every)
+    stored = append_once(rows, inbox, "diagnoses", every)
     return stored.where(is_loaded()).drop("reason", "status")
 
 
