@@ -1,13 +1,13 @@
 """Fetching some rows of a table of wide rows, such as images, without shuffling the others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyray.runtime import SMALL_TABLE_ROWS, materialize
 
-# The filter has a 64-bit word for every four keys, which lets about one stranger in 200 pass, up to this many words.
+# The filter has a 64-bit word for every two keys, which lets about one stranger in 150 pass, up to this many words.
 _MAX_WORDS = 1 << 22
-_BITS_PER_KEY = 5
+_BITS_PER_KEY = 2
 
 
 def gather(wide: DataFrame, wanted: DataFrame, key: str, broadcast_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
@@ -21,11 +21,8 @@ def gather(wide: DataFrame, wanted: DataFrame, key: str, broadcast_rows: int = S
 
 def sift(wide: DataFrame, wanted: DataFrame, key: str, count: int) -> tuple[DataFrame, DataFrame]:
     """The rows of ``wide`` that may have one of the ``count`` wanted keys, by a Bloom filter, and those that cannot."""
-    word = F.pmod(F.xxhash64(key), F.lit(min(_MAX_WORDS, 1 + count // 4)))
-    words = wanted.groupBy(word.alias("bloom_word")).agg(F.bit_or(_mask(key)).alias("bloom_bits"))
-    passes = (word == F.col("bloom_word")) & (F.col("bloom_bits").bitwiseAND(_mask(key)) == _mask(key))
-    return wide.join(F.broadcast(words), passes, "left_semi"), wide.join(F.broadcast(words), passes, "left_anti")
-
-
-def _mask(key: str) -> Column:
-    return F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({probe}, `{key}`) & 63))" for probe in range(_BITS_PER_KEY)))
+    word = F.pmod(F.xxhash64(key), F.lit(min(_MAX_WORDS, 1 + count // 2)))
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64({bit}, `{key}`) & 63))" for bit in range(_BITS_PER_KEY)))
+    bloom = F.broadcast(wanted.groupBy(word.alias("word_no")).agg(F.bitwise_not(F.bit_or(mask)).alias("unset")))
+    passes = (word == bloom["word_no"]) & (mask.bitwiseAND(bloom["unset"]) == 0)
+    return wide.join(bloom, passes, "left_semi"), wide.join(bloom, passes, "left_anti")

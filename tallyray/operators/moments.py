@@ -110,7 +110,8 @@ def grouped_moments(df: DataFrame, columns: Sequence[str], by: Sequence[Column |
 
 def _finite_means(df: DataFrame, columns: Sequence[str]) -> list[float]:
     """Each column's mean over all its finite values, or 0 without any."""
-    means = (F.expr(f"coalesce(avg(if(abs(double(`{name}`)) < double('inf'), `{name}`, null)), 0D)") for name in columns)
+    finite = (f"if(abs(double(`{name}`)) < double('inf'), `{name}`, null)" for name in columns)
+    means = (F.expr(f"coalesce(avg({values}), 0D)") for values in finite)
     return [float(mean) for mean in df.agg(*means).first()]
 
 

@@ -1,6 +1,7 @@
 """The chosen screening model as one storable whole: outlier bounds, scaling, components and kernel classifier."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -32,26 +33,27 @@ class ScreeningModel:
     machine: KernelMachines
 
     @classmethod
-    def fit(cls, prepared: PreparedImages, share: float, kernel: str = "poly", cost: float = 1.0) -> "ScreeningModel | None":
+    def fit(cls, prepared: PreparedImages, share: float, kernel: str = "poly", cost: float = 1.0) -> Self | None:
         """Fit on the train images; None if they have no components or lack a class."""
         components = fit_components(prepared, share)
         if not len(components.variances):
             return None
-        images = prepared.kept(TRAIN).select(F.col("image_id").alias("sample_id"), unhealthy().alias("actual"), "pixels")
+        images = prepared.kept(TRAIN).withColumns({"sample_id": F.col("image_id"), "actual": unhealthy()})
         train = TrainingSet.of(components.project(images).withColumnRenamed("scores", "features"))
         if not train.has_both_classes:
             return None
         return cls(prepared.side, prepared.brightness.bounds(), components, fit_kernel_svms(train, kernel, [cost]))
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> "ScreeningModel | None":
+    def from_table(cls, table: DataFrame) -> Self | None:
         """The model that :meth:`table` gave; None for a table without rows."""
         row = table.first()
         if row is None:
             return None
         arrays = (np.array(values) for values in (row.mean_image, row.loadings, row.variances))
         components = Components(PixelScaling(row.pixel_mean, row.pixel_sd), *arrays, row.total_variance)
-        machine = KernelMachines(Kernel(row.kernel, row.gamma, np.array(row.landmarks)), row.costs, np.array(row.weights))
+        kernel = Kernel(row.kernel, row.gamma, np.array(row.landmarks))
+        machine = KernelMachines(kernel, row.costs, np.array(row.weights))
         return cls(row.side, (row.min_sum, row.max_sum), components, machine)
 
     def table(self, spark: SparkSession) -> DataFrame:
@@ -65,6 +67,6 @@ class ScreeningModel:
         return local_table(spark, [row], MODEL_SCHEMA)
 
     def screen(self, images: DataFrame) -> DataFrame:
-        """Replace ``pixels`` by ``margin`` and ``predicted``, and tell by its ``pixel_sum`` if an image is an ``outlier``."""
+        """Replace ``pixels`` by ``margin`` and ``predicted``, and mark each ``outlier`` by its ``pixel_sum``."""
         flagged = images.withColumn("outlier", ~F.col("pixel_sum").between(*self.usual_sums))
         return self.machine(self.components.project(flagged).withColumnRenamed("scores", "features")).drop("cost")

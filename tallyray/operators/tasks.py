@@ -92,7 +92,12 @@ def _slices(batches: Iterator[pa.RecordBatch], dtype: type) -> Iterator[tuple[in
             yield start.as_py(), lane.as_py(), np.frombuffer(values.as_buffer(), dtype)
 
 
-def sample_rows(df: DataFrame, key: str, n: int, size: int, seed: int) -> pa.Table:
-    """A repeatable uniform sample of at most ``size`` of the ``n`` rows, for choosing cut points or landmarks."""
+def draw_sample(df: DataFrame, key: str, n: int, size: int, seed: int) -> DataFrame:
+    """A repeatable uniform sample of at most ``size`` of the ``n`` rows. Only about twice as many are ever sorted."""
     drawn = df.withColumn("draw", uniform(seed, "sample", key)).where(F.col("draw") * n < 2 * size + 50)
-    return drawn.orderBy("draw").limit(size).drop("draw").toArrow()
+    return drawn.orderBy("draw").limit(size).drop("draw")
+
+
+def sample_rows(df: DataFrame, key: str, n: int, size: int, seed: int) -> pa.Table:
+    """The rows of :func:`draw_sample`, for choosing cut points or landmarks."""
+    return draw_sample(df, key, n, size, seed).toArrow()

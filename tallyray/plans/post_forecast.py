@@ -58,7 +58,8 @@ def predict_exports(exports_dir: str, models_dir: str, output: OutputFolder) ->
 def _fit_target(posts: DataFrame, target: str) -> list[DataFrame]:
     holdout = post_regression.Holdout.of(posts, target)
     models = post_regression.fit_models(holdout.train, target)
-    predictions = post_regression.apply_models(posts.where(holdout.used).withColumn("split", holdout.split), models, target)
+    used = posts.where(holdout.used).withColumn("split", holdout.split)
+    predictions = post_regression.apply_models(used, models, target)
     coefficients = post_regression.coefficient_table(posts.sparkSession, models)
     metrics = post_regression.error_table(predictions, holdout.train, holdout.test, target)
     return [table.select(F.lit(target).alias("target"), "*") for table in (coefficients, metrics)]

@@ -37,7 +37,7 @@ def infer_post_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_posts_by_header(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load CSV exports by their own headers, in any column order, and list every value under its name and inferred type.
+    """Load CSV exports by their own headers, in any column order, listing each value by name and inferred type.
 
     Of equal names in a header the first counts. Writes ``posts``, with a column per name, and the
     ``quarantine`` of lines with a wrong field count or an unclosed quote.

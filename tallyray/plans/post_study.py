@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyray.domain import TARGET
 from tallyray.operators.ranking import box_stats, fit_quantile_buckets

@@ -58,7 +58,7 @@ def xray_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_mean_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where each disease brightens or darkens the chest: each class's mean X-ray, less the normal one, by pixel."""
+    """Show where each disease brightens or darkens the chest, by its mean X-ray and how it differs from normal."""
     sums = sums_by_position(read_images(spark, data_dir), "label")
     n, total, squares = (F.col(name) for name in ("n", "total", "squares"))
     mean = total.cast("double") / n

@@ -30,7 +30,8 @@ class HeadedLines:
         columns = F.sort_array(F.collect_list(F.struct("column_no", "column_name", "inferred_type"))).alias("columns")
         inferred = infer_column_types(numbered.where(~(is_header & csv_fields.has_open_quote(line))))
         files = inferred.groupBy("file_id").agg(columns)
-        headers = materialize(files.selectExpr("file_id", "columns.column_name as names", "columns.inferred_type as types"))
+        parts = ("columns.column_name as names", "columns.inferred_type as types")
+        headers = materialize(files.selectExpr("file_id", *parts))
         reason = (
             F.when(F.isnull("names"), "open_quote_in_header")
             .when(csv_fields.has_open_quote(line), "open_quote")
@@ -42,7 +43,8 @@ class HeadedLines:
 
     def quarantine(self) -> DataFrame:
         """The lines that are no data lines, whole, with their ``reason``."""
-        return self.lines.dropna(subset="reason").selectExpr("file_id", "line_no", "file_path", "reason", "line as raw_line")
+        refused = self.lines.dropna(subset="reason")
+        return refused.selectExpr("file_id", "line_no", "file_path", "reason", "line as raw_line")
 
     def values(self) -> DataFrame:
         """One row per data line and column name, with the value in the column of its file's ``inferred_type``."""

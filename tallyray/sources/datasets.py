@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyray.domain import CLASS_FOLDERS, IMAGE_SIDE
 from tallyray.functions.numeric import without_nan
+from tallyray.operators.images import resize_images
 from tallyray.sources import post_csv
 from tallyray.sources.image_files import is_loaded, read_class_files
 from tallyray.sources.image_formats import decode_any_format

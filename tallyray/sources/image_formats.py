@@ -33,7 +33,7 @@ _DECODED = "source_height int, source_width int, pixels array<float>"
 
 
 def decode_any_format(files: DataFrame, side: int) -> DataFrame:
-    """Replace each file's ``content`` by its ``format`` and ``status``: ``empty``, ``not_image``, ``damaged`` or ``loaded``.
+    """Replace ``content`` by its ``format`` and a ``status``: ``empty``, ``not_image``, ``damaged`` or ``loaded``.
 
     Loaded files also have their ``source_height`` and ``source_width``, and gray ``pixels`` of the given
     ``side``. The content alone decides, never the name. ``file_id`` must be unique.
@@ -114,6 +114,7 @@ def _read_staged(images: DataFrame, side: int) -> DataFrame:
         return [*zip(*shapes), to_lists(resized, np.float32)]
 
     name = F.split(F.substring_index("image.origin", "/", -1), r"\.")
-    named = images.select(name[0].cast("bigint").alias("file_id"), name[1].alias("layout"), "image.*").where("height > 0")
+    readable = images.where("image.height > 0")
+    named = readable.select(name[0].cast("bigint").alias("file_id"), name[1].alias("layout"), "image.*")
     stored = ["layout", "height", "nChannels", "data"]
     return map_columns(named.select("file_id", *stored), shrink, _DECODED, drops=stored, rows=8)

@@ -43,7 +43,8 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     if has_table(spark, data_dir, "post_files"):
         return split_lines(read_table(spark, data_dir, "post_files"))
     text = spark.read.text(data_dir, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=_EXPORT_PATTERN)
-    return _number_lines(text, data_dir).unionByName(_hidden_lines(list_files(spark, data_dir, EXPORT_ENDING), data_dir))
+    hidden = _hidden_lines(list_files(spark, data_dir, EXPORT_ENDING), data_dir)
+    return _number_lines(text, data_dir).unionByName(hidden)
 
 
 def read_listed_lines(files: DataFrame, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ COLOUR = np.dstack([GRAY, GRAY[::-1], GRAY // 3])
 DEEP_GRAY = GRAY.astype(np.uint16) * 256 + 201
 
 # The pass of each pixel in an 8 by 8 tile of an interlaced PNG.
-ADAM7 = np.array([list(map(int, row)) for row in "16462646 77777777 56565656 77777777 36463646 77777777 56565656 77777777".split()])
+ADAM7_ROWS = ("16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777")
+ADAM7 = np.array([list(map(int, row)) for row in ADAM7_ROWS])
 
 
 def any_png(samples, depth, colour, palette=None, interlaced=False) -> bytes:
@@ -41,7 +42,8 @@ def any_png(samples, depth, colour, palette=None, interlaced=False) -> bytes:
 def converted(spark, content, kind) -> bytes:
     """A PNG saved in another format by Java's own encoders."""
     java, saved = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
-    java.javax.imageio.ImageIO.write(java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(content)), kind, saved)
+    codecs = java.javax.imageio.ImageIO
+    codecs.write(codecs.read(java.java.io.ByteArrayInputStream(content)), kind, saved)
     return bytes(saved.toByteArray())
 
 
@@ -55,7 +57,8 @@ def test_every_kind_of_png_decodes(shape, interlaced):
             samples = rng.integers(0, 2**depth, (*shape, each))
             content = any_png(samples, depth, colour, palette[: 2**depth] if colour == 3 else None, interlaced)
             plain = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
-            assert np.array_equal(dict(png.decode_all([content]))[0], palette[samples[..., 0]] if colour == 3 else plain)
+            ((_, decoded),) = png.decode_all([content])
+            assert np.array_equal(decoded, palette[samples[..., 0]] if colour == 3 else plain)
 
 
 def test_a_colour_missing_from_the_palette_is_damage():
@@ -92,7 +95,8 @@ def tree(spark, tmp_path_factory):
 def test_each_file_of_any_format_gets_one_row_with_a_true_status(spark, tree):
     folder, files = tree
     rows = jobs.ingest_mixed_xray_formats(spark, folder).collect()
-    assert sorted((row.file_path, row.format, row.status) for row in rows) == sorted((n, *f[:2]) for n, f in files.items())
+    expected = sorted((name, kind, status) for name, (kind, status, _) in files.items())
+    assert sorted((row.file_path, row.format, row.status) for row in rows) == expected
     for row in rows:
         picture = files[row.file_path][2]
         if picture is None:

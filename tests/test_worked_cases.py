@@ -84,7 +84,8 @@ def test_mean_losses(spark, scores):
 
 def test_screening_metrics(spark, scores):
     brier = (1 / 16 + 1 / 4 + 1 / 16 + 1) / 4
-    assert_rows(xray_evaluation.screening_metrics(spark, scores), [(1, 5, "test", 1, 1, 1, 1, 0.5, 0.5, 0.5, 0.5, brier)])
+    expected = [(1, 5, "test", 1, 1, 1, 1, 0.5, 0.5, 0.5, 0.5, brier)]
+    assert_rows(xray_evaluation.screening_metrics(spark, scores), expected)
 
 
 def test_top_confusions(spark, scores):
@@ -93,9 +94,10 @@ def test_top_confusions(spark, scores):
 
 def test_class_mean_images(spark, tmp_path):
     images = [(1, 1, 0, 2, 2, [0, 10, 20, 30]), (2, 1, 0, 2, 2, [4, 10, 20, 50]), (3, 1, 2, 2, 2, [1, 15, 20, 255])]
-    normal = [(0, 0, 2, 2.0, 2.0, 0.0), (0, 1, 2, 10.0, 0.0, 0.0), (1, 0, 2, 20.0, 0.0, 0.0), (1, 1, 2, 40.0, 10.0, 0.0)]
-    sick = [(0, 0, 1, 1.0, 0.0, -1.0), (0, 1, 1, 15.0, 0.0, 5.0), (1, 0, 1, 20.0, 0.0, 0.0), (1, 1, 1, 255.0, 0.0, 215.0)]
-    expected = [*((0, *row) for row in normal), *((2, *row) for row in sick)]
+    normal = [(0, 0, 2, 2.0, 2.0), (0, 1, 2, 10.0, 0.0), (1, 0, 2, 20.0, 0.0), (1, 1, 2, 40.0, 10.0)]
+    sick = [(0, 0, 1, 1.0, 0.0, -1.0), (0, 1, 1, 15.0, 0.0, 5.0)]
+    sick += [(1, 0, 1, 20.0, 0.0, 0.0), (1, 1, 1, 255.0, 0.0, 215.0)]
+    expected = [*((0, *row, 0.0) for row in normal), *((2, *row) for row in sick)]
     assert_rows(class_mean_images(spark, write_table(tmp_path, "xray_images", images)), expected)
 
 
@@ -108,7 +110,8 @@ def test_statistics_of_huge_values_do_not_depend_on_row_order(spark, tmp_path, s
         (at, 1, None if at < 25 else 10**10 + int(likes[at]), *codes[at].tolist(), None, int(interactions[at]))
         for at in range(2000)
     ]
-    folder, x, y = write_table(tmp_path, "posts", rows[::step]), np.c_[likes, codes, np.ones(2000)][25:], interactions[25:]
+    folder = write_table(tmp_path, "posts", rows[::step])
+    x, y = np.c_[likes, codes, np.ones(2000)][25:], interactions[25:]
     about_likes = [
         next(row for row in job(spark, folder).collect() if set(names) <= set(row))
         for job, names in (
