@@ -112,7 +112,8 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, budget: Budget
 
     ordered = _sections(turns, budget).repartition("conv_id", "section")
     ordered = ordered.sortWithinPartitions("conv_id", "section", "place", "unnumbered", "turn", "role", "text")
-    return map_slices(ordered.select("conv_id", "section", "place", "role", "text"), windows, f"{_id_column(turns)}, {_WINDOW_COLUMNS}")
+    said = ordered.select("conv_id", "section", "place", "role", "text")
+    return map_slices(said, windows, f"{_id_column(turns)}, {_WINDOW_COLUMNS}")
 
 
 def audit_windows(windows: DataFrame) -> DataFrame:
@@ -138,7 +139,8 @@ def audit_windows(windows: DataFrame) -> DataFrame:
         rows = (row for batch in batches for row in batch.to_pylist())
         yield from _in_columns(summarize(*conversation) for conversation in groupby(rows, itemgetter("conv_id")))
 
-    texts = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", F.size("token_ids").alias("n_tokens"))
+    size = F.size("token_ids").alias("n_tokens")
+    texts = windows.select("conv_id", "first_turn", "n_repeated", "text", "loss_spans", size)
     ordered = texts.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
     return map_slices(ordered, audit, f"{_id_column(windows)}, {_AUDIT_COLUMNS}")
 
@@ -161,7 +163,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         whole_text().alias("text"),
     )
     long = hint_if_small(materialize(rows.groupBy("key").count().where(F.col("count") > budget.section_turns)))
-    short = rows.join(long, "key", "left_anti").selectExpr("key.conv_id", *order, "0L as section", "bigint(null) as place")
+    unranked = ("0L as section", "bigint(null) as place")
+    short = rows.join(long, "key", "left_anti").selectExpr("key.conv_id", *order, *unranked)
     if long.isEmpty():
         return short
     ranked = with_rank(rows.join(long, "key", "left_semi"), ["key"], order).withColumn("place", F.col("rank") - 1)
@@ -182,7 +185,8 @@ def _encoded_turns(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> I
         openings = {role: np.array([tokenizer.size, *ids]) for role, ids in zip(headers, header_ids)}
         bodies = [escape(row["text"]) for row in rows]
         for row, body, ids in zip(rows, bodies, tokenizer.encode(pa.array(bodies)).to_numpy(zero_copy_only=False)):
-            yield row | {"texts": (START + headers[row["role"]], body, f"{END}\n"), "ids": (openings[row["role"]], ids, closing)}
+            role = row["role"]
+            yield row | {"texts": (START + headers[role], body, f"{END}\n"), "ids": (openings[role], ids, closing)}
 
 
 def _windows(turns: list[dict], budget: Budget) -> Iterator[tuple]:
@@ -193,7 +197,8 @@ def _windows(turns: list[dict], budget: Budget) -> Iterator[tuple]:
     for members, first in choose_windows(sizes, roles, pinned, known, budget):
         texts = [part for member in members for part in turns[member]["texts"]]
         ids = [part for member in members for part in turns[member]["ids"]]
-        targets = [flag for member in members for flag in (False, member >= first and roles[member] == ASSISTANT, False)]
+        learned = (member >= first and roles[member] == ASSISTANT for member in members)
+        targets = [flag for body in learned for flag in (False, body, False)]
         edges = np.cumsum([0, *map(len, texts)]).tolist()
         spans = [(start, end) for start, end, target in zip(edges, edges[1:], targets) if target]
         mask = np.repeat(targets, [len(part) for part in ids])

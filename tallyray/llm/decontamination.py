@@ -106,7 +106,8 @@ def with_benchmark_matches(
         windows = store(_fingerprint_windows(fetch(texts, wanted), matching))
         details = hint_if_small(items.drop("fingerprint", "size"), F.size("shingles"))
         pairs = within_radius(windows, items, matching, store).join(details, "item")
-        similar = pairs.withColumn("similarity", _similarity()).where(F.col("similarity") >= matching.threshold - _ROUNDING)
+        least = matching.threshold - _ROUNDING
+        similar = pairs.withColumn("similarity", _similarity()).where(F.col("similarity") >= least)
         match = F.struct("item_id", "similarity", "distance", "first_word", F.col("size").alias("n_words"))
         best = F.min_by(match, F.struct(-F.col("similarity"), "first_word", "size", "distance"))
         per_item = similar.groupBy("key", "item_id").agg(best.alias("match"))
@@ -134,11 +135,12 @@ def _shingles(words: Column, width: Column) -> Column:
 
 def _describe_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     worded = benchmark.select("item_id", _words().alias("words")).where(F.size("words") > 0).distinct()
+    width = F.least(F.size("words"), F.lit(matching.shingle_words))
     items = worded.select(
         F.xxhash64("item_id", "words").alias("item"),
         "item_id",
         F.size("words").alias("size"),
-        F.sort_array(_shingles(F.col("words"), F.least(F.size("words"), F.lit(matching.shingle_words)))).alias("shingles"),
+        F.sort_array(_shingles(F.col("words"), width)).alias("shingles"),
     )
     again = F.filter("shingles", lambda shingle, at: F.get("shingles", at - 1) == shingle)
     return items.withColumns({"fingerprint": simhash(F.col("shingles")), "recurring": F.array_distinct(again)})

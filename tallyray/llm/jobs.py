@@ -21,7 +21,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """A table with all its columns. One that is too small to occupy every core is shared out among them."""
     path, cores = table_path(data_dir, name), spark.sparkContext.defaultParallelism
     table = spark.read.parquet(path)
-    return table.repartition(cores) if _BYTES_PER_SPLIT < storage.size(spark, path) < cores * _BYTES_PER_SPLIT else table
+    return table.repartition(cores) if 1 < storage.size(spark, path) / _BYTES_PER_SPLIT < cores else table
 
 
 def in_fold(fold: int, folds: int) -> Column:

@@ -192,7 +192,8 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the grams and scripts of every whole ``text`` under its ``lang``. Rows without a ``lang`` are ignored."""
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text().alias("text"))
-    languages = sorted(row.lang for row in collect_small(labelled.select("lang").distinct(), "languages", MAX_LANGUAGES))
+    named = collect_small(labelled.select("lang").distinct(), "languages", MAX_LANGUAGES)
+    languages = sorted(row.lang for row in named)
     width = _GRAMS + len(_SCRIPTS)
     if not languages:
         return LanguageModel([], np.zeros((0, width), np.int64))
@@ -209,7 +210,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         return totals
 
     tasks = max(1, labelled.rdd.getNumPartitions())
-    return LanguageModel(languages, sum_over_tasks(labelled, count, len(languages) * width, tasks, np.int64).reshape(-1, width))
+    counts = sum_over_tasks(labelled, count, len(languages) * width, tasks, np.int64)
+    return LanguageModel(languages, counts.reshape(-1, width))
 
 
 def _word_scores(words: _Words, weights: np.ndarray, writes: np.ndarray) -> np.ndarray:

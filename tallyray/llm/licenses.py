@@ -19,7 +19,9 @@ _SEPARATORS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s|\n")
 _ROUNDING = 1e-9
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
+) -> DataFrame:
     """Add ``licenses``: each ``license`` that a text holds with its best ``dice``, highest first, then by name.
 
     The whole text and each of its paragraphs, lines and sentences is compared with the ``templates``,
@@ -45,7 +47,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLA
     def scan(text: Column) -> Column:
         def matches(candidates: Column) -> Column:
             passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, mark) for mark in _SEPARATORS)))
-            closest = F.transform(passages, lambda passage: let(_bigrams(passage), lambda own: _closest(own, candidates, share)))
+            closest = F.transform(F.transform(passages, _bigrams), lambda own: _closest(own, candidates, share))
             found = F.filter(closest, lambda match: -match["negated"] >= threshold - _ROUNDING)
             return F.when(F.size(candidates) > 0, let(F.sort_array(found), _best_per_license)).otherwise(F.array())
 
@@ -70,7 +72,9 @@ def _bigrams(text: Column) -> Column:
 def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     """Two constants: every template's ``license`` and ``bigrams``, and all those bigrams together."""
     wordings = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    entries = F.transform(wordings, lambda pair: F.struct(pair[0].alias("license"), _bigrams(_normalized(pair[1])).alias("bigrams")))
+    entries = F.transform(
+        wordings, lambda pair: F.struct(pair[0].alias("license"), _bigrams(_normalized(pair[1])).alias("bigrams"))
+    )
     usable = spark.range(1).select(F.to_json(F.filter(entries, lambda entry: F.size(entry["bigrams"]) > 0))).first()[0]
     catalogue = F.from_json(F.lit(usable), "array<struct<license: string, bigrams: array<bigint>>>")
     return catalogue, F.array_distinct(F.flatten(catalogue["bigrams"]))
@@ -83,7 +87,8 @@ def _closest(bigrams: Column, templates: Column, share: float) -> Column:
         return F.size(template["bigrams"]).between(share * F.size(bigrams), F.size(bigrams) / share)
 
     def compare(template: Column) -> Column:
-        dice = 2 * F.size(F.array_intersect(bigrams, template["bigrams"])) / (F.size(bigrams) + F.size(template["bigrams"]))
+        wording = template["bigrams"]
+        dice = 2 * F.size(F.array_intersect(bigrams, wording)) / (F.size(bigrams) + F.size(wording))
         return F.struct((-dice).alias("negated"), template["license"].alias("license"))
 
     return F.array_min(F.transform(F.filter(templates, fits), compare))

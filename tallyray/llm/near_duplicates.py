@@ -125,7 +125,8 @@ def _rare_shingle_buckets(texts: DataFrame, likeness: Likeness, store: Store) ->
     shingles = store(texts.select("node", listed.alias("units")))
     members = shingles.select("node", F.size("units").alias("size"), F.explode("units").alias("bucket"))
     commonest_first = F.sort_array(F.collect_list(F.struct("n", "bucket")), asc=False)["bucket"]
-    ordered = members.join(_repeated_buckets(members), "bucket").groupBy("node", "size").agg(commonest_first.alias("all"))
+    shared = members.join(_repeated_buckets(members), "bucket")
+    ordered = shared.groupBy("node", "size").agg(commonest_first.alias("all"))
     # The half keeps rounding from excluding a pair that lies exactly on the threshold.
     reach = (F.col("commoner") + 1) * (1 + 1 / likeness.threshold) - F.col("size") + 0.5
     return (
@@ -163,4 +164,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"text_{end}")), end)
     exact = computed(similarity, "similarity double", a=F.col("text_a"), b=F.col("text_b"))
-    return pairs.select("a", "b", exact.alias("exact")).where(F.col("exact.similarity") >= likeness.threshold).drop("exact")
+    measured = pairs.select("a", "b", exact.alias("exact"))
+    return measured.where(F.col("exact.similarity") >= likeness.threshold).drop("exact")

@@ -25,7 +25,9 @@ WITH texts AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM texts
 ), windows AS (
     SELECT row_no, place,
-           string_agg(word, ' ') OVER (PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
+           string_agg(word, ' ') OVER (
+               PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+           ) AS five
     FROM placed QUALIFY place + 4 <= n
 ), repeated AS (
     SELECT row_no, place FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1
@@ -91,16 +93,18 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     has an empty ``clean_text`` and, having lost nothing, is not depleted.
     """
     key = F.struct(F.col(host).alias("host"), text_digest().alias("digest"))
+    site = F.struct("key.host").alias("site")
     described = F.transform(F.split(whole_text(), "\n"), _describe_line)
     with workspace(docs.sparkSession) as store:
         texts = store(docs.select(key.alias("key"), described.alias("lines")).dropDuplicates(["key"]))
-        hosts = texts.groupBy(F.struct("key.host").alias("site")).agg(F.count("*").alias("n_documents"))
-        mentions = texts.select(F.struct("key.host").alias("site"), F.explode(F.array_distinct("lines.line")).alias("line"))
+        hosts = texts.groupBy(site).agg(F.count("*").alias("n_documents"))
+        mentions = texts.select(site, F.explode(F.array_distinct("lines.line")).alias("line"))
         counts = mentions.dropna().groupBy("site", "line").count().where(F.col("count") > limits.always_allowed)
         limit = F.least(F.lit(limits.max_documents), limits.max_share * F.col("n_documents"))
-        frequent = store(counts.join(hint_if_small(store(hosts)), "site").where(F.col("count") > limit).select("site", "line"))
+        above = counts.join(hint_if_small(store(hosts)), "site").where(F.col("count") > limit)
+        frequent = store(above.select("site", "line"))
 
-        lines = texts.select("key", F.struct("key.host").alias("site"), F.inline("lines"))
+        lines = texts.select("key", site, F.inline("lines"))
         removals = materialize(
             lines.join(hint_if_small(frequent), ["site", "line"], "left_semi")
             .groupBy("key")
@@ -135,7 +139,8 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(this: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["window"] == this["window"]) | (F.get(ordered, at + 1)["window"] == this["window"])
+            previous, following = (F.get(ordered, at + step)["window"] for step in (-1, 1))
+            return (previous == this["window"]) | (following == this["window"])
 
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 

@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
         return [tokenizer.encode(batch["text"]).value_lengths() for tokenizer in versions.values()]
 
     counts = computed(count, ", ".join(f"n{at} bigint" for at in range(len(versions))), text=whole_text())
-    sized = docs.select("doc_id", "source", "lang", F.octet_length(whole_text()).alias("n_bytes"), counts.alias("counts"))
+    size = F.octet_length(whole_text()).alias("n_bytes")
+    sized = docs.select("doc_id", "source", "lang", size, counts.alias("counts"))
     each = [
         F.struct(F.lit(version).alias("tokenizer"), F.col(f"counts.n{at}").alias("n_tokens"))
         for at, version in enumerate(versions)

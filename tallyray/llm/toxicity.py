@@ -17,10 +17,11 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyray.functions.hashing import random_key, uniform
+from tallyray.functions.hashing import uniform
 from tallyray.kernels.arrays import to_lists
 from tallyray.llm.batches import computed, grouped, run_starts, split_words
 from tallyray.llm.frames import text_digest, unused_name, whole_text, workspace
+from tallyray.operators.tasks import draw_sample
 from tallyray.sources import storage
 
 # Common English insults.
@@ -66,7 +67,7 @@ _NEW_TEXT = 2
 
 
 def plain_forms(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each token in lower case with disguises such as ``1d10t``, ``i.d.i.o.t`` or ``idiooot`` undone, and which had any."""
+    """Each token in lower case without disguises like ``1d10t``, ``i.d.i.o.t`` or ``idiooot``, and which had one."""
     forms = pc.utf8_lower(pc.utf8_trim(tokens, _EDGE_MARKS))
     disguised = pc.match_substring_regex(forms, rf"\pL[^\pL\pM'’-]|[^\pL\pM'’-]\pL|{_STRETCHED}")
     undone = forms.filter(disguised)
@@ -148,7 +149,8 @@ class ToxicityModel:
         share = spark.read.parquet(f"{folder}/summary").first().toxic_share
         if not storage.exists(spark, f"{folder}/trees"):
             return cls(share)
-        lexicon, trees = spark.read.parquet(f"{folder}/lexicon").toArrow(), GBTClassificationModel.load(f"{folder}/trees")
+        lexicon = spark.read.parquet(f"{folder}/lexicon").toArrow()
+        trees = GBTClassificationModel.load(f"{folder}/trees")
         return cls(share, lexicon, trees, IsotonicRegressionModel.load(f"{folder}/calibration"))
 
 
@@ -168,7 +170,7 @@ def fit_toxicity_model(
     a class, in which case all texts do both.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    sample = F.broadcast(known.orderBy(random_key(seed, "toxicity", "doc_id"), "doc_id").limit(max_train_rows))
+    sample = F.broadcast(draw_sample(known, "doc_id", known.count(), max_train_rows, seed))
     labelled = docs.select("doc_id", whole_text().alias("text")).join(sample, "doc_id")
     with workspace(docs.sparkSession) as store:
         distinct = labelled.groupBy(text_digest().alias("digest"))
@@ -204,10 +206,11 @@ def _learn_lexicon(texts: DataFrame, toxic_share: float, size: int) -> pa.Table:
 
     words = texts.select("toxic", computed(distinct_words, "words array<string>", text=F.col("text")).alias("used"))
     uses = words.select("toxic", F.explode("used.words").alias("word"))
-    counts = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where("n > 1 and word != ''")
+    counts = uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
     toxic, n = F.col("toxic"), F.col("n")
-    strengths = dict(zip(_STRENGTHS, (strength(toxic, n - 1), strength(F.greatest(toxic - 1, F.lit(0)), n - 1), strength(toxic, n))))
-    ranked = counts.withColumns(strengths).fillna(0.0).where(F.greatest(*_STRENGTHS) >= WEAK)
+    views = strength(toxic, n - 1), strength(F.greatest(toxic - 1, F.lit(0)), n - 1), strength(toxic, n)
+    rated = counts.where("n > 1 and word != ''").withColumns(dict(zip(_STRENGTHS, views))).fillna(0.0)
+    ranked = rated.where(F.greatest(*_STRENGTHS) >= WEAK)
     return ranked.orderBy(F.desc("strength"), "word").limit(size).select("word", *_STRENGTHS).toArrow()
 
 
@@ -215,7 +218,8 @@ def _features(lexicon: pa.Table, view: Column) -> Column:
     def describe(batch: pa.RecordBatch) -> list[pa.Array]:
         return [to_lists(text_features(batch["text"], batch["view"].to_numpy(), lexicon))]
 
-    return array_to_vector(computed(describe, "values array<double>", text=whole_text(), view=view)["values"]).alias("features")
+    described = computed(describe, "values array<double>", text=whole_text(), view=view)
+    return array_to_vector(described["values"]).alias("features")
 
 
 def _margins(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:

@@ -49,9 +49,11 @@ def test_every_turn_comes_back_and_every_reply_is_learned_once(spark, many_parti
         None: [("system", "alone")],
     }
     numbers = {2: [0, 1, 1], 4: [-5, 9, None]}
-    rows = [(key, n, *turn) for key, turns in conversations.items() for n, turn in zip(numbers.get(key, range(99)), turns)]
+    numbered = {key: zip(numbers.get(key, range(99)), said) for key, said in conversations.items()}
+    rows = [(key, number, *turn) for key, said in numbered.items() for number, turn in said]
     random.Random(1).shuffle(rows)
-    turns = local_table(spark, rows, TURNS).withColumns(dict.fromkeys(["key", "section", "place", "rank"], F.lit("mine")))
+    clashing = dict.fromkeys(["key", "section", "place", "rank"], F.lit("mine"))
+    turns = local_table(spark, rows, TURNS).withColumns(clashing)
     windows = chat.format_conversations(turns, TOKENIZER, chat.Budget(100, 2, 50, section_turns))
 
     expected = []

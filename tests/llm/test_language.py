@@ -39,8 +39,8 @@ def test_the_path_is_the_best_of_all_paths():
 
 
 def test_spans_follow_the_language_but_not_a_stray_word(spark, model):
-    parts = [("late", f"{speech('late', 5, 40)} cab {speech('late', 6, 40)} stu"), ("early", f"abc {speech('early', 7, 30)}")]
-    parts += [("greek", "ΑΒΓ"), ("han", "日本語の本")]
+    parts = [("late", f"{speech('late', 5, 40)} cab {speech('late', 6, 40)} stu")]
+    parts += [("early", f"abc {speech('early', 7, 30)}"), ("greek", "ΑΒΓ"), ("han", "日本語の本")]
     text = "🙂 " + " – ".join(words for _, words in parts) + "!"
     row = model.identify(documents(spark, [(1, text)])).first()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts

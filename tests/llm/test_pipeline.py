@@ -19,9 +19,10 @@ def test_each_stage_removes_its_case_and_a_rerun_redoes_nothing(spark, tmp_path)
     copies = [(200, text(0)), (201, edited(prose(1, 100), {99}))]
     sharing = [(seed, f"{text(seed)}{seed} {' '.join(passage)}") for seed in (300, 301)]
     rows = [*clean, *toxic, *copies, *sharing, (400, text(400, *item)), *ODD]
+    labels = [(key, int(key >= 100)) for key, _ in clean[9:] + toxic[9:]]
     tables = {
         "documents": documents(spark, [(*row, len(row[1] or "")) for row in rows], ", n_chars bigint"),
-        "labels": local_table(spark, [(key, int(key >= 100)) for key, _ in clean[9:] + toxic[9:]], "doc_id bigint, toxic int"),
+        "labels": local_table(spark, labels, "doc_id bigint, toxic int"),
         "benchmark": local_table(spark, [(1, " ".join(item))], "item_id bigint, text string"),
     }
     for name, table in tables.items():

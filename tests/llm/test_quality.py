@@ -16,21 +16,25 @@ def statistics_by_sql(table):
 
 def test_statistics_worked_out_by_hand(spark):
     text = "a b c d e f\n#<é>\xa0🙂\n\n \na b c d e f\n \n#<é>\xa0🙂 "
-    (row,) = quality.with_text_statistics(documents(spark, [(1, text)])).select(*quality.STATISTICS, "base_failed").collect()
+    counted = quality.with_text_statistics(documents(spark, [(1, text)]))
+    (row,) = counted.select(*quality.STATISTICS, "base_failed").collect()
     assert tuple(row) == (14, 24, 6, 1, 14, True)
 
 
 def test_statistics_match_sql_on_odd_texts(spark):
     rng = random.Random(2)
-    texts = ["".join(rng.choices(["a ", "b\n", "a\x0b", "$\r\n", "\xa0", " "], k=rng.randint(0, 80))) for _ in range(200)]
+    pieces = ["a ", "b\n", "a\x0b", "$\r\n", "\xa0", " "]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 80))) for _ in range(200)]
     at_the_limit = [" ".join(prose(1, 5) + prose(2, count) + prose(1, 5)) for count in (39, 40)]
     docs = documents(spark, [*enumerate([*texts, *at_the_limit, "x " * 6, " ".join(prose(3, 40_000) * 2)]), *ODD])
-    assert_rows(quality.with_text_statistics(docs).select("doc_id", *quality.STATISTICS, "base_failed"), statistics_by_sql(docs))
+    counted = quality.with_text_statistics(docs).select("doc_id", *quality.STATISTICS, "base_failed")
+    assert_rows(counted, statistics_by_sql(docs))
 
 
 def test_the_report_on_generated_documents(spark, data):
     rows = jobs.report_quality(spark, data("sf0.001")).collect()
-    assert_rows([row[:7] for row in rows], statistics_by_sql(jobs.read_corpus_table(spark, data("sf0.001"), "documents")))
+    docs = jobs.read_corpus_table(spark, data("sf0.001"), "documents")
+    assert_rows([row[:7] for row in rows], statistics_by_sql(docs))
     assert all(row.kept == (not row.base_failed and not row.depleted) for row in rows)
 
 

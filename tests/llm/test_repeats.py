@@ -45,7 +45,8 @@ def test_spans_are_exact_however_the_corpus_is_sharded(spark, length, shard_byte
     rows = [*enumerate(texts), *ODD, *[(99, " ".join(prose(99, 80)))] * 2]
     found = repeats.with_repeated_spans(documents(spark, rows), length, shard_bytes)
     expected = spans_by_hand([(text or "").encode() for _, text in rows], length)
-    assert Counter((row.doc_id, row.key, str([list(span) for span in row.repeated_spans])) for row in found.collect()) == Counter(
+    listed = ((row.doc_id, row.key, str(list(map(list, row.repeated_spans)))) for row in found.collect())
+    assert Counter(listed) == Counter(
         (doc_id, "mine", str(spans)) for (doc_id, _), spans in zip(rows, expected)
     )
 

@@ -93,7 +93,8 @@ def recount(rows, version=RANKS.version):
 def test_totals_after_inserts_revisions_and_deletes_equal_a_recount(spark, tmp_path):
     ledger, other = TokenLedger(OutputFolder(spark, str(tmp_path))), Tokenizer("byte_bpe_50k.json")
     odd = [(*row, None, "en") for row in ODD]
-    first = [(1, "uno dos", "blog", "es"), (2, " ".join(prose(1, 30_000)), "blog", "en"), (3, "gone", "shop", None), *odd]
+    long = " ".join(prose(1, 30_000))
+    first = [(1, "uno dos", "blog", "es"), (2, long, "blog", "en"), (3, "gone", "shop", None), *odd]
     assert ledger.totals().collect() == [] and ledger.commit("first", counts(spark, first, RANKS, other))
     assert_rows(ledger.totals(), recount(first) + recount(first, other.version))
 
@@ -118,5 +119,6 @@ def test_a_batch_that_stops_before_its_commit_has_no_effect(spark, tmp_path):
 
 def test_a_delivery_sent_twice_counts_once(spark, data, tmp_path):
     once = rows_of(jobs.update_token_totals(spark, data("sf0.001"), str(tmp_path)))
-    assert_rows(once, recount(jobs.read_corpus_table(spark, data("sf0.001"), "documents").select("doc_id", "text", "source", "lang").collect()))
+    docs = jobs.read_corpus_table(spark, data("sf0.001"), "documents")
+    assert_rows(once, recount(docs.select("doc_id", "text", "source", "lang").collect()))
     assert_rows(jobs.update_token_totals(spark, data("sf0.001"), str(tmp_path)), once)

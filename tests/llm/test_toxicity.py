@@ -20,7 +20,8 @@ def test_features_worked_out_by_hand():
     texts = pa.array(["", "You are an ID1OT! so very very very stuuupid, grobnik", "you", "grobnik"])
     blank, insult, _, seen = (dict(zip(FEATURES, row)) for row in text_features(texts, np.array([2, 2, 2, 1]), lexicon))
     assert not any(blank.values())
-    assert list(insult.values()) == pytest.approx([0.2, 0.1, 0.1, 0, 0.3, 0.1, 0.1, 0.1, 0.1, 0.2, 0.2, 0.2, 3, math.log(11)])
+    tenths = [2, 1, 1, 0, 3, 1, 1, 1, 1, 2, 2, 2]
+    assert list(insult.values()) == pytest.approx([*np.divide(tenths, 10), 3, math.log(11)])
     assert (seen["weak_density"], seen["clear_density"]) == (1, 0)
 
 
@@ -28,12 +29,14 @@ def test_an_unlisted_insult_is_learned_and_a_saved_model_scores_alike(spark, tmp
     def text(seed):
         return " ".join(prose(seed, 30) + ["grobnik"] * (seed % 4 == 0))
 
-    labels = [(seed, int(seed % 4 == 0)) for seed in range(120)] + [(0, 0), (1, None), (None, 1), (2, 7), (-1, 0), (999, 1)]
+    labels = [(seed, int(seed % 4 == 0)) for seed in range(120)]
+    labels += [(0, 0), (1, None), (None, 1), (2, 7), (-1, 0), (999, 1)]
     docs = documents(spark, [*((seed, text(seed)) for seed in range(160)), *ODD, (501, " ".join(prose(1, 200_000)))])
     model = fit_toxicity_model(docs, local_table(spark, labels, LABELS), max_train_rows=110, n_trees=3)
     model.save(spark, f"{tmp_path}/model")
     scores = model.score(docs).select("doc_id", "features", "score").collect()
-    assert_rows(ToxicityModel.load(spark, f"{tmp_path}/model").score(docs).select("doc_id", "features", "score"), scores)
+    loaded = ToxicityModel.load(spark, f"{tmp_path}/model")
+    assert_rows(loaded.score(docs).select("doc_id", "features", "score"), scores)
     assert all(0 <= row.score <= 1 and row.features == "mine" for row in scores)
     assert sorted(row.doc_id for row in scores if row.score >= 0.5) == list(range(0, 160, 4))
     clean = model.drop_toxic(docs)
@@ -44,7 +47,8 @@ def test_an_unlisted_insult_is_learned_and_a_saved_model_scores_alike(spark, tmp
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(-4, 0)], 0.0), ([(-4, 1)], 1.0)])
 def test_without_two_classes_every_text_gets_their_share(spark, labels, score):
     docs = documents(spark, ODD)
-    assert {row.score for row in fit_toxicity_model(docs, local_table(spark, labels, LABELS)).score(docs).collect()} == {score}
+    model = fit_toxicity_model(docs, local_table(spark, labels, LABELS))
+    assert {row.score for row in model.score(docs).collect()} == {score}
 
 
 @pytest.mark.slow
