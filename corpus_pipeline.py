@@ -18,6 +18,9 @@ from tallyray.runtime import build_session
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.tables import table_path
 
+# A passage of over 50 words is longer than this in ordinary prose, while a stock phrase or a menu line is not.
+PASSAGE_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from those of ``docs`` that have ``labels``, and drop every document that scores as toxic."""
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut long repeated strings out of the texts, drop those with nothing left, and bring ``n_chars`` up to date."""
-    cut = repeats.remove_repeats(docs)
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
