@@ -20,6 +20,7 @@ from tallyray.llm.batches import computed, grouped
 from tallyray.llm.components import connected_components, contract, distinct_pairs, relabel
 from tallyray.llm.darts import band_hashes, dart_signatures, weighted_jaccard, weighted_shingles
 from tallyray.llm.frames import Store, hint_if_small, text_digest, unused_name, whole_text, workspace
+from tallyray.operators.gathering import sift
 from tallyray.runtime import materialize
 
 
@@ -55,9 +56,11 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Exactly one row of ``docs``, with all its columns, per class of ``near_duplicate_classes``: that of least id."""
     key = unused_name(docs, "key")
-    firsts = _classes(docs, likeness).select(F.struct("first.doc_id", "first.node").alias(key)).distinct()
+    linked = _classes(docs, likeness).where("class_size > 1").withColumn(key, F.struct("doc_id", "node"))
+    others = linked.where(F.col(key) != F.struct("first.doc_id", "first.node")).select(key)
     keyed = docs.withColumn(key, F.struct("doc_id", text_digest().alias("node")))
-    return keyed.dropDuplicates([key]).join(firsts, key, "left_semi").drop(key)
+    suspects, unique = sift(keyed, linked, key, linked.count())
+    return suspects.dropDuplicates([key]).join(others, key, "left_anti").unionByName(unique).drop(key)
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
@@ -79,7 +82,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         rows = store(relabel(relabel(rows, "root", roots), "root", merged))
         first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "node"))
         classes = rows.groupBy("root").agg(first.alias("first"), F.count("*").alias("class_size"))
-        return materialize(rows.join(store(classes), "root").select("doc_id", "first", "class_size"))
+        return materialize(rows.join(store(classes), "root").drop("root"))
 
 
 def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:

@@ -16,34 +16,6 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-TEXT_STATISTICS_SQL = r"""
-WITH texts AS (
-    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
-           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), placed AS (
-    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM texts
-), windows AS (
-    SELECT row_no, place,
-           string_agg(word, ' ') OVER (
-               PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
-           ) AS five
-    FROM placed QUALIFY place + 4 <= n
-), repeated AS (
-    SELECT row_no, place FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, five) > 1
-), covered AS (
-    SELECT row_no, count(DISTINCT word_no) AS n
-    FROM (SELECT row_no, unnest(range(place, place + 5)) AS word_no FROM repeated) GROUP BY row_no
-), lined AS (
-    SELECT *, [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
-    FROM texts
-)
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(text, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n, 0) AS n_repeat_words, n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed
-FROM lined LEFT JOIN covered USING (row_no)
-"""
-
 
 @dataclass(frozen=True)
 class LineLimits:

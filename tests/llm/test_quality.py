@@ -4,14 +4,14 @@ import random
 
 import duckdb
 
-from tallyray.llm import jobs, quality
+from tallyray.llm import jobs, quality, quality_sql
 from tests.llm.corpus import ODD, documents, prose
 from tests.support import assert_rows
 
 
-def statistics_by_sql(table):
+def report_by_sql(table):
     with duckdb.connect() as connection:
-        return connection.register("documents", table.toArrow()).sql(quality.TEXT_STATISTICS_SQL).fetchall()
+        return connection.register("documents", table.toArrow()).sql(quality_sql.QUALITY_REPORT).fetchall()
 
 
 def test_statistics_worked_out_by_hand(spark):
@@ -28,14 +28,14 @@ def test_statistics_match_sql_on_odd_texts(spark):
     at_the_limit = [" ".join(prose(1, 5) + prose(2, count) + prose(1, 5)) for count in (39, 40)]
     docs = documents(spark, [*enumerate([*texts, *at_the_limit, "x " * 6, " ".join(prose(3, 40_000) * 2)]), *ODD])
     counted = quality.with_text_statistics(docs).select("doc_id", *quality.STATISTICS, "base_failed")
-    assert_rows(counted, statistics_by_sql(docs))
+    assert_rows(counted, [row[:7] for row in report_by_sql(docs.selectExpr("doc_id", "text", "'' as source"))])
 
 
 def test_the_report_on_generated_documents(spark, data):
-    rows = jobs.report_quality(spark, data("sf0.001")).collect()
-    docs = jobs.read_corpus_table(spark, data("sf0.001"), "documents")
-    assert_rows([row[:7] for row in rows], statistics_by_sql(docs))
-    assert all(row.kept == (not row.base_failed and not row.depleted) for row in rows)
+    rows = jobs.report_quality(spark, data("sf0.01")).collect()
+    docs = jobs.read_corpus_table(spark, data("sf0.01"), "documents")
+    assert_rows(rows, report_by_sql(docs))
+    assert any(row.n_lines_removed for row in rows) and sum(row.kept for row in rows) > 0.8 * len(rows)
 
 
 def test_lines_go_only_where_many_different_documents_of_the_host_have_them(spark, many_partitions):
