@@ -6,6 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A strip of a matrix of this size stays in the processor's cache while every row passes over it.
+_CACHED_BYTES = 256 << 10
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A row per value of a non-empty column of equally long arrays, or of bytes read as ``uint8``."""
@@ -34,7 +37,8 @@ def to_bytes(rows: np.ndarray) -> pa.Array:
 
 def times_each_row(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``rows @ matrix``, one row at a time. A single product rounds a row differently by its place in the batch."""
-    return np.matmul(np.ascontiguousarray(rows)[:, None, :], matrix)[:, 0]
+    single, step = np.ascontiguousarray(rows)[:, None], 1 + _CACHED_BYTES // max(1, matrix[0].nbytes)
+    return sum(single[..., at : at + step] @ matrix[at : at + step] for at in range(0, len(matrix), step))[:, 0]
 
 
 def in_batches_of(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from tallyray.functions.hashing import uniform
 from tallyray.kernels.arrays import in_batches_of
@@ -20,6 +20,7 @@ BATCH_ROWS = 256
 # Partial sums are added up by a shuffle before they are collected if together they exceed this.
 COLLECTED_BYTES = 64 << 20
 
+_SLICES = StructType().add("start", LongType()).add("lane", LongType()).add("values", BinaryType())
 _SLICE_VALUES = 1 << 16
 _MAX_COLLECTED_PARTIALS = 512
 
@@ -73,9 +74,9 @@ def sum_over_tasks(
         for (start, lane), values in sums.items():
             yield _slice_row(start, lane, values)
 
-    slices = df.coalesce(tasks).mapInArrow(compute, "start bigint, lane bigint, values binary")
+    slices = df.coalesce(tasks).mapInArrow(compute, _SLICES)
     if tasks > room:
-        slices = slices.repartition(min(tasks, lanes * len(starts)), "start", "lane").mapInArrow(combine, slices.schema)
+        slices = slices.repartition(min(tasks, lanes * len(starts)), "start", "lane").mapInArrow(combine, _SLICES)
     total = np.zeros(size, dtype)
     for start, _, values in _slices(slices.toArrow().to_batches(), dtype):
         total[start : start + len(values)] += values

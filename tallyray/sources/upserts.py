@@ -42,7 +42,7 @@ class UpsertTable:
         absorbed = [part for part in _parts(batches) if part not in kept]
         if absorbed or not distinct_keys:
             rows = newest_per_key(union_all([rows, *map(self._read_part, absorbed)]), self.keys, self.order)
-        stored = self.folder.write(kept[0], rows)
+        stored = self.folder.write(kept[0], rows.sortWithinPartitions(*self.keys))
         for part in absorbed:
             self.folder.discard(part)
         return stored

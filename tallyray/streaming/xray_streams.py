@@ -8,7 +8,7 @@ from tallyray.functions import logits
 from tallyray.functions.labels import folder_label, label_name
 from tallyray.operators import classification_metrics as metrics
 from tallyray.plans.xray_scoring import read_network
-from tallyray.runtime import broadcast_if_small
+from tallyray.runtime import collect_small
 from tallyray.sources.file_tree import with_content
 from tallyray.sources.image_files import decode_images, is_loaded
 from tallyray.sources.outputs import OutputFolder
@@ -121,8 +121,11 @@ def stream_training_monitor(
     accuracy = UpsertTable(output.child("accuracy"), add_up(bitmaps).schema, keys, order=["n"])
 
     def store(changed: DataFrame) -> None:
-        touched = broadcast_if_small(blocks.upsert(changed, distinct_keys=True).select(*keys).distinct())
-        accuracy.upsert(add_up(blocks.read().join(touched, keys, "left_semi")), distinct_keys=True)
+        stored = blocks.upsert(changed, distinct_keys=True)
+        touched = collect_small(stored.select("run_id", "epoch").distinct(), "run epochs in a batch")
+        # As plain filters on sorted files, these skip the blocks of all other runs and epochs unread.
+        runs, epochs = (F.col(name).isin({row[name] for row in touched}) for name in ("run_id", "epoch"))
+        accuracy.upsert(add_up(blocks.read().where(runs & epochs)), distinct_keys=True)
 
     follow_changes(bitmaps, store, output, every)
     return accuracy.read()
