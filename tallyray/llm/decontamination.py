@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyray.llm.frames import Store, attach, fetch, hint_if_small, let, row_key, unused_name, whole_text, workspace
+from tallyray.operators.gathering import gather
 from tallyray.runtime import materialize, union_all
 
 _BITS = 64
@@ -102,7 +103,7 @@ def with_benchmark_matches(
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     with workspace(docs.sparkSession) as store:
         items = store(_describe_items(benchmark, matching))
-        wanted = store(_promising_windows(texts, items, matching, store))
+        wanted = store(_promising_windows(texts, items, matching))
         windows = store(_fingerprint_windows(fetch(texts, wanted), matching))
         details = hint_if_small(items.drop("fingerprint", "size"), F.size("shingles"))
         pairs = within_radius(windows, items, matching, store).join(details, "item")
@@ -146,11 +147,10 @@ def _describe_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return items.withColumns({"fingerprint": simhash(F.col("shingles")), "recurring": F.array_distinct(again)})
 
 
-def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching, store: Store) -> DataFrame:
+def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
     """Per ``key``, the ``windows`` with enough shingles of items of their size to reach the threshold."""
     width = F.least("size", F.lit(matching.shingle_words))
     known = items.select("size", F.explode("shingles").alias("shingle")).withColumn("shingle", F.xxhash64("shingle"))
-    known = hint_if_small(store(known.distinct()), limit=_BROADCAST_HASHES)
     widths = {matching.shingle_words, *(row[0] for row in items.select(width).distinct().collect())}
 
     worded = texts.select("key", _words().alias("words"))
@@ -169,7 +169,7 @@ def _promising_windows(texts: DataFrame, items: DataFrame, matching: Matching, s
     starts = F.sequence(F.greatest(F.col("place") + width - span, F.lit(0)), F.least("place", F.col("n_words") - span))
     needed = matching.threshold / (1 + matching.threshold) * (F.col("size") + span - 2 * (width - 1)) - _ROUNDING
     return (
-        shingles.join(known, "shingle")
+        gather(shingles, known.distinct(), "shingle", _BROADCAST_HASHES)
         .select("key", "n_words", "size", F.explode(starts).alias("first_word"))
         .groupBy("key", "n_words", "size", "first_word")
         .count()
