@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyray.llm.batches import Columns, computed, expand, joined_bytes, map_slices, run_starts
 from tallyray.llm.burrows_wheeler import MAX_SYMBOLS, repeated_ranges
-from tallyray.llm.frames import Store, attach, hint_if_small, let, row_key, unused_name, whole_text, workspace
+from tallyray.llm.frames import Store, attach, fetch, hint_if_small, let, row_key, unused_name, whole_text, workspace
 from tallyray.runtime import materialize
 
 MIN_BYTES = 400
@@ -51,8 +51,7 @@ def with_repeated_spans(
         ranges = _repeated_ranges(strings, min_bytes, anchor_sizes, shard_bytes, store)
         merged = let(F.sort_array(F.collect_list(F.struct("start", "end"))), _merge)
         spans = materialize(ranges.distinct().groupBy("key").agg(merged.alias(name)))
-    found = attach(docs, hint_if_small(spans, F.size(name)), row_key())
-    return found.withColumn(name, F.coalesce(name, F.array()))
+    return attach(docs, spans, row_key()).withColumn(name, F.coalesce(name, F.array()))
 
 
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -101,7 +100,7 @@ def _repeated_ranges(
     columns = f"key {key_type}, start int, size int, anchor bigint, digest bigint, copies int, periodic boolean"
     segments = store(map_slices(strings, partial(_segments, length=length, anchor_size=anchor_size), columns))
     sightings = segments.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("periodic").cast("int")).alias("n"))
-    shared = store(segments.join(hint_if_small(store(sightings.where("n > 1"))), "anchor", "left_semi"))
+    shared = store(fetch(segments.drop("periodic"), store(sightings.where("n > 1").drop("n")), "anchor"))
 
     variants = store(
         shared.groupBy("anchor", "digest", "size").agg(
@@ -111,8 +110,7 @@ def _repeated_ranges(
     loads = variants.groupBy("anchor").agg((F.sum("size") - F.max("size")).alias("load"))
     crowded = hint_if_small(store(loads.where((F.col("load") > shard_bytes) & F.lit(bool(longer)))))
     wanted = F.collect_list(F.struct("anchor", "digest", "copies", "first.start", "size")).alias("wanted")
-    requests = hint_if_small(store(variants.groupBy("first.key").agg(wanted)), F.size("wanted"))
-    sources = strings.drop("copies").join(requests, "key").dropDuplicates(["key"])
+    sources = fetch(strings.drop("copies"), store(variants.groupBy("first.key").agg(wanted))).dropDuplicates(["key"])
     pieces = store(map_slices(sources, _fetch, "anchor bigint, digest bigint, copies int, data binary"))
 
     shards = pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
