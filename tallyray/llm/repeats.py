@@ -48,10 +48,8 @@ def with_repeated_spans(
     anchor_sizes = sorted({max(1, min_bytes // 4), min_bytes - min_bytes // 16, min_bytes})
     strings = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("data"), F.lit(1).alias("copies"))
     with workspace(docs.sparkSession) as store:
-        ranges = _repeated_ranges(strings, min_bytes, anchor_sizes, shard_bytes, store)
-        merged = let(F.sort_array(F.collect_list(F.struct("start", "end"))), _merge)
-        spans = materialize(ranges.distinct().groupBy("key").agg(merged.alias(name)))
-    return attach(docs, spans, row_key()).withColumn(name, F.coalesce(name, F.array()))
+        spans = materialize(_repeated_spans(strings, min_bytes, anchor_sizes, shard_bytes, store))
+    return attach(docs, spans.withColumnRenamed("spans", name), row_key()).withColumn(name, F.coalesce(name, F.array()))
 
 
 def remaining_bytes(text: Column, spans: Column, whole_characters: bool = False) -> Column:
@@ -91,10 +89,10 @@ def _merge(ranges: Column) -> Column:
     return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))
 
 
-def _repeated_ranges(
+def _repeated_spans(
     strings: DataFrame, length: int, anchor_sizes: Sequence[int], shard_bytes: int, store: Store
 ) -> DataFrame:
-    """``key``, ``start`` and ``end`` of the runs of repeated windows in strings of ``key``, ``data`` and ``copies``."""
+    """The ``key`` and merged ``spans`` of those strings, given as ``key``, ``data`` and ``copies``, that have any."""
     anchor_size, *longer = anchor_sizes
     key_type = strings.schema["key"].dataType.simpleString()
     columns = f"key {key_type}, start int, size int, anchor bigint, digest bigint, copies int, periodic boolean"
@@ -118,8 +116,10 @@ def _repeated_ranges(
     found = store(map_slices(shards, search, "anchor bigint, digest bigint, first int, last int"))
     if not crowded.isEmpty():
         crowd = pieces.join(crowded, "anchor").select(F.struct("anchor", "digest").alias("key"), "data", "copies")
-        found = found.union(_repeated_ranges(crowd, length, longer, shard_bytes, store).select("key.*", "start", "end"))
-    return shared.join(found, ["anchor", "digest"]).selectExpr("key", "start + first as start", "start + last as end")
+        inner = store(_repeated_spans(crowd, length, longer, shard_bytes, store))
+        found = found.union(inner.select("key.*", F.inline("spans")))
+    placed = shared.join(found, ["anchor", "digest"]).selectExpr("key", "start + first as start", "start + last as end")
+    return placed.groupBy("key").agg(let(F.sort_array(F.collect_set(F.struct("start", "end"))), _merge).alias("spans"))
 
 
 def _segments(batches: Iterator[pa.RecordBatch], length: int, anchor_size: int) -> Iterator[Columns]:
