@@ -13,24 +13,25 @@ from pyspark.sql.types import StructType
 
 # What a task works on at once, whatever the session's Arrow batch size. A longer text is taken whole, on its own.
 SLICE_BYTES = 1 << 20
-SLICE_ROWS = 512
+
+# However short its text, a row needs working memory, so it counts as at least this many bytes.
+_ROW_BYTES = 2048
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in runs of at most ``SLICE_ROWS`` rows and ``SLICE_BYTES`` of strings and binaries."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows, in runs with at most ``size`` bytes of strings and binaries."""
     for batch in batches:
-        sizes = np.zeros(len(batch) + 1, np.int64)
+        sizes = np.zeros(len(batch), np.int64)
         for column in batch.columns:
             if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
-                sizes[1:] += pc.binary_length(column).fill_null(0).to_numpy()
-        before, start = np.cumsum(sizes), 0
+                sizes += pc.binary_length(column).fill_null(0).to_numpy()
+        before, start = np.r_[0, np.cumsum(np.maximum(sizes, _ROW_BYTES))], 0
         while start < len(batch):
-            fitting = np.searchsorted(before, before[start] + SLICE_BYTES, "right") - 1 - start
-            rows = int(np.clip(fitting, 1, SLICE_ROWS))
-            yield batch.slice(start, rows)
-            start += rows
+            end = max(start + 1, np.searchsorted(before, before[start] + size, "right") - 1)
+            yield batch.slice(start, end - start)
+            start = end
 
 
 def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
@@ -41,7 +42,9 @@ def _record_batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(arrays, schema=fields)
 
 
-def computed(compute: Callable[[pa.RecordBatch], Columns], returns: str, **inputs: Column) -> Column:
+def computed(
+    compute: Callable[[pa.RecordBatch], Columns], returns: str, size: int = SLICE_BYTES, **inputs: Column
+) -> Column:
     """A struct with the fields ``returns``, which ``compute`` gives for each slice of the named ``inputs``.
 
     Only the inputs travel to Python. The column is marked so that a filter on it doesn't compute it again.
@@ -50,7 +53,7 @@ def computed(compute: Callable[[pa.RecordBatch], Columns], returns: str, **input
     fields = to_arrow_schema(declared)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in slices(map(pa.RecordBatch.from_struct_array, structs)):
+        for part in slices(map(pa.RecordBatch.from_struct_array, structs), size):
             yield _record_batch(compute(part), fields).to_struct_array()
 
     packed = F.struct(*(column.alias(name) for name, column in inputs.items()))
@@ -58,12 +61,19 @@ def computed(compute: Callable[[pa.RecordBatch], Columns], returns: str, **input
 
 
 def map_slices(
-    df: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], returns: str
+    df: DataFrame,
+    produce: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    returns: str,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows, any number of them, that ``produce`` yields column by column from each task's slices."""
     declared = StructType.fromDDL(returns)
     fields = to_arrow_schema(declared)
-    return df.mapInArrow(lambda batches: (_record_batch(made, fields) for made in produce(slices(batches))), declared)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_record_batch(made, fields) for made in produce(slices(batches, size)))
+
+    return df.mapInArrow(run, declared)
 
 
 def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyray.functions.hashing import random_key
 from tallyray.llm.batches import Columns, expand, grouped, map_slices
 from tallyray.llm.frames import whole_text
-from tallyray.llm.tokenizer import Tokenizer
+from tallyray.llm.tokenizer import ENCODED_BYTES, Tokenizer
 from tallyray.sources.outputs import scratch_table
 
 MAX_BUCKETS = 64
@@ -59,7 +59,8 @@ def tokenize_sequences(docs: DataFrame, tokenizer: Tokenizer, max_length: int) -
             yield batch["doc_id"].take(row), piece, lengths, grouped(ids, lengths)
 
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return map_slices(texts, sequences, f"doc_id {texts.dtypes[0][1]}, piece int, n_tokens int, token_ids array<int>")
+    columns = f"doc_id {texts.dtypes[0][1]}, piece int, n_tokens int, token_ids array<int>"
+    return map_slices(texts, sequences, columns, ENCODED_BYTES)
 
 
 def pack_documents(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyray.llm.batches import computed
 from tallyray.llm.frames import hint_if_small, whole_text, workspace
-from tallyray.llm.tokenizer import Tokenizer
+from tallyray.llm.tokenizer import ENCODED_BYTES, Tokenizer
 from tallyray.runtime import union_all
 from tallyray.sources.outputs import OutputFolder
 
@@ -27,7 +27,8 @@ def count_tokens(docs: DataFrame, tokenizers: Sequence[Tokenizer]) -> DataFrame:
     def count(batch: pa.RecordBatch) -> list[pa.Array]:
         return [tokenizer.encode(batch["text"]).value_lengths() for tokenizer in versions.values()]
 
-    counts = computed(count, ", ".join(f"n{at} bigint" for at in range(len(versions))), text=whole_text())
+    fields = ", ".join(f"n{at} bigint" for at in range(len(versions)))
+    counts = computed(count, fields, ENCODED_BYTES, text=whole_text())
     size = F.octet_length(whole_text()).alias("n_bytes")
     sized = docs.select("doc_id", "source", "lang", size, counts.alias("counts"))
     each = [

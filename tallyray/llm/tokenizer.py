@@ -2,10 +2,9 @@
 
 import base64
 import hashlib
-import itertools
 import os
-from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
+from collections.abc import Callable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,15 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level rank files split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_WORDS = 1 << 17
+# The more text is encoded at once, the fewer of its words are new.
+ENCODED_BYTES = 8 << 20
+
+# No word holds this, since words are cut at its space.
+_BETWEEN_WORDS = "<| |>"
+
+_TOKEN_LISTS = pa.list_(pa.int32())
+
+Encoder = Callable[[pa.Array], pa.Array]
 
 
 class Tokenizer:
@@ -39,7 +46,7 @@ class Tokenizer:
         return {name: value for name, value in vars(self).items() if name != "_loaded"}
 
     @cached_property
-    def _loaded(self) -> tuple[Callable[[str], Sequence[int]], int]:
+    def _loaded(self) -> tuple[Encoder, int]:
         return _LOADERS[self._kind](self._content)
 
     @property
@@ -49,48 +56,58 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text of a column without nulls."""
-        if self._kind != ".tiktoken":
-            return self._encode_each(texts)
-        # No token crosses into a space next to a visible ASCII character, so each distinct word is merged only once.
-        data, bounds = joined_bytes(texts)
-        visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-        opens = np.r_[(data == 0x20) & (visible[:-2] | visible[2:]), True]
-        opens[bounds] = True
-        cuts = np.flatnonzero(opens)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        distinct = words.dictionary_encode()
-        tokens = self._encode_each(distinct.dictionary).take(distinct.indices)
-        return pa.ListArray.from_arrays(tokens.offsets.take(np.searchsorted(cuts, bounds)), tokens.values)
-
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
-        ids = list(map(self._loaded[0], texts.to_numpy(zero_copy_only=False)))
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return grouped(np.fromiter(itertools.chain.from_iterable(ids), np.int32, counts.sum()), counts)
+        return self._loaded[0](texts)
 
 
-def _load_ranks(content: bytes) -> tuple[Callable, int]:
+def _load_ranks(content: bytes) -> tuple[Encoder, int]:
     import tiktoken
 
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return lru_cache(_REMEMBERED_WORDS)(lambda word: tuple(encoding.encode_ordinary(word))), encoding.n_vocab
+    size = max(ranks.values()) + 1
+    model = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_BETWEEN_WORDS: size})
+
+    def encode(texts: pa.Array) -> pa.Array:
+        """Each distinct word is merged only once, and all of them in one call."""
+        words, firsts = _cut_into_words(texts)
+        distinct = words.dictionary_encode()
+        listing = _BETWEEN_WORDS.join([*distinct.dictionary.to_numpy(zero_copy_only=False), ""])
+        ids = model.encode_to_numpy(listing, allowed_special="all").view(np.int32)
+        tokens = grouped(ids[ids != size], np.diff(np.flatnonzero(ids == size), prepend=-1) - 1).take(distinct.indices)
+        return pa.ListArray.from_arrays(tokens.offsets.take(firsts), tokens.values)
+
+    return encode, size
+
 
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each space next to a visible ASCII character, which no token crosses. Also tell where texts begin."""
+    data, bounds = joined_bytes(texts)
+    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
+    opens = np.r_[(data == 0x20) & (visible[:-2] | visible[2:]), True]
+    opens[bounds] = True
+    cuts = np.flatnonzero(opens)
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)
 
-def _load_json(content: bytes) -> tuple[Callable, int]:
+
+def _load_json(content: bytes) -> tuple[Encoder, int]:
     import tokenizers
 
     model = tokenizers.Tokenizer.from_buffer(content)
     model.encode_special_tokens = True
     model.no_truncation()
     model.no_padding()
-    return lambda text: model.encode(text, add_special_tokens=False).ids, model.get_vocab_size()
+    return _one_by_one(lambda text: model.encode(text, add_special_tokens=False).ids), model.get_vocab_size()
 
 
-def _load_pieces(content: bytes) -> tuple[Callable, int]:
+def _load_pieces(content: bytes) -> tuple[Encoder, int]:
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
-    return model.encode, model.vocab_size()
+    return _one_by_one(model.encode), model.vocab_size()
+
+
+def _one_by_one(encode: Callable[[str], list[int]]) -> Encoder:
+    return lambda texts: pa.array([np.array(encode(text), np.int32) for text in texts.to_pylist()], _TOKEN_LISTS)
 
 
 # Each library is imported only by the tasks that use its kind of file.

@@ -7,7 +7,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 import tokenizers
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tallyray.llm import jobs
@@ -29,6 +29,7 @@ def ids_of(text):
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.text(" \n\t\xa0　'sae1.é語🙂", max_size=14), min_size=1, max_size=4))
+@example(["<| |>", "a<| |> |><|", " |>"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert RANKS.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(ids_of, texts))
 
