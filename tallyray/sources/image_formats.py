@@ -9,16 +9,18 @@ import struct
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyray.kernels import imaging, png
 from tallyray.kernels.arrays import to_lists
 from tallyray.operators.tasks import map_columns
-from tallyray.runtime import materialize, new_folder
+from tallyray.runtime import new_folder
 from tallyray.sources import storage
 from tallyray.sources.file_tree import file_system
 from tallyray.sources.image_files import decode_images
+from tallyray.sources.outputs import scratch_table
 
 # The bytes that each format's files begin with.
 SIGNATURES = {"png": (png.SIGNATURE,), "jpeg": (b"\xff\xd8\xff",), "bmp": (b"BM",), "tiff": (b"II*\0", b"MM\0*")}
@@ -38,20 +40,19 @@ def decode_any_format(files: DataFrame, side: int) -> DataFrame:
     Loaded files also have their ``source_height`` and ``source_width``, and gray ``pixels`` of the given
     ``side``. The content alone decides, never the name. ``file_id`` must be unique.
     """
-    kept = [name for name in files.columns if name != "content"]
-    typed, is_other = files.withColumn("format", _format()), F.coalesce(F.col("format") != "png", F.lit(False))
-    plain = decode_images(typed.where(~is_other), (side, side)).withColumn("status", F.coalesce("reason", "status"))
-    columns = (*kept, "format", "status", "source_height", "source_width")
-    pixels = F.when(F.col("status") == "loaded", F.col("pixels")).alias("pixels")
-
-    folder = storage.qualified(files.sparkSession, new_folder(files.sparkSession, "images"))
-    staged = materialize(_stage(typed.where(is_other), folder))
-    if staged.isEmpty():
-        return plain.select(*columns, pixels)
-    storage.remove(files.sparkSession, folder, at_exit=True)
-    others = staged.join(_read_staged(files.sparkSession.read.format("image").load(folder), side), "file_id", "left")
-    others = others.withColumn("status", F.when(F.isnull("pixels"), "damaged").otherwise("loaded"))
-    return plain.select(*columns, pixels).union(others.select(*columns, pixels))
+    spark, kept = files.sparkSession, [name for name in files.columns if name != "content"]
+    folder = storage.qualified(spark, new_folder(spark, "images"))
+    # Each file is read once: a PNG is decoded at this point, and any other image is copied.
+    judged = scratch_table(decode_images(_stage(files.withColumn("format", _format()), folder), (side, side)))
+    verdicts = {"status": F.coalesce("reason", "status"), "pixels": F.when(F.isnull("reason"), F.col("pixels"))}
+    rows = judged.withColumns(verdicts).select(*kept, "format", "status", "source_height", "source_width", "pixels")
+    if not storage.exists(spark, folder):
+        return rows
+    storage.remove(spark, folder, at_exit=True)
+    is_staged, decoded = F.coalesce("format", F.lit("png")) != "png", _read_staged(spark, folder, side)
+    staged = rows.where(is_staged).select(*kept, "format").join(decoded, "file_id", "left")
+    status = F.when(F.isnull("pixels"), "damaged").otherwise("loaded")
+    return rows.where(~is_staged).unionByName(staged.withColumn("status", status))
 
 
 def _format() -> Column:
@@ -60,20 +61,20 @@ def _format() -> Column:
 
 
 def _stage(files: DataFrame, folder: str) -> DataFrame:
-    """Copy each file. The decoder would fill up a cut-off JPEG without a word, so its copy stays empty."""
+    """Copy each image but PNGs. The decoder would fill up a cut-off JPEG without a word, so its copy stays empty."""
 
     def copy(batch: pa.RecordBatch) -> list:
         system, top = file_system(folder)
-        system.create_dir(top)
-        for file in batch.select(["file_id", "format", "content"]).to_pylist():
+        for file in batch.filter(pc.not_equal(batch["format"], "png")).to_pylist():
             split = _with_split_samples(file["content"]) if file["format"] == "tiff" else None
             ending = split[:2].decode() if split else "whole"
+            system.create_dir(top)
             with system.open_output_stream(f"{top}/{file['file_id']}.{ending}") as sink:
                 if file["format"] != "jpeg" or _reaches_its_end(file["content"]):
                     sink.write(split or file["content"])
         return [batch["format"]]
 
-    return map_columns(files, copy, "format string", drops=["content"], rows=32)
+    return map_columns(files, copy, "format string", rows=32)
 
 
 def _reaches_its_end(jpeg: bytes) -> bool:
@@ -103,7 +104,7 @@ def _with_split_samples(tiff: bytes) -> bytes | None:
     return bytes(relabelled)
 
 
-def _read_staged(images: DataFrame, side: int) -> DataFrame:
+def _read_staged(spark: SparkSession, folder: str, side: int) -> DataFrame:
     def shrink(batch: pa.RecordBatch) -> list:
         shapes, resized = [], []
         for image in batch.to_pylist():
@@ -114,7 +115,7 @@ def _read_staged(images: DataFrame, side: int) -> DataFrame:
         return [*zip(*shapes), to_lists(resized, np.float32)]
 
     name = F.split(F.substring_index("image.origin", "/", -1), r"\.")
-    readable = images.where("image.height > 0")
+    readable = spark.read.format("image").load(folder).where("image.height > 0")
     named = readable.select(name[0].cast("bigint").alias("file_id"), name[1].alias("layout"), "image.*")
     stored = ["layout", "height", "nChannels", "data"]
     return map_columns(named.select("file_id", *stored), shrink, _DECODED, drops=stored, rows=8)
