@@ -20,7 +20,7 @@ from tallyray.llm.batches import computed, grouped
 from tallyray.llm.components import connected_components, contract, distinct_pairs, relabel
 from tallyray.llm.darts import band_hashes, dart_signatures, weighted_jaccard, weighted_shingles
 from tallyray.llm.frames import Store, hint_if_small, text_digest, unused_name, whole_text, workspace
-from tallyray.operators.gathering import sift
+from tallyray.operators.gathering import gather, sift
 from tallyray.runtime import materialize
 
 
@@ -69,7 +69,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
         sketches = store(_sketch(texts, likeness))
         members = store(_shared_buckets(sketches))
         involved = hint_if_small(store(members.groupBy("node").agg((F.max("n") > likeness.crowd).alias("crowded"))))
-        candidates = store(texts.drop("doc_id").join(involved, "node").dropDuplicates(["node"]))
+        candidates = store(gather(texts.drop("doc_id"), involved, "node").dropDuplicates(["node"]))
         regrouped = _rare_shingle_buckets(candidates.where("crowded"), likeness, store)
         entries = store(_with_hubs(store(_quiet_buckets(members, involved, likeness).unionByName(regrouped))))
 

@@ -40,6 +40,7 @@ def test_windows_worked_out_by_hand():
 
 @pytest.mark.parametrize("section_turns", [7, 256])
 def test_every_turn_comes_back_and_every_reply_is_learned_once(spark, many_partitions, section_turns):
+    # Conversations made up for this test, some of which try to forge markers.
     talk = [(("user", "assistant")[at % 2], " ".join(prose(at, at % 6))) for at in range(60)]
     conversations = {
         1: [("system", "Be brief."), *talk],

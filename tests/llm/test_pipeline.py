@@ -15,6 +15,7 @@ def test_each_stage_removes_its_case_and_a_rerun_redoes_nothing(spark, tmp_path)
 
     passage, item = prose(1000, 70), prose(1001, 20)
     clean = [(seed, text(seed)) for seed in range(60)]
+    # The insult is made up for this test.
     toxic = [(seed, text(seed, "you", "idiot")) for seed in range(100, 130)]
     copies = [(200, text(0)), (201, edited(prose(1, 100), {99}))]
     sharing = [(seed, f"{text(seed)}{seed} {' '.join(passage)}") for seed in (300, 301)]
