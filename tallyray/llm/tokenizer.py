@@ -23,6 +23,9 @@ ENCODED_BYTES = 8 << 20
 # No word holds this, since words are cut at its space.
 _BETWEEN_WORDS = "<| |>"
 
+# The split pattern runs out of stack on a million blanks, so a word of more characters than this is encoded in parts.
+_LONGEST_WORD = 1 << 18
+
 _TOKEN_LISTS = pa.list_(pa.int32())
 
 Encoder = Callable[[pa.Array], pa.Array]
@@ -85,6 +88,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     opens = np.r_[(data == 0x20) & (visible[:-2] | visible[2:]), True]
     opens[bounds] = True
     cuts = np.flatnonzero(opens)
+    for start, end in [cuts[at : at + 2] for at in np.flatnonzero(np.diff(cuts) > _LONGEST_WORD)]:
+        characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
+        cuts = np.union1d(cuts, characters[::_LONGEST_WORD])
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, bounds)
 

@@ -34,6 +34,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert RANKS.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", "\u3000"])
+def test_a_million_blanks_are_encoded_without_loss(blank):
+    text = f"a{blank * 1_100_000}b"
+    assert WHOLE.decode(RANKS.encode(pa.array([text]))[0].as_py()) == text
+
+
 @pytest.mark.parametrize("file, size", [("byte_bpe_50k.json", 50_257), ("piece_bpe_32k.model", 32_000)])
 def test_other_kinds_of_file_treat_special_strings_as_text(file, size):
     empty, special = Tokenizer(file).encode(pa.array(["", "<|endoftext|></s>"])).to_pylist()
