@@ -60,7 +60,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to ``documents``, each written as Parquet and read again, and return the packed sequences."""
     inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
-    output = OutputFolder.resumable(spark, output_dir, inputs, Tokenizer().version)
+    output = OutputFolder.resumable(spark, output_dir, inputs, (PASSAGE_BYTES, Tokenizer().version))
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = output.step(name, partial(stage, spark, docs, sf_dir))
