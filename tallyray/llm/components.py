@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             return roots
         arcs = links.selectExpr("stack(2, a, b, b, a) as (node, other)")
         drawn = [F.expr(f"struct(xxhash64({number}, {end}) as draw, {end} as root)") for end in arcs.columns]
-        nearby = arcs.groupBy("other").agg(F.min(F.least(*drawn)).alias("first"))
+        nearby = store(arcs.groupBy("other").agg(F.min(F.least(*drawn)).alias("first")))
         merges = store(arcs.join(nearby, "other").groupBy("node").agg(F.min("first")["root"].alias("root")))
         links = store(contract(links, merges))
         roots = store(relabel(roots, "root", merges)) if number else merges
