@@ -1,6 +1,6 @@
 """DataFrame helpers shared by the text operators: row identity, intermediate tables and checked broadcasts."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,11 @@ from tallyray.sources import storage
 
 Store = Callable[[DataFrame], DataFrame]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored, its shuffle files are freed as it ends, and texts reach Python in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
 
 
 def whole_text() -> Column:
@@ -83,12 +87,8 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
     def store(rows: DataFrame) -> DataFrame:
         paths.append(new_folder(spark, "step"))
-        before = spark.conf.get(_FREE_SHUFFLES)
-        spark.conf.set(_FREE_SHUFFLES, "true")
-        try:
+        with _configured(spark, _STEP_SETTINGS):
             rows.write.parquet(paths[-1], compression="zstd")
-        finally:
-            spark.conf.set(_FREE_SHUFFLES, before)
         return spark.read.schema(rows.schema).parquet(paths[-1])
 
     try:
@@ -96,3 +96,15 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     finally:
         for path in paths:
             storage.remove(spark, path)
+
+
+@contextmanager
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
