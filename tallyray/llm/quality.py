@@ -97,7 +97,7 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
 
 def apply_quality_rules(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
     """Add the columns of both rules above, and ``kept`` for documents that neither fail nor are depleted."""
-    judged = remove_frequent_lines(with_text_statistics(docs), host, limits)
+    judged = with_text_statistics(remove_frequent_lines(docs, host, limits))
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
 
 
