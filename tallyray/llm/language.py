@@ -1,10 +1,11 @@
 """Language identification for texts that may switch language, with spans.
 
-A word is a run of letters of one script. Only languages that are written in that script are its
-candidates, and each scores it by naive Bayes over its letters, letter pairs and letter triples. The best
-path through these scores, where each change of language costs a penalty, labels the spans.
+A word is a run of letters of one script, with their vowel signs and accents. Only languages that are written
+in that script are its candidates, and each scores it by naive Bayes over its letters, letter pairs and letter
+triples. The best path through these scores, where each change of language costs a penalty, labels the spans.
 """
 
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -71,6 +72,7 @@ SCRIPT_RANGES = {
 _SCRIPTS = sorted(set(SCRIPT_RANGES.values()))
 _RANGE_STARTS = list(SCRIPT_RANGES)
 _RANGE_SCRIPTS = [_SCRIPTS.index(script) for script in SCRIPT_RANGES.values()]
+_NO_SCRIPT, _COMBINING = -1, -2
 _GRAM_BITS = 16
 _GRAMS = 1 << _GRAM_BITS
 _GRAMS_PER_LETTER = 3
@@ -97,12 +99,18 @@ def _read_words(texts: pa.Array) -> _Words:
     origins = np.cumsum([1, *(len(text) + 1 for text in strings)])
     points = np.frombuffer(f" {' '.join(strings)} ".encode("utf-32-le"), np.int32)
     present = np.bincount(points)
-    lower, script_of = np.zeros(len(present), np.uint32), np.full(len(present), -1, np.int8)
+    lower, script_of = np.zeros(len(present), np.uint32), np.full(len(present), _NO_SCRIPT, np.int8)
     for point in np.flatnonzero(present).tolist():
         if chr(point).isalpha():
             lower[point] = ord(chr(point).lower()[0])
             script_of[point] = _RANGE_SCRIPTS[bisect_right(_RANGE_STARTS, point) - 1]
+        elif unicodedata.category(chr(point)).startswith("M"):
+            lower[point], script_of[point] = point, _COMBINING
     letters, scripts = lower.take(points), script_of.take(points)
+    # Combining marks take the script of the character they follow, so they never start a word.
+    marks = np.flatnonzero(scripts == _COMBINING)
+    scripts[marks] = scripts[np.maximum.accumulate((marks - 1) * (scripts[marks - 1] != _COMBINING))]
+    letters[marks[scripts[marks] == _NO_SCRIPT]] = 0
     edges = run_starts(scripts)
     is_word = scripts[edges[:-1]] >= 0
     starts, lengths = edges[:-1][is_word], np.diff(edges)[is_word]

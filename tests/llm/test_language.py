@@ -48,6 +48,14 @@ def test_spans_follow_the_language_but_not_a_stray_word(spark, model):
     assert (row.lang_pred, row.score, row.key) == ("late", pytest.approx(share), "mine")
 
 
+def test_spans_keep_vowel_signs_and_accents_with_their_letters(spark):
+    hindi, french = "हिन्दी भाषा में", "un cafe\u0301"
+    model = fit_language_model(documents(spark, [(1, hindi, "hi"), (2, french, "fr")], ", lang string"))
+    mixed, bare = model.identify(documents(spark, [(1, f"\u0301{hindi} {french}."), (2, "\u0301 1\u20e3")])).collect()
+    assert [(span.lang, mixed.text[span.start : span.end]) for span in mixed.spans] == [("hi", hindi), ("fr", french)]
+    assert (bare.lang_pred, bare.spans) == ("und", [])
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = model.identify(documents(spark, [*ODD, (1, "שלום"), (2, speech("late", 1, 60_000))])).collect()
     assert len(rows) == len(ODD) + 2 and rows[-1].lang_pred == "late" and rows[-2].score == pytest.approx(0.25)
