@@ -29,6 +29,10 @@ def scan_licenses(
     copyright lines. A passage counts for its closest template, the first by name on ties, if their
     distinct bigrams reach ``threshold``. Null, empty and one-word texts hold no licence.
 
+    Each template is also compared with every run of as many words as it has, so it is found in any layout and
+    amid any other text. Related licences share most of their wording, so of overlapping runs that reach
+    ``threshold`` only the strongest counts: that with the most shared bigrams, weighted by its coefficient.
+
     A coefficient of ``t`` needs a share ``t / (2 - t)`` of either side's bigrams on the other. That rules
     out most templates for a text before it is cut into passages, and then those of the wrong size per passage.
     """
@@ -44,11 +48,15 @@ def scan_licenses(
 
         return F.filter(catalogue, covered)
 
+    def close_enough(match: Column) -> Column:
+        return -match["negated"] >= threshold - _ROUNDING
+
     def scan(text: Column) -> Column:
         def matches(candidates: Column) -> Column:
             passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, mark) for mark in _SEPARATORS)))
             closest = F.transform(F.transform(passages, _bigrams), lambda own: _closest(own, candidates, share))
-            found = F.filter(closest, lambda match: -match["negated"] >= threshold - _ROUNDING)
+            windows = let(_pairs(text), lambda pairs: _windows(pairs, candidates, share))
+            found = F.concat(F.filter(closest, close_enough), _strongest(F.filter(windows, close_enough)))
             return F.when(F.size(candidates) > 0, let(F.sort_array(found), _best_per_license)).otherwise(F.array())
 
         return let(let(F.array_intersect(_bigrams(text), vocabulary), reachable), matches)
@@ -60,23 +68,30 @@ def _normalized(text: Column) -> Column:
     return F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _COPYRIGHT_LINE, "")
 
 
-def _bigrams(text: Column) -> Column:
-    """The distinct hashed pairs of neighbouring words."""
+def _pairs(text: Column) -> Column:
+    """The hashed pairs of neighbouring words, in their order."""
 
     def pairs(words: Column) -> Column:
         return F.transform(F.slice(words, 2, F.size(words)), lambda word, before: F.xxhash64(words[before], word))
 
-    return F.array_distinct(let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), pairs))
+    return let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+
+
+def _bigrams(text: Column) -> Column:
+    """The distinct hashed pairs of neighbouring words."""
+    return F.array_distinct(_pairs(text))
 
 
 def _catalogue(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
-    """Two constants: every template's ``license`` and ``bigrams``, and all those bigrams together."""
+    """Two constants: every template's ``license``, ``bigrams`` and ``length`` in pairs, and all bigrams together."""
+
+    def describe(name: Column, pairs: Column) -> Column:
+        return F.struct(name.alias("license"), F.array_distinct(pairs).alias("bigrams"), F.size(pairs).alias("length"))
+
     wordings = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
-    entries = F.transform(
-        wordings, lambda pair: F.struct(pair[0].alias("license"), _bigrams(_normalized(pair[1])).alias("bigrams"))
-    )
+    entries = F.transform(wordings, lambda pair: describe(pair[0], _pairs(_normalized(pair[1]))))
     usable = spark.range(1).select(F.to_json(F.filter(entries, lambda entry: F.size(entry["bigrams"]) > 0))).first()[0]
-    catalogue = F.from_json(F.lit(usable), "array<struct<license: string, bigrams: array<bigint>>>")
+    catalogue = F.from_json(F.lit(usable), "array<struct<license: string, bigrams: array<bigint>, length: int>>")
     return catalogue, F.array_distinct(F.flatten(catalogue["bigrams"]))
 
 
@@ -94,6 +109,63 @@ def _closest(bigrams: Column, templates: Column, share: float) -> Column:
     return F.array_min(F.transform(F.filter(templates, fits), compare))
 
 
+def _windows(pairs: Column, templates: Column, share: float) -> Column:
+    """The scored windows of all templates. The whole text is searched once, for the pairs that any of them has."""
+
+    def places_of(bigrams: Column, places: Column) -> Column:
+        return F.filter(places, lambda place: F.array_contains(bigrams, pairs[place]))
+
+    def slide_all(known: Column) -> Column:
+        def slide(template: Column) -> Column:
+            return let(places_of(template["bigrams"], known), lambda places: _slide(pairs, places, template, share))
+
+        return F.flatten(F.transform(templates, slide))
+
+    wanted, everywhere = F.array_distinct(F.flatten(templates["bigrams"])), F.transform(pairs, lambda _, place: place)
+    return let(let(wanted, lambda bigrams: places_of(bigrams, everywhere)), slide_all)
+
+
+def _slide(pairs: Column, places: Column, template: Column, share: float) -> Column:
+    """Score each window of the template's length that holds enough of the ``places`` where the text has its bigrams.
+
+    A shorter text is one window. The strongest sorts first; ``first`` and ``last`` are its outermost ``places``.
+    """
+    wording, length = template["bigrams"], template["length"]
+    needed = F.ceil(share * F.size(wording)).cast("int")
+
+    def opening_with(first: Column, at: Column) -> Column:
+        def score(start: Column, own: Column) -> Column:
+            def window(shared: Column) -> Column:
+                negated = -2 * shared / (F.size(own) + F.size(wording))
+                last = F.array_max(F.filter(F.slice(places, at + 1, length), lambda place: place < start + length))
+                order = (shared * negated).alias("rank"), negated.alias("negated"), template["license"].alias("license")
+                return F.struct(*order, first.alias("first"), last.alias("last"))
+
+            return let(F.size(F.array_intersect(own, wording)), window)
+
+        def cut(start: Column) -> Column:
+            return let(F.array_distinct(F.slice(pairs, start + 1, length)), lambda own: score(start, own))
+
+        enough_at = F.get(places, at + needed - 1)
+        earliest = F.greatest(F.get(places, at - 1) + 1, enough_at - length + 1, F.lit(0))
+        latest = F.least(first, F.greatest(F.size(pairs) - length, F.lit(0)))
+        possible = enough_at.isNotNull() & (earliest <= latest)
+        return F.when(possible, F.transform(F.sequence(earliest, latest), cut)).otherwise(F.array())
+
+    return F.flatten(F.transform(places, opening_with))
+
+
+def _strongest(windows: Column) -> Column:
+    """The matches of the windows, taken from the strongest down, that overlap none taken before."""
+
+    def take(taken: Column, window: Column) -> Column:
+        overlaps = F.exists(taken, lambda held: (held["first"] <= window["last"]) & (window["first"] <= held["last"]))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(window)))
+
+    kept = let(F.sort_array(windows), lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), take))
+    return F.transform(kept, lambda window: F.struct(*(window[name].alias(name) for name in ("negated", "license"))))
+
+
 def _best_per_license(ordered: Column) -> Column:
     def best(name: Column, names: Column) -> Column:
         first = ordered[(F.array_position(names, name) - 1).cast("int")]

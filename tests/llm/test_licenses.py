@@ -1,6 +1,8 @@
 """Licence scans, on real wordings in made-up documents and against comparing every passage with every template."""
 
 import random
+import re
+import textwrap
 from itertools import pairwise
 
 import pytest
@@ -29,6 +31,47 @@ def test_notices_and_whole_licences_are_told_apart(spark):
         assert row.licenses == [(name, 1.0) for name in cases.get(row.text, [])]
 
 
+def test_licences_are_found_in_any_layout_inside_long_texts(spark):
+    before, after, whole = " ".join(prose(2, 300)), " ".join(prose(3, 300)), dict(reversed(TEMPLATES))
+    cases = {}
+    for name in ("BSD-2-Clause", "BSD-3-Clause"):
+        spaced = re.sub(r"\n(?=\d\. )", "\n\n", whole[name])
+        cases[f"{spaced}\n{' '.join(prose(4, 100))}"] = [name]
+    for name, wording in whole.items():
+        flowing = " ".join(wording.split())
+        cases[f"{before}\n{textwrap.fill(flowing, 72)}\n{after}"] = [name]
+        cases[f"{before} {flowing} {after}"] = [name]
+    for names in (["MIT", "BSD-3-Clause", "ISC"], ["BSD-3-Clause", "BSD-2-Clause"], ["GPL-3.0", "LGPL-3.0", "GPL-2.0"]):
+        cases[" ".join([before, *(word for name in names for word in whole[name].split()), after])] = sorted(names)
+    rows = scan_licenses(documents(spark, list(enumerate(cases)))).orderBy("doc_id").collect()
+    assert [row.licenses for row in rows] == [[(name, 1.0) for name in names] for names in cases.values()]
+
+
+def test_an_edited_licence_is_not_taken_for_the_shorter_one_inside_it(spark):
+    wording = " ".join(dict(reversed(TEMPLATES))["BSD-3-Clause"].replace("the copyright holder", "Somebody").split())
+    texts = [wording, " ".join([*prose(2, 300), wording, *prose(3, 300)])]
+    for row in scan_licenses(documents(spark, list(enumerate(texts)))).collect():
+        assert [match.license for match in row.licenses] == ["BSD-3-Clause"]
+        assert 0.95 < row.licenses[0].dice < 1
+
+
+def windows_by_hand(text, templates, threshold):
+    """The licence and coefficient of the strongest windows that don't overlap, out of every window of each template."""
+    pairs, windows, taken = list(pairwise(text.split())), [], set()
+    for name, wording in templates:
+        theirs = list(pairwise(wording.split()))
+        for start in range(max(len(pairs) - len(theirs), 0) + 1):
+            own = pairs[start : start + len(theirs)]
+            shared = len(set(own) & set(theirs))
+            if shared and (dice := 2 * shared / (len(set(own)) + len(set(theirs)))) >= threshold:
+                places = [at for at, pair in enumerate(own, start) if pair in theirs]
+                windows.append((-shared * dice, -dice, name, places[0], places[-1]))
+    for _, negated, name, first, last in sorted(windows):
+        if taken.isdisjoint(span := range(first, last + 1)):
+            taken.update(span)
+            yield name, -negated
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_by_size_loses_no_match(spark, threshold):
     rng = random.Random(4)
@@ -47,6 +90,8 @@ def test_pruning_by_size_loses_no_match(spark, threshold):
             negated, name = min((-dice(passage, wording), name) for name, wording in templates)
             if -negated >= threshold:
                 expected[doc_id, name] = max(-negated, expected.get((doc_id, name), 0))
+        for name, value in windows_by_hand(text, templates, threshold):
+            expected[doc_id, name] = max(value, expected.get((doc_id, name), 0))
     found = scan_licenses(documents(spark, rows), templates, threshold).selectExpr("doc_id", "inline(licenses)")
     assert expected
     assert_rows(found, [(*key, value) for key, value in expected.items()])
