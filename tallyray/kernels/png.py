@@ -1,7 +1,7 @@
-"""Pixels from the bytes of PNG files.
+"""Checks and pixels of PNG files, where Spark's image source cannot give them.
 
-Spark's image source only opens paths, cannot stream, and keeps the low byte of a 16-bit gray sample.
-Images here also arrive as table cells and in streams.
+That source cannot stream, tests no checksums, refuses chunks in an unusual order, and does not keep
+the high byte of a 16-bit sample.
 """
 
 import struct

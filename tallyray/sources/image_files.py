@@ -1,6 +1,7 @@
 """Image files as rows of gray pixels, or with the reason why they have none."""
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,20 @@ from tallyray.functions.labels import folder_label
 from tallyray.kernels import imaging, png
 from tallyray.kernels.arrays import to_lists
 from tallyray.operators.tasks import map_columns
-from tallyray.runtime import spread
-from tallyray.sources.file_tree import list_files, with_content
+from tallyray.runtime import broadcast_if_small, new_folder, spread, task_count
+from tallyray.sources import storage
+from tallyray.sources.file_tree import file_system, list_files, with_content
+from tallyray.sources.outputs import scratch_table
 from tallyray.sources.tables import has_table, read_table
 
 _UNREADABLE = np.empty(0, np.uint8)
+_COPIES_PER_TASK = 2000
+
+# The byte of a PNG file that states its bits per sample.
+_DEPTH_AT = 24
+
+# Which columns of a decoded image hold the high bytes, by the ending of its copy: all, or by a TIFF's byte order.
+_HIGH_BYTES = {"png": slice(None), "whole": slice(None), "II": slice(1, None, 2), "MM": slice(0, None, 2)}
 
 
 def read_image_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +49,46 @@ def decode_images(files: DataFrame, size: tuple[int, int] | None = None, packed:
     Also adds ``pixel_sum`` and the file's ``size_bytes``, ``source_height``, ``source_width`` and ``channels``.
     A file that is no complete PNG, whatever its name, has ``status`` ``rejected`` instead of ``loaded``, and a
     ``reason``: ``empty``, ``not_image`` or ``damaged``. ``packed`` pixels take one byte each instead of a float.
+
+    The files are checked at once and copied into the shared folder for Spark's image source. That source
+    cannot stream, so a stream's files are decoded in their own tasks.
     """
 
     def decode(batch: pa.RecordBatch) -> list:
-        shapes, images = [(None, None, None)] * len(batch), [_UNREADABLE] * len(batch)
-        for position, image in png.decode_all(batch["content"].to_pylist()):
-            gray = imaging.gray(image)
-            shapes[position] = image.shape
-            images[position] = (imaging.resize(gray, *size) + 0.5).astype(np.uint8) if size else gray
-        sums = [int(image.sum()) if image.size else None for image in images]
-        pixels = [image.tobytes() or None for image in images] if packed else to_lists(images, np.float32)
-        return [*zip(*shapes), sums, pixels]
+        return _gray_columns(png.decode_all(batch["content"].to_pylist()), len(batch), size, packed)
 
-    kind = "binary" if packed else "array<float>"
-    adds = f"source_height int, source_width int, channels int, pixel_sum bigint, pixels {kind}"
+    decoded = _judge(files, decode, _gray_schema(packed)) if files.isStreaming else _decode_copies(files, size, packed)
     height, width = map(F.lit, size) if size else map(F.col, ("source_height", "source_width"))
-    return _judge(files, decode, adds).withColumns({"height": height, "width": width})
+    return decoded.withColumns({"height": height, "width": width})
+
+
+def read_staged(
+    spark: SparkSession, folder: str, count: int, size: tuple[int, int] | None, packed: bool = False
+) -> DataFrame:
+    """Gray pixels of each file ``<copy>.<layout>`` in a folder, by Spark's image source; null ``channels`` if none.
+
+    The files' ``count`` sets the number of tasks, as Spark would start one for every few files, however small.
+    """
+
+    def pictures(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for position, image in enumerate(batch.to_pylist()):
+            if image["height"] > 0:
+                samples = np.frombuffer(image["data"], np.uint8).reshape(image["height"], -1, image["nChannels"])
+                yield position, samples[:, _HIGH_BYTES[image["layout"]], 2::-1]
+            elif image["layout"] == "png":
+                # Java refuses some complete PNGs, such as those with another chunk amid their pixel data.
+                system, top = file_system(folder)
+                with system.open_input_file(f"{top}/{image['copy']}.png") as file:
+                    yield from ((position, picture) for _, picture in png.decode_all([file.read()]))
+
+    def convert(batch: pa.RecordBatch) -> list:
+        return _gray_columns(pictures(batch), len(batch), size, packed)
+
+    name = F.split(F.substring_index("image.origin", "/", -1), r"\.")
+    copies = spark.read.format("image").load(folder).coalesce(task_count(spark, count, 1, _COPIES_PER_TASK))
+    named = copies.select(name[0].alias("copy"), name[1].alias("layout"), "image.*")
+    stored = ["layout", "height", "nChannels", "data"]
+    return map_columns(named.select("copy", *stored), convert, _gray_schema(packed), drops=stored, rows=8)
 
 
 def check_images(files: DataFrame) -> DataFrame:
@@ -67,6 +101,52 @@ def is_loaded() -> Column:
     return F.col("status") == "loaded"
 
 
+def _decode_copies(files: DataFrame, size: tuple[int, int] | None, packed: bool) -> DataFrame:
+    """The image source tests no checksum and loses the high byte of 16 bits, so it gets sound PNGs of up to 8."""
+    spark = files.sparkSession
+    folder = storage.qualified(spark, new_folder(spark, "images"))
+
+    def stage(batch: pa.RecordBatch) -> list:
+        system, top = file_system(folder)
+        contents, copies = batch["content"].to_pylist(), [None] * len(batch)
+        channels = list(map(png.channels, contents))
+        system.create_dir(top)
+        for position, content in enumerate(contents):
+            if channels[position] and content[_DEPTH_AT] <= 8:
+                contents[position], copies[position] = None, uuid.uuid4().hex
+                with system.open_output_stream(f"{top}/{copies[position]}.png") as sink:
+                    sink.write(content)
+        heights, widths, _, sums, pixels = _gray_columns(png.decode_all(contents), len(batch), size, packed)
+        return [heights, widths, channels, sums, pixels, copies]
+
+    judged = scratch_table(_judge(files, stage, f"{_gray_schema(packed)}, copy string"))
+    if not storage.exists(spark, folder):
+        return judged.drop("copy")
+    storage.remove(spark, folder, at_exit=True)
+    staged = judged.dropna(subset="copy").drop("source_height", "source_width", "pixel_sum", "pixels")
+    decoded = read_staged(spark, folder, staged.count(), size, packed).drop("channels")
+    return judged.where(F.isnull("copy")).unionByName(decoded.join(broadcast_if_small(staged), "copy")).drop("copy")
+
+
+def _gray_schema(packed: bool) -> str:
+    kind = "binary" if packed else "array<float>"
+    return f"source_height int, source_width int, channels int, pixel_sum bigint, pixels {kind}"
+
+
+def _gray_columns(
+    pictures: Iterable[tuple[int, np.ndarray]], count: int, size: tuple[int, int] | None, packed: bool
+) -> list:
+    """The columns of :func:`_gray_schema` for ``count`` files, from the position and picture of each readable one."""
+    shapes, images = [(None, None, None)] * count, [_UNREADABLE] * count
+    for position, image in pictures:
+        gray = imaging.gray(image)
+        shapes[position] = image.shape
+        images[position] = (imaging.resize(gray, *size) + 0.5).astype(np.uint8) if size else gray
+    sums = [int(image.sum()) if image.size else None for image in images]
+    pixels = [image.tobytes() or None for image in images] if packed else to_lists(images, np.float32)
+    return [*zip(*shapes), sums, pixels]
+
+
 def _judge(files: DataFrame, read: Callable[[pa.RecordBatch], list], adds: str) -> DataFrame:
     size_bytes = F.coalesce(F.length("content"), F.lit(0)).cast("bigint")
     foreign = F.substring("content", 1, len(png.SIGNATURE)) != F.lit(png.SIGNATURE)

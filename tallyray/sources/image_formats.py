@@ -7,19 +7,17 @@ They are therefore first copied into the shared folder, each under its ``file_id
 import re
 import struct
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyray.kernels import imaging, png
-from tallyray.kernels.arrays import to_lists
+from tallyray.kernels import png
 from tallyray.operators.tasks import map_columns
 from tallyray.runtime import new_folder
 from tallyray.sources import storage
 from tallyray.sources.file_tree import file_system
-from tallyray.sources.image_files import decode_images
+from tallyray.sources.image_files import decode_images, read_staged
 from tallyray.sources.outputs import scratch_table
 
 # The bytes that each format's files begin with.
@@ -28,11 +26,6 @@ SIGNATURES = {"png": (png.SIGNATURE,), "jpeg": (b"\xff\xd8\xff",), "bmp": (b"BM"
 # TIFF tags.
 _WIDTH, _BITS, _SAMPLES, _PREDICTOR, _TILE_WIDTH = 256, 258, 277, 317, 322
 
-# Which columns of a decoded image hold the high bytes, by the ending of its copy: as it is, or a TIFF's byte order.
-_HIGH_BYTES = {"whole": slice(None), "II": slice(1, None, 2), "MM": slice(0, None, 2)}
-
-_DECODED = "source_height int, source_width int, pixels array<float>"
-
 
 def decode_any_format(files: DataFrame, side: int) -> DataFrame:
     """Replace ``content`` by its ``format`` and a ``status``: ``empty``, ``not_image``, ``damaged`` or ``loaded``.
@@ -49,7 +42,9 @@ def decode_any_format(files: DataFrame, side: int) -> DataFrame:
     if not storage.exists(spark, folder):
         return rows
     storage.remove(spark, folder, at_exit=True)
-    is_staged, decoded = F.coalesce("format", F.lit("png")) != "png", _read_staged(spark, folder, side)
+    is_staged = F.coalesce("format", F.lit("png")) != "png"
+    readable = read_staged(spark, folder, rows.where(is_staged).count(), (side, side)).dropna(subset="channels")
+    decoded = readable.selectExpr("bigint(copy) as file_id", "source_height", "source_width", "pixels")
     staged = rows.where(is_staged).select(*kept, "format").join(decoded, "file_id", "left")
     status = F.when(F.isnull("pixels"), "damaged").otherwise("loaded")
     return rows.where(~is_staged).unionByName(staged.withColumn("status", status))
@@ -102,20 +97,3 @@ def _with_split_samples(tiff: bytes) -> bytes | None:
     except struct.error:
         return None
     return bytes(relabelled)
-
-
-def _read_staged(spark: SparkSession, folder: str, side: int) -> DataFrame:
-    def shrink(batch: pa.RecordBatch) -> list:
-        shapes, resized = [], []
-        for image in batch.to_pylist():
-            stored = np.frombuffer(image["data"], np.uint8).reshape(image["height"], -1, image["nChannels"])
-            gray = imaging.gray(stored[:, _HIGH_BYTES[image["layout"]], 2::-1])
-            shapes.append(gray.shape)
-            resized.append(np.floor(imaging.resize(gray, side, side) + 0.5))
-        return [*zip(*shapes), to_lists(resized, np.float32)]
-
-    name = F.split(F.substring_index("image.origin", "/", -1), r"\.")
-    readable = spark.read.format("image").load(folder).where("image.height > 0")
-    named = readable.select(name[0].cast("bigint").alias("file_id"), name[1].alias("layout"), "image.*")
-    stored = ["layout", "height", "nChannels", "data"]
-    return map_columns(named.select("file_id", *stored), shrink, _DECODED, drops=stored, rows=8)

@@ -9,9 +9,11 @@ import pytest
 from tallyray.kernels import png
 from tallyray.plans import xray_ingest as jobs
 from tallyray.plans.post_ingest import load_post_csv
+from tallyray.runtime import local_table
+from tallyray.sources.image_files import decode_images
 from tallyray.streaming.post_streams import stream_post_upserts
 from tallyray.streaming.xray_streams import stream_xray_ingest
-from tests.by_hand import loaded_by_hand
+from tests.by_hand import gray_by_hand, loaded_by_hand
 from tests.support import HEADER, png_bytes
 
 GRAY = (np.add.outer(np.arange(11), np.arange(13)) * 9).astype(np.uint8)[:, :, None]
@@ -61,6 +63,39 @@ def test_every_kind_of_png_decodes(shape, interlaced):
             assert np.array_equal(decoded, palette[samples[..., 0]] if colour == 3 else plain)
 
 
+def with_chunks(content, *chunks) -> bytes:
+    """A PNG with more chunks just before its pixel data."""
+    at = content.index(b"IDAT") - 4
+    added = (len(body).to_bytes(4) + kind + body + zlib.crc32(kind + body).to_bytes(4) for kind, body in chunks)
+    return content[:at] + b"".join(added) + content[at:]
+
+
+def test_batches_go_through_the_image_source_and_get_the_pixels_of_streams(spark):
+    rng, shallow, deep = np.random.default_rng(6), [], []
+    kinds = {(0, 1): (1, 2, 4, 8, 16), (2, 3): (8, 16), (3, 1): (1, 2, 4, 8), (4, 2): (8, 16), (6, 4): (8, 16)}
+    transparent = {0: b"\0\1", 2: bytes(6), 3: b"\0\x80"}
+    for (colour, each), depths in kinds.items():
+        extras = [(b"gAMA", (70_000).to_bytes(4)), *([(b"tRNS", transparent[colour])] if colour in transparent else [])]
+        for depth in depths:
+            ramp = (np.arange(2**depth) * 255 // (2**depth - 1)).repeat(3)
+            for palette in (rng.integers(0, 256, (2**depth, 3)), ramp) if colour == 3 else [None]:
+                for interlaced in (False, True):
+                    content = any_png(rng.integers(0, 2**depth, (17, 10, each)), depth, colour, palette, interlaced)
+                    (deep if depth == 16 else shallow).extend([content, with_chunks(content, *extras)])
+    good = png_bytes(COLOUR)
+    shallow += [good, good, with_chunks(good, (b"IDAT", b""), (b"tEXt", b"Title\0amid the pixels"))]
+    # Made up for the test: files damaged on purpose, in ways that Java overlooks.
+    damaged = [good[:-1], good[:-13] + bytes([good[-13] ^ 1]) + good[-12:], any_png(GRAY, 8, 3, np.zeros((5, 3)))]
+    contents = [*shallow, *deep, *damaged]
+    decoded = decode_images(local_table(spark, enumerate(contents), "number int, content binary"))
+    assert sum(path.endswith(".png") for path in decoded.inputFiles()) == len(shallow)
+    rows = decoded.orderBy("number").collect()
+    assert [row.reason for row in rows] == [None] * len(shallow + deep) + ["damaged"] * len(damaged)
+    for at, picture in png.decode_all(contents):
+        assert (rows[at].height, rows[at].width, rows[at].channels) == picture.shape
+        assert rows[at].pixels == gray_by_hand(picture[:, :, :1] if rows[at].channels < 3 else picture).ravel().tolist()
+
+
 def test_a_colour_missing_from_the_palette_is_damage():
     assert png.channels(any_png(GRAY, 8, 3, np.zeros((5, 3)))) is None
 
