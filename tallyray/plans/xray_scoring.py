@@ -14,7 +14,7 @@ from tallyray.operators.networks import LAYOUTS, Network
 from tallyray.operators.pca import fit_components
 from tallyray.plans.xray_components import KEPT_VARIANCE
 from tallyray.plans.xray_preparation import read_prepared
-from tallyray.runtime import spread, union_all
+from tallyray.runtime import SMALL_BATCHES, configured, materialize, spread, union_all
 from tallyray.sources.datasets import read_images
 from tallyray.sources.outputs import OutputFolder
 from tallyray.sources.tables import has_table, read_table
@@ -70,10 +70,11 @@ def cnn_on_reconstructions(
 ) -> DataFrame:
     """Compare the saved screening network's metrics on the prepared X-rays and on their 8-bit reconstructions."""
     network = read_network(spark, weights_dir or data_dir, "cnn")
-    prepared = read_prepared(spark, data_dir, side=network.side)
-    originals = prepared.kept().select("split", "label", "pixels")
-    rebuilt = fit_components(prepared, share).reconstruct(originals, quantized=True).select(*originals.columns)
-    variants = {"original": originals, "reconstructed": rebuilt.where(F.col("pixels").isNotNull())}
-    images = union_all(rows.withColumn("variant", F.lit(variant)) for variant, rows in variants.items())
-    scored = network.score(images, for_decisions=True)
-    return screening_report(with_predictions(scored), ["variant", "split"])
+    with configured(spark, SMALL_BATCHES):
+        prepared = read_prepared(spark, data_dir, side=network.side)
+        originals = prepared.kept().select("split", "label", "pixels")
+        rebuilt = fit_components(prepared, share).reconstruct(originals, quantized=True).select(*originals.columns)
+        variants = {"original": originals, "reconstructed": rebuilt.where(F.col("pixels").isNotNull())}
+        images = union_all(rows.withColumn("variant", F.lit(variant)) for variant, rows in variants.items())
+        scored = network.score(images, for_decisions=True)
+        return materialize(screening_report(with_predictions(scored), ["variant", "split"]))
