@@ -158,6 +158,8 @@ class _Block(NamedTuple):
 
 def _run_blocks(weights: Weights, images: np.ndarray, traced: bool = False) -> list[_Block]:
     """Bias, rectifier and a gain's size keep the order of values, so only the gain's sign must come before pooling."""
+    if "conv0" not in weights:
+        return []
     blocks, maps = [], _as_maps(images, groups=1)
     for number in range(_count(weights, "conv")):
         kernel, bias, norm = weights[f"conv{number}"], weights[f"conv{number}.bias"], f"norm{number}"
